@@ -1,0 +1,109 @@
+"""Logistic regression and forests, fitted by MLlib."""
+
+from dataclasses import dataclass
+
+from pyspark.ml.classification import (
+    LogisticRegression,
+    ProbabilisticClassificationModel,
+    RandomForestClassifier,
+)
+from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tillwatch.functions.draws import DEFAULT_SEED
+from tillwatch.models.data import ModelData
+from tillwatch.models.ensemble import INPUTS, PROBABILITY
+from tillwatch.operators.splits import row_weight
+from tillwatch.schema import LABEL
+from tillwatch.sources.scratch import shared_folder
+
+DEEPEST_TREE = 30
+# A forest must fit in memory, so on large data a leaf holds at least this share of the rows.
+MIN_LEAF_SHARE = 1e-5
+LOGISTIC_PARTITION_ROWS, FOREST_PARTITION_ROWS = 20_000, 4_000
+
+_TWO_CLASSES = {"ml_attr": {"type": "nominal", "num_vals": 2}}
+
+
+@dataclass(frozen=True)
+class FittedClassifier:
+    """An MLlib model that takes inputs without gaps."""
+
+    model: ProbabilisticClassificationModel
+    feature_columns: tuple[str, ...]
+
+    def score(self, rows: DataFrame) -> DataFrame:
+        """Add ``fraud_proba`` to rows with aligned ``inputs``."""
+        scored = self.model.transform(rows.withColumn("features", array_to_vector(INPUTS)))
+        return scored.select(*rows.columns, vector_to_array("probability")[1].alias(PROBABILITY))
+
+    def importances(self) -> list[tuple[str, float]]:
+        """Each feature's share of the impurity reduction; empty for a model that has none."""
+        shares = getattr(self.model, "featureImportances", None)
+        return [] if shares is None else list(zip(self.feature_columns, shares.toArray().tolist()))
+
+
+@dataclass(frozen=True)
+class Logistic:
+    """Minimises ``c`` times the weighted sum of log losses plus half the squared coefficients."""
+
+    c: float = 1.0
+    weighting: str = "none"
+    max_iterations: int = 3_000
+
+    def fit(self, data: ModelData) -> FittedClassifier:
+        """Fit on the training rows."""
+        weights = data.counts.weights(self.weighting)
+        total_weight = sum(rows * weight for rows, weight in zip(data.counts, weights))
+        learner = LogisticRegression(
+            regParam=1 / (self.c * total_weight),
+            standardization=False,
+            maxIter=self.max_iterations,
+            tol=1e-8,
+            weightCol="weight",
+        )
+        return _fit(learner, data, self.weighting, LOGISTIC_PARTITION_ROWS)
+
+
+@dataclass(frozen=True)
+class Forest:
+    """Trees that each try the square root of the number of features at a split.
+
+    ``max_depth`` 0 means as deep as MLlib allows. Without ``bootstrap`` every tree sees all rows,
+    as extremely randomised trees do, though cut points are quantiles and not drawn at random.
+    """
+
+    trees: int = 400
+    max_depth: int = 0
+    min_leaf: int = 1
+    weighting: str = "none"
+    bootstrap: bool = True
+    seed: int = DEFAULT_SEED
+
+    def fit(self, data: ModelData, partition_rows: int = FOREST_PARTITION_ROWS) -> FittedClassifier:
+        """Fit on the training rows."""
+        shared_folder(data.rows.sparkSession)
+        learner = RandomForestClassifier(
+            numTrees=self.trees,
+            maxDepth=self.max_depth or DEEPEST_TREE,
+            minInstancesPerNode=max(self.min_leaf, int(data.counts.total * MIN_LEAF_SHARE)),
+            featureSubsetStrategy="sqrt",
+            bootstrap=self.bootstrap,
+            cacheNodeIds=True,
+            seed=self.seed,
+            weightCol="weight",
+        )
+        return _fit(learner, data, self.weighting, partition_rows)
+
+
+def _fit(learner, data: ModelData, weighting: str, partition_rows: int) -> FittedClassifier:
+    if data.fills is None:
+        raise ValueError("this learner takes no missing values; fit it on `data.filled`")
+    rows = data.training_partitions(partition_rows).select(
+        array_to_vector(INPUTS).alias("features"),
+        F.col(LABEL).cast("double").alias("label", metadata=_TWO_CLASSES),
+        row_weight(data.counts, weighting).alias("weight"),
+    )
+    model = learner.fit(rows).setRawPredictionCol("").setPredictionCol("")
+    return FittedClassifier(model, data.layout.names)

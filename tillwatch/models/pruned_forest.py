@@ -1,0 +1,144 @@
+"""Many forests for the price of one.
+
+Trees are independent and grow from the root down. So a forest with fewer trees, a lower depth limit
+or a minimum size for splitting a node is contained in the full forest, and is read off by stopping
+each row's walk early.
+"""
+
+from collections import defaultdict
+from collections.abc import Sequence
+from dataclasses import dataclass
+from typing import NamedTuple
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from tillwatch.batches import to_arrays, to_matrix
+from tillwatch.functions.draws import DEFAULT_SEED
+from tillwatch.functions.numbers import ratio_or_zero
+from tillwatch.models.data import ModelData
+from tillwatch.models.ensemble import INPUTS, PROBABILITY
+from tillwatch.models.mllib import DEEPEST_TREE, FOREST_PARTITION_ROWS, FittedClassifier, Forest
+from tillwatch.runtime import share
+from tillwatch.sources.scratch import scratch_path
+
+MAX_FOREST_NODES = 50_000_000
+
+
+class NodeArrays(NamedTuple):
+    """All nodes of a forest, tree after tree. A row goes left if it is at most the threshold."""
+
+    roots: np.ndarray
+    feature: np.ndarray
+    threshold: np.ndarray
+    left: np.ndarray
+    right: np.ndarray
+    rows: np.ndarray
+    fraud_share: np.ndarray
+
+
+@dataclass(frozen=True)
+class PrunedForest:
+    """The settings of ``Forest``, plus ``min_split``: the rows that a node needs to be split."""
+
+    trees: int = 400
+    max_depth: int = 0
+    min_split: int = 2
+    min_leaf: int = 1
+    weighting: str = "none"
+    seed: int = DEFAULT_SEED
+
+    @property
+    def family(self) -> tuple:
+        """Equal for all settings that can be read off one forest."""
+        return self.min_leaf, self.weighting, self.seed
+
+    def fit(self, data: ModelData) -> "ForestFamily":
+        """Fit on the training rows."""
+        return ForestFamily.fit(data, [self])
+
+
+@dataclass(frozen=True)
+class ForestFamily:
+    """One fitted forest and the prunings of it that are wanted."""
+
+    nodes: NodeArrays
+    members: Sequence[PrunedForest]
+
+    @classmethod
+    def fit(
+        cls,
+        data: ModelData,
+        members: Sequence[PrunedForest],
+        partition_rows: int = FOREST_PARTITION_ROWS,
+    ) -> "ForestFamily":
+        """Fit the smallest forest that contains all members of one family."""
+        [(min_leaf, weighting, seed)] = {member.family for member in members}
+        trees = max(member.trees for member in members)
+        depth = max(member.max_depth or DEEPEST_TREE for member in members)
+        forest = Forest(trees, depth, min_leaf, weighting, seed=seed).fit(data, partition_rows)
+        return cls(_node_arrays(data.rows.sparkSession, forest), members)
+
+    def score(self, rows: DataFrame) -> DataFrame:
+        """Add the first member's ``fraud_proba`` to rows with aligned ``inputs``."""
+        return rows.withColumn(PROBABILITY, self.probabilities(rows.sparkSession)[0])
+
+    def probabilities(self, spark: SparkSession) -> Column:
+        """An array with each member's fraud probability for a row's ``inputs``."""
+        shared = share(spark, self)
+
+        @F.arrow_udf("array<double>")
+        def fraud_shares(batch: pa.Array) -> pa.Array:
+            return to_arrays(_mean_shares(shared.value, to_matrix(batch)))
+
+        return fraud_shares(INPUTS)
+
+
+def _node_arrays(spark: SparkSession, forest: FittedClassifier) -> NodeArrays:
+    """MLlib shows the nodes of a forest only in its saved form, a Parquet table."""
+    if forest.model.totalNumNodes > MAX_FOREST_NODES:
+        raise ValueError(f"the forest has more than {MAX_FOREST_NODES} nodes; raise min_leaf")
+    path = scratch_path(spark)
+    forest.model.save(path)
+    legit, fraud = F.col("impurityStats")[0], F.col("impurityStats")[1]
+    table = (
+        spark.read.parquet(f"{path}/data")
+        .select("treeID", "nodeData.*")
+        .select(
+            "treeID",
+            "id",
+            "split.featureIndex",
+            F.get("split.leftCategoriesOrThreshold", 0).alias("threshold"),
+            "leftChild",
+            "rightChild",
+            "rawCount",
+            ratio_or_zero(fraud, legit + fraud).alias("share"),
+        )
+        .toArrow()
+        .sort_by([("treeID", "ascending"), ("id", "ascending")])
+    )
+    _, number, feature, threshold, left, right, rows, shares = (c.to_numpy() for c in table.columns)
+    root = np.arange(len(number)) - number
+    return NodeArrays(np.unique(root), feature, threshold, root + left, root + right, rows, shares)
+
+
+def _mean_shares(family: ForestFamily, inputs: np.ndarray) -> np.ndarray:
+    nodes, totals = family.nodes, np.zeros((len(family.members), len(inputs)))
+    for tree, root in enumerate(nodes.roots):
+        stops = defaultdict(list)
+        for place, member in enumerate(family.members):
+            if tree < member.trees:
+                stops[member.min_split].append((member.max_depth or DEEPEST_TREE, place))
+        for min_split, depths in stops.items():
+            reached, walking, depth = np.full(len(inputs), root), np.arange(len(inputs)), 0
+            for limit, place in sorted(depths):
+                while depth < limit and len(walking):
+                    at = reached[walking]
+                    goes_on = (nodes.feature[at] >= 0) & (nodes.rows[at] >= min_split)
+                    walking, at, depth = walking[goes_on], at[goes_on], depth + 1
+                    is_left = inputs[walking, nodes.feature[at]] <= nodes.threshold[at]
+                    reached[walking] = np.where(is_left, nodes.left[at], nodes.right[at])
+                totals[place] += nodes.fraud_share[reached]
+    return totals.T / [member.trees for member in family.members]
