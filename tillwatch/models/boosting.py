@@ -30,7 +30,7 @@ from tillwatch.models.data import ModelData
 from tillwatch.models.ensemble import INPUTS, Ensemble, Node
 from tillwatch.models.gradients import Block, Router, apply_trees, sum_gradients
 from tillwatch.models.growth import Growth, SplitSearch
-from tillwatch.runtime import in_parallel, share, ship_package
+from tillwatch.runtime import available_cores, in_parallel, share, ship_package
 from tillwatch.schema import ID, LABEL
 from tillwatch.sources.scratch import shared_folder
 
@@ -62,7 +62,7 @@ class Boosting:
     weighting: str = "none"
     fraud_weight: float = 1.0
     symmetric: bool = False
-    max_bins: int = 64
+    max_bins: int = 32
     seed: int = DEFAULT_SEED
 
     def __post_init__(self) -> None:
@@ -154,9 +154,10 @@ def _fit_on_bins(data: ModelData, bins: Bins, candidates: Sequence[Boosting]) ->
     blocks = _binned_blocks(data, bins).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         # When the partitions alone leave cores idle, the models are divided among concurrent jobs.
-        spare = math.ceil(spark.sparkContext.defaultParallelism / blocks.getNumPartitions())
+        spare = math.ceil(available_cores(spark) / blocks.getNumPartitions())
         jobs = min(spare, math.ceil(len(models) / MODELS_PER_JOB))
-        groups = [models[job::jobs] for job in range(jobs)]
+        by_size = sorted(models, key=lambda model: model.settings.trees)
+        groups = [by_size[job::jobs] for job in range(jobs)]
         in_parallel(spark, lambda group: _boost(blocks, group, bins.offsets), groups, jobs)
     finally:
         blocks.unpersist()

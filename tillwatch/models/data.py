@@ -5,12 +5,13 @@ from dataclasses import dataclass, replace
 from functools import cached_property
 from itertools import chain
 
+from pyspark.ml import Pipeline
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillwatch.models.ensemble import INPUTS
 from tillwatch.operators.encoding import BASELINE_CATEGORICAL, BASELINE_NUMERIC, baseline_encoder
-from tillwatch.operators.features import INDICATORS, align_features
+from tillwatch.operators.features import INDICATORS, align_features, indicators_of
 from tillwatch.operators.quantiles import medians
 from tillwatch.operators.splits import ClassCounts, class_counts
 from tillwatch.runtime import collect_bounded, partition_count
@@ -62,8 +63,11 @@ class ModelData:
     @classmethod
     def baseline(cls, payments: DataFrame) -> "ModelData":
         """Encode split payments without their history, learning the encoding on the training rows."""
-        encoder = baseline_encoder().fit(payments.where(F.col("split") == "train"))
-        encoded = encoder.transform(payments).select(ID, LABEL, "split", *BASELINE_NUMERIC, INDICATORS)
+        # The layout takes the place of the encoder's last stage, which learns the same levels.
+        fill_and_scale = Pipeline(stages=baseline_encoder().getStages()[:-1])
+        filled = fill_and_scale.fit(payments.where(F.col("split") == "train")).transform(payments)
+        levels = indicators_of(BASELINE_CATEGORICAL).alias(INDICATORS)
+        encoded = filled.select(ID, LABEL, "split", *BASELINE_NUMERIC, levels)
         data = cls.from_features(materialize(encoded), BASELINE_NUMERIC, BASELINE_CATEGORICAL)
         return replace(data, fills={})
 

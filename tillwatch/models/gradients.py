@@ -4,7 +4,9 @@ A row's gradient and curvature are held as the real and imaginary part of one nu
 single scatter adds both.
 """
 
+import gc
 from collections.abc import Iterable, Iterator, Sequence
+from functools import cache
 from typing import NamedTuple
 
 import numpy as np
@@ -46,17 +48,20 @@ class Router:
 
     def __init__(self, codes: np.ndarray):
         self.codes, self.tests = codes, {}
+        self.everyone = np.ones(codes.shape[1], np.uint8)
 
     def leaves(self, splits: Sequence[Split]) -> np.ndarray:
         """The leaf that each row reaches."""
-        leaves = np.zeros(self.codes.shape[1], np.min_scalar_type(len(splits)))
-        step = leaves.dtype.type
-        for new_leaf, (leaf, column, low, high) in enumerate(splits, start=1):
-            moves = self.tests.get((column, low, high))
-            if moves is None:
-                codes = self.codes[column]
-                moves = self.tests[column, low, high] = (codes >= low) & (codes <= high)
-            leaves += ((leaves == leaf) & moves).view(np.uint8) * step(new_leaf - leaf)
+        steps = np.arange(len(splits) + 1, dtype=np.min_scalar_type(len(splits)))
+        leaves, members = np.zeros(len(self.everyone), steps.dtype), [self.everyone]
+        for leaf, column, low, high in splits:
+            if (passes := self.tests.get((column, low, high))) is None:
+                inside = (self.codes[column] >= low) & (self.codes[column] <= high)
+                passes = self.tests[column, low, high] = inside.view(np.uint8)
+            moved = members[leaf] & passes
+            leaves += moved * steps[len(members) - leaf]
+            members[leaf] = members[leaf] ^ moved
+            members.append(moved)
         return leaves
 
     def margins(self, start: float | np.ndarray, trees: Iterable[ValuedTree]) -> np.ndarray:
@@ -81,6 +86,7 @@ def sum_gradients(
 
     For each request it holds a histogram per open leaf, then a sum per leaf of the oldest tree.
     """
+    _freeze_imports()
     total = None
     for block in blocks:
         router, cells = Router(block.codes), block.codes + offsets[:-1, None]
@@ -90,6 +96,13 @@ def sum_gradients(
         yield total.astype(np.complex64)
 
 
+@cache
+def _freeze_imports() -> None:
+    """A Python worker collects garbage after every task. Leaving the imported modules out of that
+    saves more time than a short task takes."""
+    gc.freeze()
+
+
 def _margins(block: Block, router: Router, request: Request) -> np.ndarray:
     return router.margins(block.margins.get(request.model, request.base_margin), request.unapplied)
 
@@ -97,41 +110,47 @@ def _margins(block: Block, router: Router, request: Request) -> np.ndarray:
 def _block_sums(
     block: Block, router: Router, cells: np.ndarray, width: int, request: Request
 ) -> list[np.ndarray]:
-    sample = np.flatnonzero(block.tickets * np.uint32(request.salt) <= request.sample_limit)
-    gradients = _gradients(_margins(block, router, request), block.is_fraud, request.fraud_weight)
-    leaf_sums = np.zeros(len(request.growing[0][0]) + 1, complex)
-    # Histogram 0 covers the whole sample. Each tree gets one per open leaf and one for its closed
-    # leaves, and the one with the most rows is not summed but found by subtraction.
-    rows, slots, trees, used = [sample], [np.zeros_like(sample)], [], 1
-    for age, (splits, open_leaves) in enumerate(request.growing):
-        if age == 0 or open_leaves:
-            leaves = router.leaves(splits).take(sample)
-        if age == 0:
-            np.add.at(leaf_sums, leaves, gradients.take(sample))
-        if open_leaves:
-            slot_of_leaf = np.full(len(splits) + 1, used + len(open_leaves))
-            slot_of_leaf[open_leaves] = range(used, used + len(open_leaves))
-            slot = slot_of_leaf.take(leaves)
-            fullest = np.bincount(slot[::16], minlength=used + 1)[used:].argmax() + used
-            summed = np.flatnonzero(slot != fullest)
-            rows.append(sample.take(summed))
-            slots.append(slot.take(summed))
-            trees.append((used, used + len(open_leaves), fullest))
-            used += len(open_leaves) + 1
-    rows, starts = np.concatenate(rows), np.concatenate(slots) * width
-    values, histograms = gradients.take(rows), np.zeros((used, width), complex)
+    """One model's histograms and leaf sums; ``cells`` holds the codes as places in a histogram."""
+    sampled = block.tickets * np.uint32(request.salt) <= request.sample_limit
+    weights = sampled * (1 + block.is_fraud * np.float32(request.fraud_weight - 1))
+    gradients = _gradients(_margins(block, router, request), block.is_fraud, weights)
+    overall = np.zeros(width, complex)
     for column in cells:
-        np.add.at(histograms.ravel(), column.take(rows) + starts, values)
+        np.add.at(overall, column, gradients)
+    # Each tree gets a histogram per open leaf and one for all its closed leaves. The one with the
+    # most rows is not summed: it is what the others leave of the overall histogram.
+    rows, slots, trees, used = [], [], [], 0
+    oldest = router.leaves(request.growing[0][0])
+    for age, (splits, open_leaves) in enumerate(request.growing):
+        if not open_leaves:
+            continue
+        closed, fullest = used + len(open_leaves), used
+        if splits:
+            slot_of_leaf = np.full(len(splits) + 1, closed)
+            slot_of_leaf[open_leaves] = range(used, closed)
+            slot = slot_of_leaf.take(router.leaves(splits) if age else oldest)
+            fullest = np.bincount(slot[::16]).argmax()
+            rows.append(np.flatnonzero(sampled & (slot != fullest)))
+            slots.append(slot.take(rows[-1]))
+        trees.append((used, closed, fullest))
+        used = closed + 1
+    histograms = np.zeros((used, width), complex)
+    if rows:
+        rows, starts = np.concatenate(rows), np.concatenate(slots) * width
+        values, flat = gradients.take(rows), histograms.ravel()
+        for column in cells:
+            np.add.at(flat, column.take(rows) + starts, values)
     for first, closed, fullest in trees:
-        histograms[fullest] = histograms[0] - histograms[first : closed + 1].sum(axis=0)
+        histograms[fullest] = overall - histograms[first : closed + 1].sum(axis=0)
+    leaf_sums = np.zeros(len(request.growing[0][0]) + 1, complex)
+    np.add.at(leaf_sums, oldest, gradients)
     return [*(histograms[first:closed].ravel() for first, closed, _ in trees), leaf_sums]
 
 
-def _gradients(margins: np.ndarray, is_fraud: np.ndarray, fraud_weight: float) -> np.ndarray:
+def _gradients(margins: np.ndarray, is_fraud: np.ndarray, weights: np.ndarray) -> np.ndarray:
     """The first and second derivative of each row's weighted logistic loss."""
-    probability = 1 / (1 + np.exp(-np.clip(margins, -30, 30), dtype=np.float32))
-    weight = 1 + is_fraud * np.float32(fraud_weight - 1)
+    probability = 1 / (1 + np.exp(np.minimum(-margins, 30, dtype=np.float32)))
     gradients = np.empty(len(margins), complex)
-    gradients.real = weight * (probability - is_fraud)
-    gradients.imag = weight * probability * (1 - probability)
+    gradients.real = weights * (probability - is_fraud)
+    gradients.imag = weights * probability * (1 - probability)
     return gradients

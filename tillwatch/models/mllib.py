@@ -5,6 +5,7 @@ from dataclasses import dataclass
 from pyspark.ml.classification import (
     LogisticRegression,
     ProbabilisticClassificationModel,
+    RandomForestClassificationModel,
     RandomForestClassifier,
 )
 from pyspark.ml.functions import array_to_vector, vector_to_array
@@ -81,10 +82,10 @@ class Forest:
     bootstrap: bool = True
     seed: int = DEFAULT_SEED
 
-    def fit(self, data: ModelData, partition_rows: int = FOREST_PARTITION_ROWS) -> FittedClassifier:
+    def fit(self, data: ModelData) -> FittedClassifier:
         """Fit on the training rows."""
         shared_folder(data.rows.sparkSession)
-        learner = RandomForestClassifier(
+        learner = _ForestLearner(
             numTrees=self.trees,
             maxDepth=self.max_depth or DEEPEST_TREE,
             minInstancesPerNode=max(self.min_leaf, int(data.counts.total * MIN_LEAF_SHARE)),
@@ -94,7 +95,18 @@ class Forest:
             seed=self.seed,
             weightCol="weight",
         )
-        return _fit(learner, data, self.weighting, partition_rows)
+        return _fit(learner, data, self.weighting, FOREST_PARTITION_ROWS)
+
+
+class _ForestModel(RandomForestClassificationModel):
+    """PySpark wraps every tree of a new forest for Python, which takes seconds; none is needed."""
+
+    trees = ()
+
+
+class _ForestLearner(RandomForestClassifier):
+    def _create_model(self, java_model) -> _ForestModel:
+        return _ForestModel(java_model)
 
 
 def _fit(learner, data: ModelData, weighting: str, partition_rows: int) -> FittedClassifier:

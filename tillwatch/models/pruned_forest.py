@@ -20,7 +20,7 @@ from tillwatch.functions.draws import DEFAULT_SEED
 from tillwatch.functions.numbers import ratio_or_zero
 from tillwatch.models.data import ModelData
 from tillwatch.models.ensemble import INPUTS, PROBABILITY
-from tillwatch.models.mllib import DEEPEST_TREE, FOREST_PARTITION_ROWS, FittedClassifier, Forest
+from tillwatch.models.mllib import DEEPEST_TREE, FittedClassifier, Forest
 from tillwatch.runtime import share
 from tillwatch.sources.scratch import scratch_path
 
@@ -68,17 +68,12 @@ class ForestFamily:
     members: Sequence[PrunedForest]
 
     @classmethod
-    def fit(
-        cls,
-        data: ModelData,
-        members: Sequence[PrunedForest],
-        partition_rows: int = FOREST_PARTITION_ROWS,
-    ) -> "ForestFamily":
+    def fit(cls, data: ModelData, members: Sequence[PrunedForest]) -> "ForestFamily":
         """Fit the smallest forest that contains all members of one family."""
         [(min_leaf, weighting, seed)] = {member.family for member in members}
         trees = max(member.trees for member in members)
         depth = max(member.max_depth or DEEPEST_TREE for member in members)
-        forest = Forest(trees, depth, min_leaf, weighting, seed=seed).fit(data, partition_rows)
+        forest = Forest(trees, depth, min_leaf, weighting, seed=seed).fit(data)
         return cls(_node_arrays(data.rows.sparkSession, forest), members)
 
     def score(self, rows: DataFrame) -> DataFrame:

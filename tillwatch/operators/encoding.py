@@ -20,8 +20,8 @@ from pyspark.sql import functions as F
 
 from tillwatch.functions.numbers import finite, flag
 from tillwatch.functions.times import instant_of, utc_time_parts
-from tillwatch.operators.columns import check_columns, column_roles, long_form
-from tillwatch.operators.features import INDICATORS, indicator, without_nulls
+from tillwatch.operators.columns import check_columns, column_roles, long_form, without_nulls
+from tillwatch.operators.features import INDICATORS, indicator
 from tillwatch.operators.ordering import with_position
 from tillwatch.operators.quantiles import medians
 from tillwatch.schema import CATEGORIES, FLAGS, MEASURES, TIME

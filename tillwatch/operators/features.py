@@ -23,7 +23,7 @@ from tillwatch.functions.times import (
     local_time_parts,
     zone_of,
 )
-from tillwatch.operators.columns import check_columns, with_fields
+from tillwatch.operators.columns import check_columns, with_fields, without_nulls
 from tillwatch.operators.history import DEFAULT_WINDOWS, count_column, user_history
 from tillwatch.runtime import constant
 from tillwatch.schema import CATEGORIES, ID, LABEL, NUMERIC_INPUTS, PAYMENT_FIELDS, TIME
@@ -150,6 +150,11 @@ def indicator(column: str) -> Column:
     return F.concat(F.lit(f"{column}_"), F.col(column).cast("string"))
 
 
+def indicators_of(columns: Sequence[str]) -> Column:
+    """The one-hot features that a row sets, in the order of the columns."""
+    return without_nulls(F.array(*map(indicator, columns)).cast("array<string>"))
+
+
 def align_features(feature_columns: Sequence[str], numeric: Sequence[str]) -> Column:
     """A feature row as the array of doubles that a model with these inputs takes.
 
@@ -183,20 +188,14 @@ def _derive(
             "avg_amount_user_past": finite(F.try_divide("past_amount_sum", "past_amounts")),
         }
     )
-    levels = F.array(*map(indicator, settings.categories)).cast("array<string>")
     return rows.withColumns(
         local_time_parts(F.col("_clock"))
         | _payment_signals(settings)
         | _history_signals()
-        | {INDICATORS: without_nulls(levels)}
+        | {INDICATORS: indicators_of(settings.categories)}
     )
 
 
-def without_nulls(values: Column) -> Column:
-    """An array of different values without its nulls; unlike ``array_compact``, it is compiled."""
-    return F.array_except(values, F.array(F.lit(None)))
-
-
 def _payment_signals(settings: FeatureSettings) -> dict[str, Column]:
     age, distance = F.col("account_age_days"), F.col("shipping_distance_km")
     checks = F.col("avs_match"), F.col("cvv_result")

@@ -35,6 +35,7 @@ SESSION_DEFAULTS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 
+_concurrent_work = contextvars.ContextVar("concurrent_work", default=1)
 _shipping_lock = threading.Lock()
 _shipped_to: set[str] = set()
 
@@ -75,18 +76,32 @@ def in_parallel(
     spark: SparkSession, work: Callable[[Item], Result], items: Iterable[Item], threads: int = 8
 ) -> list[Result]:
     """Submit independent Spark work from several threads and return the results in order."""
+    items = list(items)
+    rivals = _concurrent_work.get() * min(threads, len(items))
+
+    def run(item: Item) -> Result:
+        _concurrent_work.set(rivals)
+        return work(item)
+
     with ThreadPoolExecutor(threads) as pool:
         futures = [
-            pool.submit(contextvars.copy_context().run, inheritable_thread_target(spark)(work), it)
-            for it in items
+            pool.submit(contextvars.copy_context().run, inheritable_thread_target(spark)(run), item)
+            for item in items
         ]
-        return [future.result() for future in futures]
+        try:
+            return [future.result() for future in futures]
+        finally:
+            pool.shutdown(cancel_futures=True)
+
+
+def available_cores(spark: SparkSession) -> int:
+    """The caller's share of the cores, given the work that ``in_parallel`` runs beside it."""
+    return math.ceil(spark.sparkContext.defaultParallelism / _concurrent_work.get())
 
 
 def partition_count(spark: SparkSession, rows: int, least: int, most: int) -> int:
-    """Choose enough partitions to use every core, with ``least`` to ``most`` rows in each."""
-    busy_cores = min(spark.sparkContext.defaultParallelism, math.ceil(rows / least))
-    return max(1, busy_cores, math.ceil(rows / most))
+    """Choose enough partitions to use the cores, with ``least`` to ``most`` rows in each."""
+    return max(1, min(available_cores(spark), math.ceil(rows / least)), math.ceil(rows / most))
 
 
 def collect_bounded(rows: DataFrame, limit: int, what: str) -> list[Row]:
