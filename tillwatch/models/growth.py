@@ -72,7 +72,8 @@ class Growth:
         self.fraud_weight = settings.fraud_weight * fraud_weight / legit_weight
         odds = max(counts.fraud * self.fraud_weight, NEGLIGIBLE) / max(counts.legit, NEGLIGIBLE)
         self.base_margin = math.log(odds)
-        self.random = np.random.default_rng(settings.seed)
+        # Separate streams make a shorter model the exact beginning of a longer one.
+        self.row_draws, self.column_draws = np.random.default_rng(settings.seed).spawn(2)
         self.finished: list[np.ndarray] = []
         self.unapplied: list[ValuedTree] = []
         self.growing: deque[_Sapling] = deque()
@@ -90,7 +91,7 @@ class Growth:
             self.number,
             self.base_margin,
             self.fraud_weight,
-            salt=int(self.random.integers(1 << 32)) | 1,
+            salt=int(self.row_draws.integers(1 << 32)) | 1,
             sample_limit=int(self.settings.row_sample * ((1 << 32) - 1)),
             unapplied=list(self.unapplied),
             growing=[(tree.splits, tree.open_leaves) for tree in self.growing],
@@ -117,7 +118,7 @@ class Growth:
 
     def _sample_candidates(self) -> np.ndarray:
         wanted = max(1, int(self.settings.column_sample * self.search.inputs))
-        usable = (self.random.permutation(self.search.inputs) < wanted)[self.search.places]
+        usable = (self.column_draws.permutation(self.search.inputs) < wanted)[self.search.places]
         return usable & self.search.sorts_gaps_lowest if self.settings.symmetric else usable
 
     def _deepen(self, tree: _Sapling, gains: np.ndarray) -> list[tuple[int, int, int]]:
