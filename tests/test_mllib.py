@@ -1,0 +1,56 @@
+"""Logistic regression against its exact minimiser, and forests against MLlib's own predictions."""
+
+from dataclasses import replace
+
+import numpy as np
+import pytest
+
+from tests.compare import rows_of
+from tillwatch.jobs.reports import as_scores, feature_importance
+from tillwatch.models.data import ModelData
+from tillwatch.models.mllib import Forest, Logistic
+from tillwatch.models.pruned_forest import ForestFamily, PrunedForest
+from tillwatch.operators.metrics import evaluate
+from tillwatch.operators.splits import stratified_split
+from tillwatch.sources.tables import read_table
+
+
+@pytest.fixture(scope="module")
+def data(spark, medium_tables) -> ModelData:
+    return ModelData.baseline(stratified_split(read_table(spark, medium_tables, "payments")))
+
+
+@pytest.mark.parametrize("c, weighting, weights", [(1.0, "none", (1, 1)), (0.1, "0.3/0.7", (0.3, 0.7))])
+def test_logistic_regression_reaches_the_exact_minimum(data, c, weighting, weights):
+    _, labels, splits, inputs, fitted = map(np.array, zip(*rows_of(Logistic(c, weighting).fit(data).score(data.rows))))
+    design = np.hstack([inputs, np.ones((len(inputs), 1))])
+    weight = c * np.take(weights, labels) * (splits == "train")
+    penalty, coefficients = np.diag([1.0] * inputs.shape[1] + [0.0]), np.zeros(design.shape[1])
+    for _ in range(25):
+        chance = 1 / (1 + np.exp(-design @ coefficients))
+        slope = design.T @ (weight * (chance - labels)) + penalty @ coefficients
+        coefficients -= np.linalg.solve(design.T * (weight * chance * (1 - chance)) @ design + penalty, slope)
+    assert np.abs(fitted - chance).max() < 0.003
+
+
+def test_forest_quality_and_importances(spark, data):
+    forest = Forest(trees=20, max_depth=8, weighting="balanced").fit(data)
+    assert evaluate(as_scores(forest.score(data.test))).first().roc_auc > 0.85
+    shares = [row.importance_pct for row in feature_importance(spark, "forest", forest).collect()]
+    assert shares == sorted(shares, reverse=True) and sum(shares) == pytest.approx(100)
+
+
+def test_prunings_are_read_off_the_full_forest(spark, data):
+    full = PrunedForest(trees=6, max_depth=7, weighting="balanced")
+    members = [full, replace(full, trees=1, max_depth=2), replace(full, min_split=10**6)]
+    shares = ForestFamily.fit(data, members).probabilities(spark)
+    scored = Forest(trees=6, max_depth=7, weighting="balanced").fit(data).score(data.test)
+    direct, pruned = map(np.array, zip(*rows_of(scored.select("fraud_proba", shares))))
+    np.testing.assert_allclose(pruned[:, 0], direct, atol=1e-12)
+    assert 2 <= len(set(pruned[:, 1])) <= 4
+    assert np.ptp(pruned[:, 2]) == 0 and pruned[0, 2] == pytest.approx(0.5, abs=0.05)
+
+
+def test_gaps_must_be_filled_first(data):
+    with pytest.raises(ValueError, match="no missing values"):
+        Logistic().fit(replace(data, fills=None))
