@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tests.compare import assert_same_rows
 from tests.conftest import setting
-from tillwatch.operators.ordering import CHUNK, CHUNK_ROWS_SETTING, look_back, order_groups, with_position
+from tillwatch.operators.ordering import CHUNK, CHUNK_ROWS_SETTING, Cuts, look_back, with_position
 from tillwatch.operators.quantiles import exact_quantiles, medians, value_counts
 from tillwatch.runtime import small_table
 
@@ -35,14 +35,18 @@ def test_look_back_equals_a_sequential_scan(spark, any_chunks):
 def test_a_hot_group_is_cut_evenly_and_small_groups_stay_whole(spark):
     rows = spark.range(60_000).select("id", F.when(F.col("id") % 3 > 0, F.col("id") % 997).alias("key"))
     with setting(spark, CHUNK_ROWS_SETTING, 1_000):
-        sizes = order_groups(rows, ["key"], ["id"]).rows.groupBy("key", CHUNK).count().collect()
+        sizes = Cuts.find(rows, ["key"], ["id"]).with_chunk(rows).groupBy("key", CHUNK).count().collect()
     assert max(row["count"] for row in sizes) < 2_000
-    assert all((row[CHUNK] is None) == (row.key is not None) for row in sizes)
+    assert sorted(row.key for row in sizes if row.key is not None) == list(range(997))
 
 
-def test_the_cuts_become_a_single_literal(spark, small_chunks):
-    rows = order_groups(spark.range(500), [], ["id"]).rows
-    assert "from_json" not in rows._jdf.queryExecution().optimizedPlan().toString()
+def test_thousands_of_cuts_keep_the_plan_small(spark):
+    with setting(spark, CHUNK_ROWS_SETTING, 40):
+        numbered = with_position(spark.range(200_000), "place", ["id"])
+    wrong = numbered.where("place <> id + 1")
+    plan = wrong._jdf.queryExecution().optimizedPlan().toString()
+    assert "from_json" not in plan and plan.count("CASE WHEN") < 40
+    assert wrong.count() == 0
 
 
 def test_positions_run_through_a_whole_table_with_nulls_first(spark, any_chunks):

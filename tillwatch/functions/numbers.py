@@ -41,18 +41,16 @@ def parse_decimal(text: Column) -> Column:
 
 
 def parse_whole(text: Column, kind: str = "bigint") -> Column:
-    """Decimal text that names a whole number in range, such as ``7``, ``7.0`` or ``0.7e1``.
+    """Decimal text that names a whole number in range, such as ``7``, ``7.0`` or ``0.7e1``."""
+    # Inside a lambda the rare, long case stays out of the generated code, which would otherwise grow too
+    # large for the JVM to compile on a table with many such columns.
+    spelled_otherwise = F.transform(F.array(text), _whole_decimal)[0].try_cast(kind)
+    return F.when(text.rlike(INTEGER_TEXT), text.try_cast(kind)).when(text.rlike(DECIMAL_TEXT), spelled_otherwise)
 
-    The digits decide, since a double would round both long ids and tiny fractions.
-    """
-    before_point, after_point, exponent = (
-        F.regexp_extract(text, DECIMAL_TEXT, group) for group in (1, 2, 3)
-    )
+
+def _whole_decimal(text: Column) -> Column:
+    """The digits decide whether it is whole, since a double would round long ids and tiny fractions."""
+    before_point, after_point, exponent = (F.regexp_extract(text, DECIMAL_TEXT, group) for group in (1, 2, 3))
     digits = F.length(F.rtrim(F.concat(before_point, after_point), F.lit("0")))
     whole_digits = F.length(before_point) + F.coalesce(exponent.try_cast("double"), F.lit(0))
-    return (
-        F.when(text.rlike(INTEGER_TEXT), text.try_cast(kind))
-        .when(~text.rlike(DECIMAL_TEXT), None)
-        .when(digits == 0, F.lit(0).cast(kind))
-        .when(digits <= whole_digits, text.try_cast("decimal(38,0)").try_cast(kind))
-    )
+    return F.when(digits == 0, 0).when(digits <= whole_digits, text.try_cast("decimal(38,0)"))

@@ -59,7 +59,7 @@ def utc_clock(instant: Column) -> Column:
 
 def local_clock(instant: Column, zone: Column) -> Column:
     """The wall clock in ``zone``, daylight saving included, as a timestamp without zone."""
-    return F.convert_timezone(F.lit("UTC"), zone, utc_clock(instant))
+    return utc_clock(F.from_utc_timestamp(instant, zone))
 
 
 def local_time_parts(clock: Column) -> dict[str, Column]:

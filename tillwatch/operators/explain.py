@@ -34,6 +34,10 @@ DEPENDENCE_PAIRS = (
     ("channel_changed", "is_night"),
 )
 
+_REASONS_TYPE = """struct<
+    reasons: array<struct<feature: string, feature_value: double, contribution: double>>,
+    other_contributions: double>"""
+
 Players = Sequence[tuple[str, ...]]
 
 
@@ -73,27 +77,15 @@ def shapley_values(rows: DataFrame, ensemble: Ensemble, key: str = ID) -> DataFr
 def with_reasons(rows: DataFrame, ensemble: Ensemble, k: int = REASONS_SHOWN) -> DataFrame:
     """Add ``reasons``, the k weightiest features with their values and contributions, and the sum
     of all other contributions."""
-    contributions, names = F.col(CONTRIBUTIONS), _names(ensemble.feature_columns)
-    ranked = F.sort_array(
-        F.transform(contributions, lambda share, at: F.struct(-F.abs(share), at.alias("place")))
-    )
+    shared = ensemble.shared(rows.sparkSession)
 
-    def reason(place: Column) -> Column:
-        return F.struct(
-            names[place].alias("feature"),
-            F.col(INPUTS)[place].alias("feature_value"),
-            contributions[place].alias("contribution"),
-        )
+    @F.arrow_udf(_REASONS_TYPE)
+    def weigh(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        explain, names = Explainer(shared.value, _singles(shared.value)), shared.value.feature_columns
+        for inputs in map(to_matrix, batches):
+            yield _weightiest(names, inputs, explain(inputs).T, k)
 
-    rest = F.slice("_places", k + 1, len(ensemble.feature_columns))
-    others = F.aggregate(rest, F.lit(0.0), lambda total, place: total + contributions[place])
-    return (
-        with_contributions(rows, ensemble)
-        .withColumn("_places", ranked["place"])
-        .withColumn("reasons", F.transform(F.slice("_places", 1, k), reason))
-        .withColumn("other_contributions", others)
-        .drop("_places", CONTRIBUTIONS)
-    )
+    return rows.withColumn("_weighed", weigh(INPUTS)).select(*rows.columns, "_weighed.*")
 
 
 def top_reasons(
@@ -233,6 +225,20 @@ def _attribute(rows: DataFrame, ensemble: Ensemble, players: Players) -> Column:
     return contributions(INPUTS)
 
 
+def _weightiest(names: Sequence[str], inputs: np.ndarray, contributions: np.ndarray, k: int) -> pa.Array:
+    """Per row of a batch, its k largest absolute contributions, ties in input order, and the others' sum."""
+    order = np.argsort(-np.abs(contributions), axis=1, kind="stable")
+    ranked, leading = np.take_along_axis(contributions, order, axis=1), order[:, :k]
+    fields = {
+        "feature": pa.array(names).take(leading.ravel()),
+        "feature_value": pa.array(np.take_along_axis(inputs, leading, axis=1).ravel(), from_pandas=True),
+        "contribution": ranked[:, :k].ravel(),
+    }
+    offsets = np.arange(len(inputs) + 1, dtype=np.int32) * leading.shape[1]
+    reasons = pa.ListArray.from_arrays(offsets, pa.record_batch(fields).to_struct_array())
+    return pa.record_batch({"reasons": reasons, "other_contributions": ranked[:, k:].sum(axis=1)}).to_struct_array()
+
+
 def _mean_magnitudes(rows: DataFrame, ensemble: Ensemble, players: Players) -> DataFrame:
     """Each player's mean absolute value. Tasks hand back sums, never the values of single rows."""
     shared = ensemble.shared(rows.sparkSession)

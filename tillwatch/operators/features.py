@@ -9,6 +9,7 @@ keeps the schema fixed, and ``align_features`` expands them for a particular mod
 
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
+from itertools import groupby
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -161,11 +162,17 @@ def align_features(feature_columns: Sequence[str], numeric: Sequence[str]) -> Co
     A name that is neither one of the ``numeric`` columns nor an indicator of the row gives 0, and
     features that the model does not know are left out.
     """
-    values = [
-        F.col(name) if name in numeric else F.array_contains(INDICATORS, name)
-        for name in feature_columns
-    ]
-    return F.array(*(value.cast("double") for value in values)).cast("array<double>")
+
+    def as_array(names: list[str]) -> Column:
+        if names[0] in numeric:
+            return F.array(*names).cast("array<double>")
+        # A loop over the names, since an expression for each soon outgrows what the JVM will compile. The
+        # row's levels are an argument, or Catalyst would inline them into the loop's body.
+        levels, own = constant(names, "array<string>"), F.array_repeat(INDICATORS, len(names))
+        return F.zip_with(own, levels, lambda held, level: F.array_contains(held, level).cast("double"))
+
+    runs = groupby(feature_columns, lambda name: name in numeric)
+    return F.concat(*(as_array(list(names)) for _, names in runs))
 
 
 def inputs_as_json(feature_columns: Sequence[str], inputs: Column) -> Column:

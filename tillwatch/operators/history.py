@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tillwatch.functions.numbers import finite, flag
 from tillwatch.functions.times import instant_of, window_micros
 from tillwatch.operators.columns import check_columns, with_fields
-from tillwatch.operators.ordering import CHUNK, look_back, order_groups, with_position
+from tillwatch.operators.ordering import Cuts, look_back, with_position
 from tillwatch.schema import ID, LABEL, LABELLED_FIELDS, ROW, TIME, USER
 from tillwatch.sources.scratch import materialize
 
@@ -53,28 +53,30 @@ def user_history(
         }
     )
     keys, tiebreak = [*scope, USER], [ROW] if ROW in rows.columns else []
-    timeline = order_groups(rows, keys, ["_moment", "_no_id", ID, *tiebreak])
-    summarised = timeline.look_back(
-        sums={
-            "past_payments": flag(has_user),
-            "past_frauds": flag(has_user & (F.col(LABEL) == 1)),
-            "past_amounts": F.coalesce("folded_amounts", flag(F.col("_amount").isNotNull())),
-            "past_amount_sum": F.coalesce("folded_amount_sum", "_amount"),
-        },
-        previous={
-            "previous_amount": F.col("_amount"),
-            "previous_channel": F.when(has_user, F.col("channel")),
-            "previous_micros": F.when(_is_timed(), F.col("_moment")),
-        },
-    )
+    order = ["_moment", "_no_id", ID, *tiebreak]
+    sums = {
+        "past_payments": flag(has_user),
+        "past_frauds": flag(has_user & (F.col(LABEL) == 1)),
+        "past_amounts": F.coalesce("folded_amounts", flag(F.col("_amount").isNotNull())),
+        "past_amount_sum": F.coalesce("folded_amount_sum", "_amount"),
+    }
+    previous = {
+        "previous_amount": F.col("_amount"),
+        "previous_channel": F.when(has_user, F.col("channel")),
+        "previous_micros": F.when(_is_timed(), F.col("_moment")),
+    }
     widths = {count_column(window): window_micros(window) for window in windows}
-    result = summarised.withColumns(_counts_by_frames(keys, widths))
-    if timeline.is_split and widths:
-        is_whole = F.col(CHUNK).isNull()
-        counts = _counts_by_marks(timeline.rows.where(~is_whole), keys, widths)
-        heavy = summarised.where(~is_whole).join(counts, [*keys, "_moment"], "left")
-        result = result.where(is_whole).unionByName(heavy.fillna(0, list(widths)))
-    return result.drop(CHUNK, "_moment", "_no_id", "_amount", *_FOLDED_FIELDS)
+    cuts = Cuts.find(rows, keys, order)
+    ordinary = Cuts(keys, order).look_back(rows.where(~cuts.divides()), sums, previous)
+    result = ordinary.withColumns(_counts_by_frames(keys, widths))
+    if cuts.keys:
+        heavy = rows.where(cuts.divides())
+        summarised = cuts.look_back(heavy, sums, previous)
+        if widths:
+            counts = _counts_by_marks(heavy, keys, widths)
+            summarised = summarised.join(counts, [*keys, "_moment"], "left").fillna(0, list(widths))
+        result = result.unionByName(summarised)
+    return result.drop("_moment", "_no_id", "_amount", *_FOLDED_FIELDS)
 
 
 def no_history(payments: DataFrame, windows: Sequence[str] = DEFAULT_WINDOWS) -> DataFrame:
@@ -135,7 +137,7 @@ def _counts_by_frames(keys: Sequence[str], widths: Mapping[str, int]) -> dict[st
     Spark recounts a sliding frame for every row, so each count is taken as the difference of two
     growing frames, which cost one step per row.
     """
-    by_time = Window.partitionBy(*keys, CHUNK).orderBy("_moment")
+    by_time = Window.partitionBy(*keys).orderBy("_moment")
 
     def older_than(age: int) -> Column:
         return F.count("_amount").over(by_time.rangeBetween(Window.unboundedPreceding, -age - 1))
@@ -152,11 +154,12 @@ def _counts_by_marks(rows: DataFrame, keys: Sequence[str], widths: Mapping[str,
     Each moment puts a weightless mark at the start of each of its windows. One running count over
     moments and marks then gives every window as the difference between its two ends.
     """
-    moments = rows.where(_is_timed()).groupBy(*keys, "_moment").agg(F.count("_amount").alias("n"))
+    moments = rows.groupBy(*keys, "_moment").agg(F.count("_amount").alias("n"))
     offsets = [F.lit(-width).cast("bigint") for width in sorted({0, *widths.values()})]
     offset = F.col("offset")
     marks = (
         materialize(moments)
+        .where(_is_timed())
         .withColumn("offset", F.explode(F.array(*offsets)))
         .withColumn("at", F.col("_moment") + offset)
     )

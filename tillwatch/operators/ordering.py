@@ -1,20 +1,20 @@
 """Running sums, previous rows and positions in groups of any size.
 
-A window sends a whole group through one task, which fails when a guest account, a class or the
-table itself is the group. Here a sample of the sort keys finds the oversized groups and cuts them
-into consecutive chunks. Windows run inside each chunk, and a summary with one row per chunk carries
-the totals across the cuts. The sample only decides where work is divided; results are exact.
+A window sends a whole group through one task, which fails when a guest account, a class or the table
+itself is the group. Here a sample of the sort keys finds the oversized groups and cuts them into
+consecutive chunks. Windows run inside each chunk, and a summary with one row per chunk carries the totals
+across the cuts. The sample only decides where work is divided; results are exact.
 """
 
 import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Row, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from tillwatch.runtime import collect_bounded, small_table
+from tillwatch.runtime import collect_bounded
 
 CHUNK = "_chunk"
 CHUNK_ROWS_SETTING = "spark.tillwatch.chunkRows"
@@ -23,113 +23,111 @@ LARGE_CHUNK_ROWS = 2_000_000
 MAX_CUTS = 50_000
 SAMPLES_PER_CHUNK = 32
 
+Columns = Mapping[str, Column]
+
 
 @dataclass(frozen=True)
-class OrderedGroups:
-    """Rows that are ready for windows partitioned by group and chunk.
+class Cuts:
+    """Where groups are divided along ``order``, which is ascending with nulls first.
 
-    The chunk is null in groups that stay whole. ``is_split`` tells whether any group was cut.
+    ``keys`` holds the first key of every chunk but a group's first, sorted and as JSON. ``owners`` holds the
+    hashes of the groups that they belong to.
     """
 
-    rows: DataFrame
     group: Sequence[str]
     order: Sequence[str]
-    is_split: bool
+    keys: Sequence[str] = ()
+    owners: frozenset[int] = frozenset()
+
+    @classmethod
+    def find(cls, rows: DataFrame, group: Sequence[str], order: Sequence[str]) -> "Cuts":
+        """Cut the oversized groups. Equal keys share a chunk, so ``order`` should end in a tie-break."""
+        total = rows.count()
+        chunk_rows = _chunk_rows(rows, total)
+        if total <= chunk_rows:
+            return cls(group, order)
+        stride = min(SAMPLES_PER_CHUNK, chunk_rows)
+        # About MAX_CUTS * SAMPLES_PER_CHUNK keys at most, whatever the size of the table.
+        sample = rows.select(*group, *order).sample(fraction=stride / chunk_rows, seed=0)
+        cuts = (
+            sample.select(F.expr(_owner_sql(group)).alias("owner"), F.struct(*group, *order).alias("sorted"))
+            .withColumn("place", F.row_number().over(Window.partitionBy("owner").orderBy("sorted")))
+            .where(F.col("place") % stride == 0)
+            .orderBy("sorted")
+            .select("owner", F.to_json("sorted").alias("key"))
+        )
+        found = collect_bounded(cuts, 2 * MAX_CUTS, "cuts")
+        return cls(group, order, [cut.key for cut in found], frozenset(cut.owner for cut in found))
+
+    def divides(self) -> Column:
+        """Whether a row's group is one of those that are cut."""
+        hashes = ", ".join(f"{owner}L" for owner in sorted(self.owners))
+        return F.expr(f"{_owner_sql(self.group)} IN ({hashes})" if hashes else "false")
+
+    def with_chunk(self, rows: DataFrame) -> DataFrame:
+        """Add each row's chunk: how many cuts lie at or before it.
+
+        This is a binary search with one projection per step, which Spark compiles into the scan.
+        """
+        keys = F.from_json(F.lit(f"[{','.join(self.keys)}]"), ArrayType(rows.select(*self.group, *self.order).schema))
+        found = F.col(CHUNK)
+        rows = rows.withColumns({"_key": F.struct(*self.group, *self.order), CHUNK: F.lit(0)})
+        for bit in reversed(range(max(len(self.keys).bit_length(), 1))):
+            is_passed = F.get(keys, found + ((1 << bit) - 1)) <= F.col("_key")
+            rows = rows.withColumn(CHUNK, found + F.when(is_passed, 1 << bit).otherwise(0))
+        return rows.drop("_key")
 
     def look_back(
-        self,
-        sums: Mapping[str, Column],
-        previous: Mapping[str, Column] | None = None,
-        totals: Mapping[str, Column] | None = None,
+        self, rows: DataFrame, sums: Columns, previous: Columns | None = None, totals: Columns | None = None
     ) -> DataFrame:
-        """Add sums over the earlier rows, values of the previous row and whole-group totals."""
+        """Add sums over each row's predecessors, values of the previous row and whole-group totals."""
         previous, totals = previous or {}, totals or {}
-        chunk = Window.partitionBy(*self.group, CHUNK)
-        ordered = chunk.orderBy(*self.order)
-        earlier = ordered.rowsBetween(Window.unboundedPreceding, -1)
-        local = self.rows.withColumns(
-            {name: _or_zero(F.sum(value).over(earlier)) for name, value in sums.items()}
-            | {name: F.lag(value).over(ordered) for name, value in previous.items()}
-            | {name: F.sum(value).over(chunk) for name, value in totals.items()}
-        )
-        if not self.is_split:
-            return local
-        carried = F.col("_carried")
-        opens_chunk = F.col("_opens_chunk")
-        # At most two summary rows per cut, and the cuts were counted when they were collected.
-        summary = F.broadcast(self._carried(sums, previous, totals))
-        return (
-            local.withColumn("_opens_chunk", F.row_number().over(ordered) == 1)
-            .join(summary, F.struct(*self.group, CHUNK) == F.col("_place"), "left")
-            .withColumns(
-                {name: _or_zero(carried[name]) + F.col(name) for name in sums}
-                | {
-                    name: F.when(opens_chunk, carried[name]).otherwise(F.col(name))
-                    for name in previous
-                }
+        if self.group and not self.keys:
+            return rows.withColumns(_over(self.group, self.order, sums, previous, totals))
+        rows, place = self.with_chunk(rows), [*self.group, CHUNK]
+        local = rows.withColumns(_over(place, self.order, {**sums, "_place_in_chunk": F.lit(1)}, previous, totals))
+        if self.keys:
+            carried, is_first = F.col("_carried"), F.col("_place_in_chunk") == 0
+            # About two summary rows per cut at most, and the cuts were counted as they were collected.
+            summary = F.broadcast(self._summary(rows, sums, previous, totals))
+            local = local.join(summary, F.struct(*place) == F.col("_place"), "left").withColumns(
+                {name: F.coalesce(carried[name], F.lit(0)) + F.col(name) for name in sums}
+                | {name: F.when(is_first, carried[name]).otherwise(F.col(name)) for name in previous}
                 | {name: F.coalesce(carried[name], F.col(name)) for name in totals}
             )
-            .drop("_place", "_carried", "_opens_chunk")
-        )
+        return local.drop(CHUNK, "_place_in_chunk", "_place", "_carried")
 
-    def _carried(self, sums: Mapping, previous: Mapping, totals: Mapping) -> DataFrame:
-        """For each chunk of a split group, what the group's other chunks contribute."""
+    def _summary(self, rows: DataFrame, sums: Columns, previous: Columns, totals: Columns) -> DataFrame:
+        """For each chunk of a divided group, what the group's other chunks contribute."""
         last_key = F.struct(*self.order)
         chunks = (
-            self.rows.where(F.col(CHUNK).isNotNull())
+            rows.where(self.divides())
             .groupBy(*self.group, CHUNK)
             .agg(
                 *(F.sum(value).alias(name) for name, value in {**sums, **totals}.items()),
                 *(F.max_by(value, last_key).alias(name) for name, value in previous.items()),
             )
         )
-        ordered = Window.partitionBy(*self.group, F.col(CHUNK).isNull()).orderBy(CHUNK)
-        earlier = ordered.rowsBetween(Window.unboundedPreceding, -1)
-        whole = ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-        return chunks.select(
-            F.struct(*self.group, CHUNK).alias("_place"),
-            F.struct(
-                *(F.sum(name).over(earlier).alias(name) for name in sums),
-                *(F.lag(name).over(ordered).alias(name) for name in previous),
-                *(F.sum(name).over(whole).alias(name) for name in totals),
-            ).alias("_carried"),
+        per_chunk = ({name: F.col(name) for name in names} for names in (sums, previous, totals))
+        carried = _over(self.group, [CHUNK], *per_chunk)
+        return chunks.withColumns(carried).select(
+            F.struct(*self.group, CHUNK).alias("_place"), F.struct(*carried).alias("_carried")
         )
 
 
-def order_groups(rows: DataFrame, group: Sequence[str], order: Sequence[str]) -> OrderedGroups:
-    """Cut oversized groups into chunks along ``order``: ascending, nulls first.
-
-    Rows with equal sort keys share a chunk, so ``order`` should end in a tie-break. The input is
-    read several times; materialize it first if it is costly to compute.
-    """
-    cuts = _find_cuts(rows, group, order)
-    if group and not cuts:
-        return OrderedGroups(rows.withColumn(CHUNK, F.lit(None).cast("int")), group, order, False)
-    key_type = ArrayType(rows.select(*group, *order).schema)
-    sorted_cuts = F.from_json(F.lit(f"[{','.join(cut.key for cut in cuts)}]"), key_type)
-    chunk = _count_at_most(sorted_cuts, len(cuts), F.struct(*group, *order))
-    if not group:
-        return OrderedGroups(rows.withColumn(CHUNK, chunk), group, order, bool(cuts))
-    owner_schema = rows.select(F.struct(*group).alias("_owner")).schema
-    owners = small_table(rows.sparkSession, {(cut.owner,) for cut in cuts}, owner_schema)
-    chunked = (
-        rows.join(F.broadcast(owners), F.struct(*group) == F.col("_owner"), "left")
-        .withColumn(CHUNK, F.when(F.col("_owner").isNotNull(), chunk))
-        .drop("_owner")
-    )
-    return OrderedGroups(chunked, group, order, True)
-
-
 def look_back(
     rows: DataFrame,
     group: Sequence[str],
     order: Sequence[str],
-    sums: Mapping[str, Column],
-    previous: Mapping[str, Column] | None = None,
-    totals: Mapping[str, Column] | None = None,
+    sums: Columns,
+    previous: Columns | None = None,
+    totals: Columns | None = None,
 ) -> DataFrame:
-    """Add sums over each row's predecessors, values of the previous row and group totals."""
-    return order_groups(rows, group, order).look_back(sums, previous, totals).drop(CHUNK)
+    """Add sums over each row's predecessors, values of the previous row and whole-group totals.
+
+    The input is read several times; materialize it first if it is costly to compute.
+    """
+    return Cuts.find(rows, group, order).look_back(rows, sums, previous, totals)
 
 
 def with_position(
@@ -140,43 +138,27 @@ def with_position(
     return numbered.withColumn(name, F.col(name) + start)
 
 
+def _over(partition: Sequence[str], order: Sequence[str], sums: Columns, previous: Columns, totals: Columns):
+    """The window expressions for rows that fit one task; all share one sort."""
+    ordered = Window.partitionBy(*partition).orderBy(*order)
+    earlier = ordered.rowsBetween(Window.unboundedPreceding, -1)
+    whole = ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    return (
+        {name: F.coalesce(F.sum(value).over(earlier), F.lit(0)) for name, value in sums.items()}
+        | {name: F.lag(value).over(ordered) for name, value in previous.items()}
+        | {name: F.sum(value).over(whole) for name, value in totals.items()}
+    )
+
+
 def _chunk_rows(rows: DataFrame, total: int) -> int:
-    """Aim at two chunks per core, of a size that sorts in memory unless cuts would be too many."""
+    """Aim at four chunks per core, of a size that sorts in memory unless cuts would be too many."""
     spark = rows.sparkSession
-    fair_share = total // (2 * spark.sparkContext.defaultParallelism)
+    fair_share = total // (4 * spark.sparkContext.defaultParallelism)
     preferred = min(max(fair_share, MIN_CHUNK_ROWS), LARGE_CHUNK_ROWS)
     return max(int(spark.conf.get(CHUNK_ROWS_SETTING, str(preferred))), math.ceil(total / MAX_CUTS))
 
 
-def _find_cuts(rows: DataFrame, group: Sequence[str], order: Sequence[str]) -> list[Row]:
-    """The sorted keys at which new chunks start, as JSON, each with the group that owns it."""
-    total = rows.count()
-    chunk_rows = _chunk_rows(rows, total)
-    if total <= chunk_rows:
-        return []
-    stride = min(SAMPLES_PER_CHUNK, chunk_rows)
-    # About MAX_CUTS * SAMPLES_PER_CHUNK keys at most, whatever the size of the table.
-    sample = rows.select(*group, *order).sample(fraction=stride / chunk_rows, seed=0)
-    keys = sample.select(F.struct(*group).alias("owner"), F.struct(*group, *order).alias("sorted"))
-    place = F.row_number().over(Window.partitionBy("owner").orderBy("sorted"))
-    cuts = (
-        keys.withColumn("place", place)
-        .where(F.col("place") % stride == 0)
-        .orderBy("sorted")
-        .select("owner", F.to_json("sorted").alias("key"))
-    )
-    return collect_bounded(cuts, 2 * MAX_CUTS, "cuts")
-
-
-def _count_at_most(sorted_values: Column, length: int, key: Column) -> Column:
-    """Binary search: how many of the sorted values are less than or equal to ``key``."""
-    steps = [F.lit(1 << bit) for bit in reversed(range(max(length.bit_length(), 1)))]
-
-    def advance(found: Column, step: Column) -> Column:
-        return F.when(F.get(sorted_values, found + step - 1) <= key, found + step).otherwise(found)
-
-    return F.aggregate(F.array(*steps), F.lit(0), advance)
-
-
-def _or_zero(value: Column) -> Column:
-    return F.coalesce(value, F.lit(0))
+def _owner_sql(group: Sequence[str]) -> str:
+    """A group's hash. As SQL text, a long list of hashes can be compared with it in one call."""
+    columns = "".join(f", `{name}`" for name in group)
+    return f"xxhash64(0{columns})"

@@ -1,5 +1,8 @@
 """Requests from the scoring form: JSON bodies that describe one payment each."""
 
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -42,25 +45,12 @@ def parse_requests(requests: DataFrame) -> DataFrame:
     A body is valid if it is one JSON object whose form fields have the right types. Absent and null
     fields take the form's defaults, and the time of reception becomes the time of the payment.
     """
-    given = {name: F.col("form")[name] for name in FORM_DEFAULTS}
-    values = {
-        name: F.when(_is_blank(field), FORM_DEFAULTS[name]).otherwise(_accepted(name, field))
-        for name, field in given.items()
-    }
-    completed = F.when(F.col("form").isNotNull(), F.struct(*(values[n].alias(n) for n in values)))
-    fields = {name: F.col("completed")[name] for name in FORM_DEFAULTS}
-    is_valid = ~F.array_contains(F.array(*(value.isNull() for value in fields.values())), True)
-    fields |= {name: F.lit(ASSUMED_ACCOUNT[name]).cast(PAYMENT_FIELDS[name]) for name in ASSUMED_ACCOUNT}
-    fields[TIME] = F.col("received_at")
-    return (
-        _with_form(requests)
-        .withColumn("completed", evaluated_once(completed))
-        .select(
-            *requests.columns,
-            is_valid.alias("is_valid"),
-            *(fields[name].alias(name) for name in PAYMENT_FIELDS),
-        )
-    )
+    fields = F.struct(*(_completed(name).alias(name) for name in FORM_DEFAULTS))
+    rows = _with_form(requests).withColumn("fields", evaluated_once(fields)).select("*", "fields.*")
+    is_valid = reduce(and_, (F.col(name).isNotNull() for name in ("form", *FORM_DEFAULTS)))
+    assumed = {name: F.lit(value).cast(PAYMENT_FIELDS[name]) for name, value in ASSUMED_ACCOUNT.items()}
+    rows = rows.withColumns(assumed | {TIME: F.col("received_at"), "is_valid": is_valid})
+    return rows.select(*requests.columns, "is_valid", *PAYMENT_FIELDS)
 
 
 def complete_requests(parsed: DataFrame) -> DataFrame:
@@ -90,16 +80,14 @@ def _with_form(requests: DataFrame) -> DataFrame:
     return requests.withColumn("parsed", parsed).withColumn("form", form)
 
 
-def _is_blank(field: Column) -> Column:
-    return field.isNull() | F.is_variant_null(field)
-
-
-def _accepted(name: str, field: Column) -> Column:
-    """The field's value if its JSON type suits the column, else null."""
-    kind, json_type = PAYMENT_FIELDS[name], F.schema_of_variant(field)
-    value = field.try_cast(kind)
-    if kind == "string":
-        return F.when(json_type == "STRING", value)
-    if kind == "int":
-        return F.when((json_type == "BIGINT") & value.isin(0, 1), value)
-    return F.when(json_type.rlike("^(BIGINT|DECIMAL|DOUBLE)"), finite(value))
+def _completed(name: str) -> Column:
+    """A field's value, its default if it is blank, or null if it does not suit the column."""
+    field, kind = F.col("form")[name], PAYMENT_FIELDS[name]
+    json_type, value = F.schema_of_variant(field), field.try_cast(kind)
+    suits = {
+        "string": json_type == "STRING",
+        "int": (json_type == "BIGINT") & value.isin(0, 1),
+        "double": ~json_type.isin("STRING", "BOOLEAN") & finite(value).isNotNull(),
+    }
+    is_blank = field.isNull() | F.is_variant_null(field)
+    return F.when(is_blank, FORM_DEFAULTS[name]).when(suits[kind], value)
