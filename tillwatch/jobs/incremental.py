@@ -53,14 +53,13 @@ class DerivedTable:
     def _changes(self, arrivals: DataFrame) -> DataFrame:
         """The arrivals that differ from what is stored, with the place of the row each replaces."""
         stored = self.payments.read().join(arrivals.select(ID), ID, "left_semi")
-        content = F.struct(*PAYMENT_FIELDS, "origin")
-        former = stored.select(ID, content.alias("former"), history_moment(stored).alias("moment"))
-        origin = F.when(F.col("former.origin") != "added", "replaced").otherwise("added")
+        content = F.struct(*PAYMENT_FIELDS, "moment", "origin")
+        former = F.col("former")
         return (
-            arrivals.join(former, ID, "left")
-            .withColumn("origin", origin)
-            .where(~content.eqNullSafe(F.col("former")))
-            .withColumns({"former_user": F.col("former")[USER], "former_moment": F.col("moment")})
+            arrivals.join(stored.select(ID, content.alias("former")), ID, "left")
+            .withColumn("origin", F.when(former["origin"] != "added", "replaced").otherwise("added"))
+            .where(~content.eqNullSafe(former))
+            .withColumns({"former_user": former[USER], "former_moment": former["moment"]})
             .select(arrivals.columns)
         )
 
@@ -77,7 +76,7 @@ class DerivedTable:
         changed = self.payments.read_batch(batch).withColumn("is_affected", F.lit(True))
         if batch == 0:
             return changed
-        moment = history_moment(changed)
+        moment = F.col("moment")
         places = changed.select(USER, moment.alias("since"))
         places = places.union(changed.select("former_user", "former_moment"))
         users = places.groupBy(USER).agg(F.min("since").alias("since"))
@@ -86,7 +85,7 @@ class DerivedTable:
         is_distant = moment < F.col("since") - self.reach
         return materialize(
             histories.where(~is_distant)
-            .unionByName(fold_history(histories.where(is_distant)), allowMissingColumns=True)
+            .unionByName(fold_history(histories.where(is_distant), moment), allowMissingColumns=True)
             .unionByName(changed.where(F.col(USER).isNull()), allowMissingColumns=True)
         )
 
@@ -132,6 +131,10 @@ def split_backlog(backlog: DataFrame, deliveries: int) -> list[DataFrame]:
 
 def _as_stored(payments: DataFrame, origin: str) -> DataFrame:
     nothing = F.lit(None).cast("bigint")
-    return payments.select(*PAYMENT_FIELDS).withColumns(
-        {"origin": F.lit(origin), "former_user": nothing, "former_moment": nothing}
+    return payments.select(
+        *PAYMENT_FIELDS,
+        history_moment(payments).alias("moment"),
+        F.lit(origin).alias("origin"),
+        nothing.alias("former_user"),
+        nothing.alias("former_moment"),
     )

@@ -153,6 +153,8 @@ def _fit_on_bins(data: ModelData, bins: Bins, candidates: Sequence[Boosting]) ->
     shared_folder(spark)
     blocks = _binned_blocks(data, bins).persist(StorageLevel.MEMORY_AND_DISK)
     try:
+        blocks.checkpoint()
+        blocks.count()
         # When the partitions alone leave cores idle, the models are divided among concurrent jobs.
         spare = math.ceil(available_cores(spark) / blocks.getNumPartitions())
         jobs = min(spare, math.ceil(len(models) / MODELS_PER_JOB))

@@ -93,8 +93,8 @@ def no_history(payments: DataFrame, windows: Sequence[str] = DEFAULT_WINDOWS) ->
     )
 
 
-def fold_history(payments: DataFrame) -> DataFrame:
-    """Reduce each user's payments to the latest one, which carries the amounts of them all.
+def fold_history(payments: DataFrame, moment: Column) -> DataFrame:
+    """Reduce each user's payments to the one with the latest ``moment``, which carries the amounts of them all.
 
     For payments more than the widest window later, that row gives the same label-free history as
     the rows it stands for. The reduction is map-side, so a long past is never shuffled.
@@ -102,7 +102,7 @@ def fold_history(payments: DataFrame) -> DataFrame:
     amount = finite(F.col("amount"))
     others = [name for name in payments.columns if name != USER]
     folded = payments.groupBy(USER).agg(
-        F.max_by(F.struct(*others), F.struct(history_moment(payments), ID)).alias("latest"),
+        F.max_by(F.struct(*others), F.struct(moment, ID)).alias("latest"),
         F.sum(amount).alias("folded_amount_sum"),
         F.count(amount).alias("folded_amounts"),
     )

@@ -54,13 +54,13 @@ class NeighbourSearch:
         spark = points.sparkSession
         self.k, self.mismatch_cost, self.reach = k, mismatch_cost, reach
         self.cell_points = int(spark.conf.get(CELL_POINTS_SETTING, str(MAX_CELL_POINTS)))
-        copy_no = F.row_number().over(Window.partitionBy("vector", "tags").orderBy("id"))
-        numbered = _as_points(points).withColumn("copy_no", copy_no)
-        self.targets = materialize(numbered.where(F.col("copy_no") <= k + 1).select(*_POINT))
-        total = self.targets.count()
+        points = _as_points(points)
+        targets = points.join(materialize(_surplus_copies(points, k + 1)), "id", "left_anti")
+        total = targets.count()
         cells = partition_count(spark, total, MIN_CELL_POINTS, self.cell_points)
-        depth = min(math.ceil(math.log2(cells)), MAX_TREE_DEPTH)
-        self.tree = _grow_tree(self.targets, total, depth)
+        self.tree = _grow_tree(targets, total, min(math.ceil(math.log2(cells)), MAX_TREE_DEPTH))
+        targets = targets.select("*", _cell(self.tree))
+        self.targets = materialize(targets) if self.tree.value.depth else targets
 
     def nearest(self, queries: DataFrame) -> DataFrame:
         """``(id, rank, neighbour_id, distance)`` for each query. No point is its own neighbour."""
@@ -104,6 +104,16 @@ def _as_points(rows: DataFrame) -> DataFrame:
     return rows.select("id", "vector", tags.alias("tags"))
 
 
+def _surplus_copies(points: DataFrame, needed: int) -> DataFrame:
+    """The ids of all but the first few copies of each point, which are recognised by a 128-bit digest."""
+    digests = points.select("id", *(F.xxhash64(F.lit(half), "vector", "tags").alias(half) for half in "ab"))
+    # Spark applies a rank limit before the shuffle too, so a flood of copies never meets in one task.
+    copy_no = F.row_number().over(Window.partitionBy("a", "b").orderBy("id"))
+    last_needed = digests.withColumn("copy_no", copy_no).where(F.col("copy_no") == needed)
+    matched = digests.join(last_needed.withColumnRenamed("id", "last_id"), ["a", "b"])
+    return matched.where(F.col("id") > F.col("last_id")).select("id")
+
+
 def _cell(tree: Broadcast) -> Column:
     @F.arrow_udf("bigint")
     def leaf(ids: pa.Array, vectors: pa.Array) -> pa.Array:
