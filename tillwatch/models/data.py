@@ -1,9 +1,10 @@
 """Labelled, split payments in the form that every learner takes."""
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass, field, replace
 from functools import cached_property
 from itertools import chain
+from threading import Lock
 
 from pyspark.ml import Pipeline
 from pyspark.sql import DataFrame
@@ -16,7 +17,7 @@ from tillwatch.operators.quantiles import medians
 from tillwatch.operators.splits import ClassCounts, class_counts
 from tillwatch.runtime import collect_bounded, partition_count
 from tillwatch.schema import ID, LABEL
-from tillwatch.sources.scratch import materialize
+from tillwatch.sources.scratch import materialize, shared_folder
 
 MAX_INDICATORS = 4_096
 MAX_PARTITION_ROWS = 2_000_000
@@ -45,6 +46,8 @@ class ModelData:
     rows: DataFrame
     layout: Layout
     fills: Mapping[str, float] | None = None
+    _checkpoints: dict[int, DataFrame] = field(default_factory=dict, init=False, repr=False)
+    _lock: Lock = field(default_factory=Lock, init=False, repr=False)
 
     @classmethod
     def from_features(
@@ -109,3 +112,11 @@ class ModelData:
         spark = self.rows.sparkSession
         partitions = partition_count(spark, self.counts.total, least_rows, MAX_PARTITION_ROWS)
         return self.train.repartition(max(partitions, 2), ID).sortWithinPartitions(ID)
+
+    def training_checkpoint(self, least_rows: int) -> DataFrame:
+        """``training_partitions`` without lineage, written once for all the fits that iterate over it."""
+        with self._lock:
+            if least_rows not in self._checkpoints:
+                shared_folder(self.rows.sparkSession)
+                self._checkpoints[least_rows] = self.training_partitions(least_rows).checkpoint()
+            return self._checkpoints[least_rows]

@@ -17,7 +17,6 @@ from tillwatch.models.data import ModelData
 from tillwatch.models.ensemble import INPUTS, PROBABILITY
 from tillwatch.operators.splits import row_weight
 from tillwatch.schema import LABEL
-from tillwatch.sources.scratch import shared_folder
 
 DEEPEST_TREE = 30
 # A forest must fit in memory, so on large data a leaf holds at least this share of the rows.
@@ -84,7 +83,6 @@ class Forest:
 
     def fit(self, data: ModelData) -> FittedClassifier:
         """Fit on the training rows."""
-        shared_folder(data.rows.sparkSession)
         learner = _ForestLearner(
             numTrees=self.trees,
             maxDepth=self.max_depth or DEEPEST_TREE,
@@ -112,7 +110,7 @@ class _ForestLearner(RandomForestClassifier):
 def _fit(learner, data: ModelData, weighting: str, partition_rows: int) -> FittedClassifier:
     if data.fills is None:
         raise ValueError("this learner takes no missing values; fit it on `data.filled`")
-    rows = data.training_partitions(partition_rows).select(
+    rows = data.training_checkpoint(partition_rows).select(
         array_to_vector(INPUTS).alias("features"),
         F.col(LABEL).cast("double").alias("label", metadata=_TWO_CLASSES),
         row_weight(data.counts, weighting).alias("weight"),

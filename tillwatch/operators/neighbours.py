@@ -84,7 +84,7 @@ class NeighbourSearch:
         shards = F.ceil(F.count("*") / (2 * self.cell_points)).alias("shards")
         demand = visits.groupBy("cell").agg(shards)
         queries = visits.join(demand, "cell")
-        targets = self.targets.select("*", _cell(self.tree)).join(demand, "cell")
+        targets = self.targets.join(demand, "cell")
         every_shard = F.explode(F.sequence(F.lit(0), F.col("shards") - 1))
         make_search = partial(
             CellSearch, k=self.k, mismatch_cost=self.mismatch_cost, reach=self.reach
