@@ -75,7 +75,8 @@ def test_the_first_tree_takes_the_best_split_at_every_node(data):
     ]
 
     def fit(rows: np.ndarray) -> float:
-        return gradient[rows].sum() ** 2 / (curvature[rows].sum() + 1) if curvature[rows].sum() >= 2 else -np.inf
+        cover = curvature[rows].sum()
+        return gradient[rows].sum() ** 2 / (cover + 1) if cover >= 2 else -np.inf
 
     for position, (depth, rows) in members(ensemble.trees[0]).items():
         best = max(fit(rows & side) + fit(rows & ~side) for side in sides) - fit(rows)

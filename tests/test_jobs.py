@@ -58,7 +58,8 @@ def test_a_trained_bundle_alone_reproduces_the_training_scores(spark, history, t
     trained = training.train(spark, data, model, "chargeback", 0.25, 7, 0.8, settings=settings, learner=SMALL)
     assert trained.where("split = 'test'").count() == -(-trained.count() // 4)
     assert read_table(spark, f"{model}/reports", "class_report").count() == 10
-    assert not {"transaction_id", "user_id", "is_fraud"} & set(load_bundle(spark, model).ensemble.feature_columns)
+    inputs = load_bundle(spark, model).ensemble.feature_columns
+    assert {"transaction_id", "user_id", "is_fraud", "chargeback"}.isdisjoint(inputs)
 
     scoring.score_file(spark, model, data, output)
     written = read_transactions(spark, output)
@@ -67,7 +68,8 @@ def test_a_trained_bundle_alone_reproduces_the_training_scores(spark, history, t
     rescored = rescored.selectExpr("transaction_id", "double(fraud_proba)", "int(fraud_pred)")
     assert_same_rows(rescored, trained.drop("is_fraud", "split"))
 
-    cli.main(["score", "--model-path", model, "--input-path", data, "--output-path", output, "--threshold", "0"])
+    paths = ["--model-path", model, "--input-path", data, "--output-path", output]
+    cli.main(["score", *paths, "--threshold", "0"])
     assert rows_of(read_transactions(spark, output).groupBy("fraud_pred").count()) == [("1", history.count())]
 
 
@@ -84,27 +86,43 @@ def test_scoring_does_not_replace_its_input(spark, small_tables, history_csv):
         scoring.score_file(spark, small_tables, history_csv, history_csv + "/", model="serving")
 
 
-def test_each_upload_is_scored_alone_and_handed_back(spark, medium_tables, tmp_path):
-    scored = scoring_plans.score_uploads(spark, medium_tables, str(tmp_path))
-    checks = dict(rows_of(intake.check_upload_columns(spark, medium_tables).select("upload_id", "can_score")))
-    records = intake.read_uploads(spark, medium_tables).where(F.col("upload_id").isin([u for u in checks if checks[u]]))
-    assert_same_rows(scored.select(scored.columns[:4]), records.select(scored.columns[:4]))
-    assert read_table(spark, str(tmp_path), "rejected_uploads").count() == len(checks) - sum(checks.values())
-    assert len(list(tmp_path.glob("results/*/part-*"))) == sum(checks.values())
+@pytest.fixture(scope="module")
+def upload_run(spark, medium_tables, tmp_path_factory):
+    """The scored records, the folder with the deliverables, and the id of the largest upload."""
+    folder = tmp_path_factory.mktemp("uploads")
+    scored = scoring_plans.score_uploads(spark, medium_tables, str(folder))
+    return scored, folder, scored.agg(F.mode("upload_id", deterministic=True)).first()[0]
+
+
+def test_every_usable_upload_is_scored_and_the_others_are_reported(spark, medium_tables, upload_run):
+    scored, folder, _ = upload_run
+    checks, keys = intake.check_upload_columns(spark, medium_tables), scored.columns[:4]
+    records = intake.read_uploads(spark, medium_tables).join(checks.where("can_score"), "upload_id")
+    assert_same_rows(scored.select(keys), records.select(keys))
+    assert_same_rows(read_table(spark, str(folder), "rejected_uploads"), checks.where("NOT can_score"))
+    assert len(list(folder.glob("results/*/part-*"))) == checks.where("can_score").count()
 
-    largest, size = scored.groupBy("upload_id").count().orderBy(F.desc("count")).first()
+
+def test_an_upload_is_scored_as_if_it_were_alone(spark, medium_tables, upload_run):
+    scored, _, largest = upload_run
     own = F.col("upload_id") == largest
-    alone = score_payments(records.where(own).withColumn("_row", F.col("row_no")), load_bundle(spark, medium_tables, "serving"), threshold=0.7)
+    records = intake.read_uploads(spark, medium_tables).where(own).withColumn("_row", F.col("row_no"))
+    alone = score_payments(records, load_bundle(spark, medium_tables, "serving"), threshold=0.7)
     assert_same_rows(scored.where(own), alone.select(scored.columns))
-    assert size > 50 == read_table(spark, str(tmp_path), "previews").where(own).count()
 
-    header, *given = brute_force.csv_records(read_table(spark, medium_tables, "upload_files").where(own).first().content)
-    with next(tmp_path.glob(f"results/upload_id={largest}/part-*")).open(newline="") as file:
+
+def test_an_upload_is_handed_back_with_two_more_columns(spark, medium_tables, upload_run):
+    scored, folder, largest = upload_run
+    own = F.col("upload_id") == largest
+    content = read_table(spark, medium_tables, "upload_files").where(own).first().content
+    header, *given = brute_force.csv_records(content)
+    with next(folder.glob(f"results/upload_id={largest}/part-*")).open(newline="") as file:
         new_header, *returned = csv.reader(file)
     assert new_header == [*header, "fraud_proba", "fraud_pred"]
     for line, row in zip(returned, scored.where(own).orderBy("row_no").collect(), strict=True):
         assert line[:-2] == (given[row.row_no - 1] + [""] * len(header))[: len(header)]
         assert (float(line[-2]), int(line[-1])) == (row.fraud_proba, row.fraud_pred)
+    assert len(returned) > 50 == read_table(spark, str(folder), "previews").where(own).count()
 
 
 def test_requests_are_either_decided_or_set_aside(spark, small_tables, tmp_path):
@@ -128,8 +146,8 @@ def test_exported_features_give_the_alert_queue(spark, small_tables):
     queue = scoring_plans.alert_queue(spark, small_tables)
     assert_same_rows(queue.select("transaction_id", "queue_position", "fraud_proba"), expected)
     first = queue.where("queue_position = 1").first()
-    reasons = explanations.top_reasons(spark, small_tables).where(F.col("transaction_id") == first.transaction_id)
-    assert first.reasons == [row.feature for row in sorted(reasons.collect())]
+    reasons = sorted(explanations.top_reasons(spark, small_tables).collect())
+    assert first.reasons == [row.feature for row in reasons if row.transaction_id == first.transaction_id]
 
 
 def test_the_profile_delivers_all_its_tables(spark, small_tables, history_csv, tmp_path):
@@ -168,8 +186,14 @@ def test_the_baseline_study_measures_all_models_on_the_same_rows(spark, history_
 
 
 def test_the_research_study_ends_in_a_usable_final_model(spark, history, tmp_path):
-    space, rivals = {"trees": Range(5, 9), "max_depth": Range(2, 3)}, {"forest": Forest(4, 4), "boosted": SMALL}
-    summary = research.research_study(history, str(tmp_path), trials=3, space=space, first_model=SMALL, rivals=rivals)
+    summary = research.research_study(
+        history,
+        str(tmp_path),
+        trials=3,
+        space={"trees": Range(5, 9), "max_depth": Range(2, 3)},
+        first_model=SMALL,
+        rivals={"forest": Forest(trees=4, max_depth=4), "boosted": SMALL},
+    )
     assert sorted(row.model for row in summary.collect()) == ["boosted", "forest", "regularised", "research"]
     final = str(tmp_path / "final_model")
     rescored = score_payments(history, load_bundle(spark, final)).where("is_fraud IS NOT NULL")

@@ -22,7 +22,8 @@ def data(spark, medium_tables) -> ModelData:
 
 @pytest.mark.parametrize("c, weighting, weights", [(1.0, "none", (1, 1)), (0.1, "0.3/0.7", (0.3, 0.7))])
 def test_logistic_regression_reaches_the_exact_minimum(data, c, weighting, weights):
-    _, labels, splits, inputs, fitted = map(np.array, zip(*rows_of(Logistic(c, weighting).fit(data).score(data.rows))))
+    scored = Logistic(c, weighting).fit(data).score(data.rows)
+    _, labels, splits, inputs, fitted = map(np.array, zip(*rows_of(scored)))
     design = np.hstack([inputs, np.ones((len(inputs), 1))])
     weight = c * np.take(weights, labels) * (splits == "train")
     penalty, coefficients = np.diag([1.0] * inputs.shape[1] + [0.0]), np.zeros(design.shape[1])

@@ -39,7 +39,8 @@ def ranked(found: dict) -> list[tuple]:
 @pytest.mark.parametrize("name", CLOUDS)
 def test_the_search_is_exact_across_cells(spark, small_cells, monkeypatch, name):
     monkeypatch.setattr(neighbours, "LEVELS_PER_SCAN", 3)
-    table, expected = points(spark, CLOUDS[name]), brute_force.nearest(range(len(CLOUDS[name])), CLOUDS[name], 5)
+    cloud = CLOUDS[name]
+    table, expected = points(spark, cloud), brute_force.nearest(range(len(cloud)), cloud, 5)
     assert_same_rows(NeighbourSearch(table, 5).nearest(table), ranked(expected))
 
 
@@ -86,7 +87,8 @@ def test_oversampling_the_history(spark, small_tables, categories):
     ids, _, vectors, *tags = zip(*(point for point in history if point[1] == 1))
     cost = np.median(np.std(vectors, axis=0)) ** 2
     nearest = brute_force.nearest(ids, vectors, 5, *tags, mismatch_cost=cost)
-    made = rows_of((plans.smote_mixed_oversample if categories else plans.smote_oversample)(spark, small_tables))
+    oversample = plans.smote_mixed_oversample if categories else plans.smote_oversample
+    made = rows_of(oversample(spark, small_tables))
     assert sorted(row[:2] for row in made) == [(n + 1, 1) for n in range(len(history) - 2 * len(ids))]
     assert len({row[2:4] for row in made}) > 4.9 * len(ids)
     assert_lie_between_neighbours([(*row[2:5], row[5:10]) for row in made], dict(zip(ids, vectors)), nearest)
@@ -117,7 +119,8 @@ def test_rebalancing_the_training_rows(spark, small_tables, tmp_path):
     data = research_data(read_table(spark, small_tables, "payments")).filled
     given = {own: (label, split, inputs) for own, label, split, inputs in rows_of(data.rows)}
     fates = plans.smote_tomek_rebalance(spark, small_tables, str(tmp_path)).collect()
-    assert {f.transaction_id: f.origin for f in fates if f.transaction_id} == {k: v[1] for k, v in given.items()}
+    origins = {fate.transaction_id: fate.origin for fate in fates if fate.transaction_id}
+    assert origins == {own: split for own, (_, split, _) in given.items()}
     assert all(fate.kept for fate in fates if fate.origin == "test")
 
     frauds = {own: inputs for own, (label, split, inputs) in given.items() if (label, split) == (1, "train")}

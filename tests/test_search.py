@@ -34,7 +34,8 @@ def test_a_fold_score_is_that_of_a_separate_fit(spark, small_tables):
     result = search.grid_search(payments, grid, folds=3)
     trials = result.trials.collect()
     [best] = [trial for trial in trials if trial.is_best]
-    assert best.mean_score == max(trial.mean_score for trial in trials) == pytest.approx(np.mean(best.fold_scores))
+    assert best.mean_score == max(trial.mean_score for trial in trials)
+    assert best.mean_score == pytest.approx(np.mean(best.fold_scores))
     assert result.best == replace(grid.learner, trees=best.trees, max_depth=best.max_depth)
 
     split = F.when(F.col("fold") == 1, "test").otherwise("train")

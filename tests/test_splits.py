@@ -27,7 +27,8 @@ def classes(spark, legit: int, frauds: int):
     ],
 )
 def test_the_test_set_has_exact_quotas(spark, legit, frauds, share, test_legit, test_frauds):
-    sizes = Counter(rows_of(stratified_split(classes(spark, legit, frauds), share).select("split", "is_fraud")))
+    split = stratified_split(classes(spark, legit, frauds), share)
+    sizes = Counter(rows_of(split.select("split", "is_fraud")))
     assert (sizes["test", 0], sizes["test", 1]) == (test_legit, test_frauds)
     assert sizes.total() == legit + frauds
 

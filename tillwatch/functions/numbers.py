@@ -44,8 +44,8 @@ def parse_whole(text: Column, kind: str = "bigint") -> Column:
     """Decimal text that names a whole number in range, such as ``7``, ``7.0`` or ``0.7e1``."""
     # Inside a lambda the rare, long case stays out of the generated code, which would otherwise grow too
     # large for the JVM to compile on a table with many such columns.
-    spelled_otherwise = F.transform(F.array(text), _whole_decimal)[0].try_cast(kind)
-    return F.when(text.rlike(INTEGER_TEXT), text.try_cast(kind)).when(text.rlike(DECIMAL_TEXT), spelled_otherwise)
+    rare = F.transform(F.array(text), _whole_decimal)[0].try_cast(kind)
+    return F.when(text.rlike(INTEGER_TEXT), text.try_cast(kind)).when(text.rlike(DECIMAL_TEXT), rare)
 
 
 def _whole_decimal(text: Column) -> Column:

@@ -28,7 +28,7 @@ from tillwatch.functions.draws import DEFAULT_SEED, draw
 from tillwatch.models.bins import Bins
 from tillwatch.models.data import ModelData
 from tillwatch.models.ensemble import INPUTS, Ensemble, Node
-from tillwatch.models.gradients import Block, Router, apply_trees, sum_gradients
+from tillwatch.models.gradients import Block, Request, Router, apply_trees, sum_gradients
 from tillwatch.models.growth import Growth, SplitSearch
 from tillwatch.runtime import available_cores, in_parallel, share, ship_package
 from tillwatch.schema import ID, LABEL
@@ -36,7 +36,8 @@ from tillwatch.sources.scratch import shared_folder
 
 MIN_PARTITION_ROWS = 8_192
 MODELS_PER_JOB = 16
-SUMS_PER_MERGE = 32
+# How many partial sums, and how many bytes of them, may meet in one place.
+MAX_MERGED_SUMS, MAX_MERGED_BYTES = 32, 256 << 20
 # Margins are stored again after a few passes, and every few times they are checkpointed.
 MIN_PASSES_PER_UPDATE, MAX_PASSES_PER_UPDATE = 4, 24
 UPDATES_PER_CHECKPOINT = 8
@@ -184,7 +185,6 @@ def _binned_blocks(data: ModelData, bins: Bins) -> RDD:
 
 def _boost(blocks: RDD, models: Sequence[Growth], offsets: np.ndarray) -> None:
     """Make passes over the blocks until every model is complete."""
-    merge_depth = max(1, math.ceil(math.log(blocks.getNumPartitions(), SUMS_PER_MERGE)))
     interval = max(MIN_PASSES_PER_UPDATE, int(MAX_PASSES_PER_UPDATE / math.sqrt(len(models))))
     stored: list[RDD] = []
     try:
@@ -201,8 +201,7 @@ def _boost(blocks: RDD, models: Sequence[Growth], offsets: np.ndarray) -> None:
                 requests = [request._replace(unapplied=()) for request in requests]
                 for model in models:
                     model.unapplied.clear()
-            parts = blocks.mapPartitions(partial(sum_gradients, requests=requests, offsets=offsets))
-            sums = parts.treeReduce(np.add, merge_depth)
+            sums = _sum_over(blocks, requests, offsets)
             for model in models:
                 sums = model.advance(sums)
             if len(stored) > 1:
@@ -210,3 +209,13 @@ def _boost(blocks: RDD, models: Sequence[Growth], offsets: np.ndarray) -> None:
     finally:
         for margins in stored:
             margins.unpersist()
+
+
+def _sum_over(blocks: RDD, requests: Sequence[Request], offsets: np.ndarray) -> np.ndarray:
+    """One pass: every task sums its own rows, and the sums are added in as many stages as they need."""
+    histograms = sum(len(open_leaves) for request in requests for _, open_leaves in request.growing)
+    size = max(histograms, 1) * offsets[-1] * np.dtype(np.complex64).itemsize
+    fan_in = min(max(MAX_MERGED_BYTES // size, 2), MAX_MERGED_SUMS)
+    stages = max(1, math.ceil(math.log(blocks.getNumPartitions(), fan_in)))
+    parts = blocks.mapPartitions(partial(sum_gradients, requests=requests, offsets=offsets))
+    return parts.treeReduce(np.add, stages)

@@ -29,8 +29,7 @@ def check_columns(rows: DataFrame, required: Iterable[str]) -> None:
 
 def with_fields(rows: DataFrame, fields: Mapping[str, str]) -> DataFrame:
     """Add those of the typed ``fields`` that the table lacks, as nulls."""
-    absent = absent_columns(rows, fields)
-    return rows.select("*", *(F.lit(None).cast(fields[name]).alias(name) for name in absent))
+    return rows.withColumns({name: F.lit(None).cast(fields[name]) for name in absent_columns(rows, fields)})
 
 
 def with_label(rows: DataFrame, target: str = LABEL) -> DataFrame:

@@ -236,7 +236,7 @@ def _weightiest(names: Sequence[str], inputs: np.ndarray, contributions: np.ndar
     }
     offsets = np.arange(len(inputs) + 1, dtype=np.int32) * leading.shape[1]
     reasons = pa.ListArray.from_arrays(offsets, pa.record_batch(fields).to_struct_array())
-    return pa.record_batch({"reasons": reasons, "other_contributions": ranked[:, k:].sum(axis=1)}).to_struct_array()
+    return pa.StructArray.from_arrays([reasons, ranked[:, k:].sum(1)], ["reasons", "other_contributions"])
 
 
 def _mean_magnitudes(rows: DataFrame, ensemble: Ensemble, players: Players) -> DataFrame:

@@ -94,19 +94,19 @@ def no_history(payments: DataFrame, windows: Sequence[str] = DEFAULT_WINDOWS) ->
 
 
 def fold_history(payments: DataFrame, moment: Column) -> DataFrame:
-    """Reduce each user's payments to the one with the latest ``moment``, which carries the amounts of them all.
+    """Reduce each user's payments to the latest by ``moment``, which carries the amounts of them all.
 
-    For payments more than the widest window later, that row gives the same label-free history as
-    the rows it stands for. The reduction is map-side, so a long past is never shuffled.
+    For payments more than the widest window later, that row gives the same label-free history as the rows
+    it stands for. The reduction is map-side, so a long past never meets in one task.
     """
     amount = finite(F.col("amount"))
-    others = [name for name in payments.columns if name != USER]
-    folded = payments.groupBy(USER).agg(
-        F.max_by(F.struct(*others), F.struct(moment, ID)).alias("latest"),
+    # A key of its own keeps this apart from a preceding join on the user, whose skew Spark can then split.
+    folded = payments.groupBy(F.col(USER).cast("string")).agg(
+        F.max_by(F.struct(*payments.columns), F.struct(moment, ID)).alias("latest"),
         F.sum(amount).alias("folded_amount_sum"),
         F.count(amount).alias("folded_amounts"),
     )
-    return folded.select(USER, "latest.*", *_FOLDED_FIELDS)
+    return folded.select("latest.*", *_FOLDED_FIELDS)
 
 
 def rolling_counts(payments: DataFrame, windows: Sequence[str] = DEFAULT_WINDOWS) -> DataFrame:

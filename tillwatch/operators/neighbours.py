@@ -54,8 +54,7 @@ class NeighbourSearch:
         spark = points.sparkSession
         self.k, self.mismatch_cost, self.reach = k, mismatch_cost, reach
         self.cell_points = int(spark.conf.get(CELL_POINTS_SETTING, str(MAX_CELL_POINTS)))
-        points = _as_points(points)
-        targets = points.join(materialize(_surplus_copies(points, k + 1)), "id", "left_anti")
+        targets = _first_copies(_as_points(points), k + 1)
         total = targets.count()
         cells = partition_count(spark, total, MIN_CELL_POINTS, self.cell_points)
         self.tree = _grow_tree(targets, total, min(math.ceil(math.log2(cells)), MAX_TREE_DEPTH))
@@ -82,7 +81,8 @@ class NeighbourSearch:
     def _search(self, visits: DataFrame, onward: Broadcast | None) -> DataFrame:
         """Bring each visit together with its cell's targets, in groups of bounded size."""
         shards = F.ceil(F.count("*") / (2 * self.cell_points)).alias("shards")
-        demand = visits.groupBy("cell").agg(shards)
+        # At most one row per cell, and the depth of the tree bounds the cells.
+        demand = F.broadcast(materialize(visits.groupBy("cell").agg(shards)))
         queries = visits.join(demand, "cell")
         targets = self.targets.join(demand, "cell")
         every_shard = F.explode(F.sequence(F.lit(0), F.col("shards") - 1))
@@ -104,14 +104,17 @@ def _as_points(rows: DataFrame) -> DataFrame:
     return rows.select("id", "vector", tags.alias("tags"))
 
 
-def _surplus_copies(points: DataFrame, needed: int) -> DataFrame:
-    """The ids of all but the first few copies of each point, which are recognised by a 128-bit digest."""
-    digests = points.select("id", *(F.xxhash64(F.lit(half), "vector", "tags").alias(half) for half in "ab"))
+def _first_copies(points: DataFrame, needed: int) -> DataFrame:
+    """Keep the ``needed`` smallest ids among the copies of each point, recognised by a 128-bit digest."""
+    digested = points.withColumns({half: F.xxhash64(F.lit(half), "vector", "tags") for half in ("a", "b")})
     # Spark applies a rank limit before the shuffle too, so a flood of copies never meets in one task.
     copy_no = F.row_number().over(Window.partitionBy("a", "b").orderBy("id"))
-    last_needed = digests.withColumn("copy_no", copy_no).where(F.col("copy_no") == needed)
-    matched = digests.join(last_needed.withColumnRenamed("id", "last_id"), ["a", "b"])
-    return matched.where(F.col("id") > F.col("last_id")).select("id")
+    numbered = digested.select("a", "b", F.col("id").alias("last_id"), copy_no.alias("copy_no"))
+    return (
+        digested.join(materialize(numbered.where(F.col("copy_no") == needed)), ["a", "b"], "left")
+        .where(F.col("last_id").isNull() | (F.col("id") <= F.col("last_id")))
+        .select(*_POINT)
+    )
 
 
 def _cell(tree: Broadcast) -> Column:

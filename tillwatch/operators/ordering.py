@@ -69,8 +69,8 @@ class Cuts:
 
         This is a binary search with one projection per step, which Spark compiles into the scan.
         """
-        keys = F.from_json(F.lit(f"[{','.join(self.keys)}]"), ArrayType(rows.select(*self.group, *self.order).schema))
-        found = F.col(CHUNK)
+        key_type = rows.select(*self.group, *self.order).schema
+        keys, found = F.from_json(F.lit(f"[{','.join(self.keys)}]"), ArrayType(key_type)), F.col(CHUNK)
         rows = rows.withColumns({"_key": F.struct(*self.group, *self.order), CHUNK: F.lit(0)})
         for bit in reversed(range(max(len(self.keys).bit_length(), 1))):
             is_passed = F.get(keys, found + ((1 << bit) - 1)) <= F.col("_key")
@@ -85,7 +85,8 @@ class Cuts:
         if self.group and not self.keys:
             return rows.withColumns(_over(self.group, self.order, sums, previous, totals))
         rows, place = self.with_chunk(rows), [*self.group, CHUNK]
-        local = rows.withColumns(_over(place, self.order, {**sums, "_place_in_chunk": F.lit(1)}, previous, totals))
+        counted = {**sums, "_place_in_chunk": F.lit(1)}
+        local = rows.withColumns(_over(place, self.order, counted, previous, totals))
         if self.keys:
             carried, is_first = F.col("_carried"), F.col("_place_in_chunk") == 0
             # About two summary rows per cut at most, and the cuts were counted as they were collected.

@@ -10,7 +10,7 @@ from tillwatch.models.ensemble import PROBABILITY
 from tillwatch.operators.scoring import Zones, score_alone
 from tillwatch.sources.bundles import Bundle
 from tillwatch.sources.forms import invalid_requests, parse_requests
-from tillwatch.streaming.launch import launch
+from tillwatch.streaming.launch import launch, state_on_disk
 
 _OUTCOME_SCHEMA = """request_id bigint, received_at timestamp, body string, fraud_proba double,
     decision string, is_valid boolean"""
@@ -27,7 +27,7 @@ def start_request_scoring(
     """Record one outcome per request in ``folder``: a decision, or the body if it is invalid.
 
     A retry may come at any time, so the ids seen are kept without a watermark. That state is spread
-    by id and holds nothing else; choose the RocksDB state store for a long-lived stream.
+    by id, holds nothing else and does not have to fit in memory.
     """
     parsed = parse_requests(requests.dropDuplicates(["request_id"]))
     is_valid = F.col("is_valid")
@@ -40,7 +40,8 @@ def start_request_scoring(
         }
     )
     writer = outcomes.writeStream.format("parquet").option("path", f"{folder}/outcomes")
-    return launch(writer, folder, interval)
+    with state_on_disk(requests.sparkSession):
+        return launch(writer, folder, interval)
 
 
 def read_decisions(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,7 +1,27 @@
 """How every stream of this package is started."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from pyspark.sql import SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+@contextmanager
+def state_on_disk(spark: SparkSession) -> Iterator[None]:
+    """Streams started inside keep their state in RocksDB, unless the session has chosen a store."""
+    is_ours = spark.conf.get(_STATE_STORE, None) is None
+    if is_ours:
+        spark.conf.set(_STATE_STORE, _ROCKSDB)
+    try:
+        yield
+    finally:
+        if is_ours:
+            spark.conf.unset(_STATE_STORE)
+
 
 def launch(writer: DataStreamWriter, folder: str, interval: str | None) -> StreamingQuery:
     """Start a stream that keeps its progress in ``folder`` and resumes from there.
