@@ -77,7 +77,7 @@ def tomek_links(ids, labels, vectors) -> list[tuple]:
 
 def csv_records(content: str | None) -> list[list[str]]:
     csv.field_size_limit(1 << 30)
-    text = io.StringIO((content or "").removeprefix("﻿"), newline="")
+    text = io.StringIO((content or "").removeprefix("\ufeff"), newline="")
     return [record for record in csv.reader(text) if record]
 
 

@@ -20,10 +20,10 @@ from tillwatch.sources.tables import read_table
 ODD_FILES = [
     None,
     "",
-    "﻿",
+    "\ufeff",
     "\n\r\n",
     "amount",
-    "﻿\r\n\r\namount,country\r\n\r\n1,FR\r\n",
+    "\ufeff\r\n\r\namount,country\r\n\r\n1,FR\r\n",
     "amount;country\n1;FR\n1,5;FR\n",
     'country,amount,country\n"a,""b""\r\nc",1e2,ignored\n"",,\n""\n \n',
     "Amount, country,amount,\n1,2,3,4,5\n1,2,nan\n1,2,-INF,\n",

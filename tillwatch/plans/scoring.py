@@ -11,7 +11,7 @@ from tillwatch.plans.sql_parts import RATES_SQL, areas_sql, outcomes_sql, scores
 from tillwatch.runtime import in_parallel
 from tillwatch.schema import ID
 from tillwatch.sources.bundles import RESEARCH, SERVING, bundle_names, load_bundle
-from tillwatch.sources.scratch import output_folder
+from tillwatch.sources.scratch import materialize, output_folder
 from tillwatch.sources.tables import read_table, read_with_copies, read_zones
 
 _SERVING_COLUMNS = DEFAULT_SETTINGS.serving_columns
@@ -65,7 +65,7 @@ def score_uploads(spark: SparkSession, data_dir: str, output_dir: str | None = N
 def feature_rows_json(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each new payment's features as a JSON object aligned to the serving model's inputs."""
     return scoring.feature_rows_json(
-        read_table(spark, data_dir, "incoming_payments").dropDuplicates([ID]),
+        _distinct_incoming(spark, data_dir),
         load_bundle(spark, data_dir, SERVING),
         read_zones(spark, data_dir),
     )
@@ -74,7 +74,7 @@ def feature_rows_json(spark: SparkSession, data_dir: str) -> DataFrame:
 def alert_queue(spark: SparkSession, data_dir: str) -> DataFrame:
     """New payments at or above the analysts' threshold, riskiest first, with their reasons."""
     return scoring.alert_queue(
-        read_table(spark, data_dir, "incoming_payments").dropDuplicates([ID]),
+        _distinct_incoming(spark, data_dir),
         load_bundle(spark, data_dir, SERVING),
         read_zones(spark, data_dir),
     )
@@ -114,3 +114,7 @@ BACKTEST_SQL = f"""
         SELECT model, threshold, {outcomes_sql("threshold")}, {RATES_SQL}
         FROM replayed GROUP BY model, threshold)
     JOIN {areas_sql("replayed", "model")} USING (model)"""
+
+
+def _distinct_incoming(spark: SparkSession, data_dir: str) -> DataFrame:
+    return materialize(read_table(spark, data_dir, "incoming_payments").dropDuplicates([ID]))

@@ -35,7 +35,7 @@ TYPES_BY_GENERALITY = ("empty", "integer", "double", "string")
 # Possessive quantifiers keep matching linear in time and flat on the stack, however long a field.
 _QUOTED = r'"(?:[^"]++|"")*+"'
 _FIELD = rf"(?:{_QUOTED})?+(?:[^,\r\n]++|\r(?!\n))*+"
-_RECORD = rf"\G(?:\A﻿)?+(?:\r?\n)*+(?!\z)({_FIELD}(?:,{_FIELD})*+)"
+_RECORD = rf"\G(?:\A\ufeff)?+(?:\r?\n)*+(?!\z)({_FIELD}(?:,{_FIELD})*+)"
 
 
 def check_headers(uploads: DataFrame) -> DataFrame:
