@@ -96,6 +96,12 @@ def test_settings_shape_the_table(spark):
     assert not {"amount", "promo_used", "tx_last_24h"} & set(row)
 
 
+def test_further_columns_can_be_taken_as_features(spark):
+    table = payments(spark, [{"user_id": 8}]).withColumn("device_risk", F.lit("0.25"))
+    result = serving_features(table, settings=FeatureSettings(extra_cols=("user_id", "device_risk", "gone")))
+    assert rows_of(result.select("extra_user_id", "extra_device_risk", "extra_gone")) == [(8, 0.25, 0)]
+
+
 def test_only_the_time_column_is_required(spark):
     table = payments(spark, [{}])
     assert serving_features(table.select("transaction_time")).first().amount == 0

@@ -41,9 +41,8 @@ def history_csv(history, tmp_path_factory) -> str:
 
 
 def test_a_bundle_survives_saving(spark, small_tables, tmp_path):
-    settings = FeatureSettings(7, ("1h",), ("channel",), ())
+    settings = FeatureSettings(7, ("1h",), ("channel",), (), ("user_id",))
     bundle = Bundle("trial", random_ensemble("ab", 3, 3), None, "chargeback", settings, ("a", "b"))
-    save_bundle(spark, replace(bundle, name="older"), str(tmp_path / "models"))
     save_bundle(spark, bundle, str(tmp_path / "models"))
     assert load_bundle(spark, str(tmp_path / "models")) == bundle
     assert (bundle.threshold(), bundle.threshold(0)) == (0.5, 0)
@@ -81,6 +80,13 @@ def test_training_needs_target_and_time(spark, history, tmp_path, absent):
     assert not (tmp_path / "model").exists()
 
 
+def test_training_does_not_replace_a_model(spark, history_csv, tmp_path):
+    save_bundle(spark, Bundle("earlier", random_ensemble("ab", 2, 2)), str(tmp_path))
+    with pytest.raises(FileExistsError):
+        training.train(spark, history_csv, str(tmp_path))
+    assert load_bundle(spark, str(tmp_path)).name == "earlier"
+
+
 def test_scoring_does_not_replace_its_input(spark, small_tables, history_csv):
     with pytest.raises(ValueError, match="own input"):
         scoring.score_file(spark, small_tables, history_csv, history_csv + "/", model="serving")

@@ -11,6 +11,7 @@ from tillwatch.operators.selection import filter_class
 from tillwatch.runtime import in_parallel, small_table
 from tillwatch.schema import CATEGORIES, CHECKS, LABEL, LABELLED_FIELDS, NUMERIC_INPUTS, TIME
 from tillwatch.sources.csv_files import read_transactions
+from tillwatch.sources.files import check_unused
 from tillwatch.sources.scratch import materialize
 from tillwatch.sources.tables import write_table
 
@@ -32,6 +33,7 @@ def profile_history(spark: SparkSession, data_path: str, output_dir: str) -> Dat
 
     Expected columns that the file lacks are reported and then treated as empty.
     """
+    check_unused(spark, output_dir)
     given = materialize(read_transactions(spark, data_path))
     if absent := absent_columns(given, LABELLED_FIELDS):
         logger.warning("%s lacks the columns %s", data_path, ", ".join(absent))

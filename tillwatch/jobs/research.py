@@ -40,6 +40,7 @@ from tillwatch.runtime import in_parallel, small_table
 from tillwatch.schema import ID, LABEL
 from tillwatch.sources.bundles import RESEARCH, Bundle, save_bundle
 from tillwatch.sources.csv_files import as_training_data, read_transactions
+from tillwatch.sources.files import check_unused
 from tillwatch.sources.scratch import materialize
 from tillwatch.sources.tables import read_table, write_table, write_tables
 
@@ -119,6 +120,7 @@ def final_model(
     threshold: float = RECALL_THRESHOLD,
 ) -> DataFrame:
     """Build the final model from a labelled CSV and return every labelled payment's prediction."""
+    check_unused(spark, output_dir)
     data = research_data(as_training_data(read_transactions(spark, data_path)), zones)
     _, predictions = fit_final_model(data, output_dir, learner, threshold)
     return predictions
@@ -140,6 +142,7 @@ def research_study(
     that the tuning found.
     """
     spark = payments.sparkSession
+    check_unused(spark, f"{output_dir}/*")
     features = materialize(research_features(payments, zones))
     data = _split_features(features)
 

@@ -46,12 +46,14 @@ class FeatureSettings:
     """The feature choices that are stored with a model, under the names that bundles use.
 
     Columns in ``drop_cols`` are not features. The id stays on each row all the same, as its key.
+    Each of ``extra_cols``, such as ``user_id`` or a vendor's score, becomes the number ``extra_<name>``.
     """
 
     new_account_days: int = 30
     rolling_windows: tuple[str, ...] = DEFAULT_WINDOWS
     categorical_cols: tuple[str, ...] = CATEGORIES
     drop_cols: tuple[str, ...] = (ID,)
+    extra_cols: tuple[str, ...] = ()
 
     @property
     def categories(self) -> list[str]:
@@ -85,6 +87,7 @@ class FeatureSettings:
             "channel_changed",
             "time_since_last",
             *map(count_column, self.rolling_windows),
+            *(f"extra_{name}" for name in self.extra_cols),
         ]
 
     def _numeric(self, names: Sequence[str]) -> list[str]:
@@ -185,9 +188,11 @@ def _derive(
 ) -> DataFrame:
     """Every feature of both sets, with nulls for gaps. Catalyst prunes those not selected."""
     check_columns(payments, [TIME])
-    cleaned = with_fields(payments, dict.fromkeys(settings.categories, "string") | PAYMENT_FIELDS)
-    cleaned = cleaned.withColumns(
-        {name: finite(F.col(name)) for name in NUMERIC_INPUTS} | {TIME: instant_of(payments, TIME)}
+    optional = dict.fromkeys([*settings.categories, *settings.extra_cols], "string")
+    cleaned = with_fields(payments, optional | PAYMENT_FIELDS).withColumns(
+        {name: finite(F.col(name)) for name in NUMERIC_INPUTS}
+        | {f"extra_{name}": finite(F.col(name).try_cast("double")) for name in settings.extra_cols}
+        | {TIME: instant_of(payments, TIME)}
     )
     rows = history(cleaned, settings.rolling_windows).withColumns(
         {

@@ -57,7 +57,8 @@ TABLE_SCHEMAS = {
         model string, feature_columns array<string>, base_margin double, default_threshold double,
         target string,
         fe_config struct<new_account_days: int, rolling_windows: array<string>,
-                         categorical_cols: array<string>, drop_cols: array<string>>,
+                         categorical_cols: array<string>, drop_cols: array<string>,
+                         extra_cols: array<string>>,
         dataset_columns array<string>""",
     "model_trees": """
         tree_id bigint, model string,

@@ -98,7 +98,7 @@ class Bundle:
 
 
 def save_bundle(spark: SparkSession, bundle: Bundle, folder: str) -> None:
-    """Make ``bundle`` the only bundle in ``folder``, which is created if need be."""
+    """Save ``bundle`` in ``folder``, which is created if need be and must not hold a bundle yet."""
     header, trees = bundle.tables(spark)
     write_tables({"model_bundles": header, "model_trees": trees.coalesce(1)}, folder)
 
@@ -126,6 +126,7 @@ def load_bundle(spark: SparkSession, folder: str, name: str | None = None) -> Bu
     settings = {
         setting: tuple(value) if isinstance(value, list) else value
         for setting, value in header.fe_config.asDict().items()
+        if value is not None
     }
     return Bundle(
         header.model,

@@ -1,6 +1,10 @@
 """The few file operations that DataFrame writers lack, on any file system that Spark can reach."""
 
-from pyspark.sql import DataFrameWriter, SparkSession
+import re
+
+from pyspark.sql import SparkSession
+
+_CSV_OUTPUT = re.compile(r"\.?(part-.*\.csv|_SUCCESS|_temporary)(\.crc)?")
 
 
 def locate(spark: SparkSession, path: str):
@@ -25,15 +29,22 @@ def write_file(spark: SparkSession, path: str, content: bytes = b"") -> None:
         stream.close()
 
 
-def save_replacing(spark: SparkSession, writer: DataFrameWriter, path: str) -> None:
-    """Save a table at ``path``, which must be new, empty or an earlier output of a Spark writer.
+def publish(spark: SparkSession, draft: str, path: str) -> None:
+    """Give a completely written folder its final name, which must be unused."""
+    file_system, target = locate(spark, path)
+    if file_system.exists(target) or not file_system.rename(locate(spark, draft)[1], target):
+        raise OSError(f"could not publish {draft} as {path}")
+
+
+def check_unused(spark: SparkSession, folder: str) -> None:
+    """Fail before a long job starts if its folder already holds tables; they are never replaced."""
+    if matching_paths(spark, f"{folder}/*.parquet"):
+        raise FileExistsError(f"{folder} already holds tables; give each run a folder of its own")
+
 
-    Overwriting clears the whole folder, so a mistyped path must not be accepted.
-    """
+def check_only_csv_parts(spark: SparkSession, path: str) -> None:
+    """Fail unless ``path`` is new, empty, or holds nothing but the CSV output of a Spark job."""
     file_system, location = locate(spark, path)
-    if file_system.exists(location):
-        for status in file_system.listStatus(location):
-            name = status.getPath().getName()
-            if not (name.lstrip(".").startswith(("part-", "_")) or "=" in name):
-                raise FileExistsError(f"{path} holds {name!r}, which is not earlier job output")
-    writer.mode("overwrite").save(path)
+    for status in file_system.listStatus(location) if file_system.exists(location) else ():
+        if not _CSV_OUTPUT.fullmatch(name := status.getPath().getName()):
+            raise FileExistsError(f"{path} holds {name!r}, which is not earlier CSV output")

@@ -1,16 +1,19 @@
-"""Upserts on plain Parquet: each batch is written to a folder of its own, and readers keep the
-latest row per key. Nothing is rewritten in place, so a stopped job never harms what is stored."""
+"""Upserts on plain Parquet: each batch gets a folder of its own, and readers keep the latest row per key.
+
+Nothing is ever rewritten or removed. A write that was cut short lacks its marker and is ignored.
+"""
 
 from dataclasses import dataclass
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillwatch.sources.files import matching_paths, save_replacing, write_file
+from tillwatch.sources.files import matching_paths, write_file
 
 BATCHES_PER_SNAPSHOT = 50
 
-_COMPLETE = "_COMPLETE"
+_MARKER = "_COMPLETE"
 
 
 @dataclass(frozen=True)
@@ -23,52 +26,54 @@ class KeyedTable:
 
     def batches(self) -> list[int]:
         """The numbers of the batches that were written completely, ascending."""
-        return self._complete("changes")
+        return sorted(self._complete("changes"))
 
     def upsert(self, rows: DataFrame, batch: int) -> None:
         """Add or replace rows, which must differ in key. Repeating a batch number does nothing."""
-        if batch not in self.batches():
+        if not self._complete("changes", batch):
             self._write(rows, "changes", batch)
 
     def read_batch(self, batch: int) -> DataFrame:
         """The rows that one batch wrote."""
-        return self.spark.read.parquet(self._path("changes", batch))
+        return self.spark.read.parquet(self._complete("changes", batch)[batch])
 
-    def read(self, through: int | None = None) -> DataFrame:
+    def read(self, through: float = float("inf")) -> DataFrame:
         """The current rows, or those as of batch ``through``.
 
         The oldest part is the bulk of the table, so it is only filtered against the later keys.
         """
-        batches = [batch for batch in self.batches() if through is None or batch <= through]
+        batches = {number: path for number, path in self._complete("changes").items() if number <= through}
         if not batches:
             raise FileNotFoundError(f"nothing has been written to {self.folder}")
-        snapshots = [batch for batch in self._complete("snapshots") if batch <= batches[-1]]
-        kind, start = ("snapshots", snapshots[-1]) if snapshots else ("changes", batches[0])
-        base = self.spark.read.parquet(self._path(kind, start))
-        later = [self._path("changes", batch) for batch in batches if batch > start]
+        snapshots = self._complete("snapshots")
+        start = max((number for number in snapshots if number <= through), default=min(batches))
+        base = self.spark.read.parquet((batches | snapshots)[start])
+        later = [path for number, path in batches.items() if number > start]
         if not later:
             return base
-        reader = self.spark.read.schema(base.schema).option("basePath", f"{self.folder}/changes")
-        changes = reader.parquet(*later)
-        values = F.struct(*(name for name in base.columns if name not in self.key))
-        latest = changes.groupBy(self.key).agg(F.max_by(values, "batch").alias("latest"))
+        changes = self.spark.read.option("basePath", f"{self.folder}/changes").schema(base.schema)
+        changes = changes.parquet(*later)
+        latest = changes.groupBy(self.key).agg(F.max_by(F.struct(*base.columns), "batch").alias("latest"))
         untouched = base.join(changes.select(self.key), self.key, "left_anti")
-        return untouched.unionByName(latest.select(*self.key, "latest.*")).select(base.columns)
+        return latest.select("latest.*").unionByName(untouched)
 
     def compact(self, every: int = BATCHES_PER_SNAPSHOT) -> None:
-        """Write a snapshot for readers to start from, once ``every`` batches follow the last one."""
+        """Write a snapshot for readers to start from, once ``every`` batches follow the last one.
+
+        Folders with a lower batch number than the latest snapshot may be expired.
+        """
         batches = self.batches()
-        start = max(batches[:1] + self._complete("snapshots"), default=0)
+        start = max([*batches[:1], *self._complete("snapshots")], default=0)
         if sum(batch > start for batch in batches) >= every:
             self._write(self.read(), "snapshots", batches[-1])
 
-    def _path(self, kind: str, batch: int | str) -> str:
-        return f"{self.folder}/{kind}/batch={batch}"
-
-    def _complete(self, kind: str) -> list[int]:
-        markers = matching_paths(self.spark, f"{self._path(kind, '*')}/{_COMPLETE}")
-        return sorted(int(marker.split("/")[-2].removeprefix("batch=")) for marker in markers)
+    def _complete(self, kind: str, batch: int | str = "*") -> dict[int, str]:
+        """The folder of each completely written batch."""
+        markers = matching_paths(self.spark, f"{self.folder}/{kind}/batch={batch}/attempt=*/{_MARKER}")
+        folders = [marker.removesuffix(f"/{_MARKER}") for marker in markers]
+        return {int(folder.split("/")[-2].removeprefix("batch=")): folder for folder in folders}
 
     def _write(self, rows: DataFrame, kind: str, batch: int) -> None:
-        save_replacing(self.spark, rows.write.format("parquet"), self._path(kind, batch))
-        write_file(self.spark, f"{self._path(kind, batch)}/{_COMPLETE}")
+        folder = f"{self.folder}/{kind}/batch={batch}/attempt={uuid4()}"
+        rows.write.parquet(folder)
+        write_file(self.spark, f"{folder}/{_MARKER}")

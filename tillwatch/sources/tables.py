@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillwatch.runtime import collect_bounded, in_parallel
 from tillwatch.schema import ROW, TABLE_SCHEMAS
-from tillwatch.sources.files import save_replacing
 
 MAX_COUNTRIES = 2_000
 
@@ -42,10 +41,9 @@ def stream_table(
 
 
 def write_table(rows: DataFrame, folder: str, name: str) -> DataFrame:
-    """Write a table, replacing an earlier one of that name, and return it as read back."""
-    spark, path = rows.sparkSession, table_path(folder, name)
-    save_replacing(spark, rows.write.format("parquet"), path)
-    return spark.read.schema(rows.schema).parquet(path)
+    """Write a new table and return it as read back."""
+    rows.write.parquet(table_path(folder, name))
+    return rows.sparkSession.read.schema(rows.schema).parquet(table_path(folder, name))
 
 
 def write_tables(tables: dict[str, DataFrame], folder: str) -> dict[str, DataFrame]:

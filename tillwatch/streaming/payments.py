@@ -14,7 +14,7 @@ from tillwatch.jobs.incremental import Derivation, DerivedTable, stored_results
 from tillwatch.models.ensemble import PROBABILITY
 from tillwatch.operators.history import DEFAULT_WINDOWS, count_column, user_history
 from tillwatch.operators.scoring import Zones, with_prediction
-from tillwatch.schema import USER
+from tillwatch.schema import PAYMENT_FIELDS, USER
 from tillwatch.sources.bundles import Bundle
 from tillwatch.streaming.launch import launch
 
@@ -28,6 +28,8 @@ def start_payment_scoring(
     interval: str | None = None,
 ) -> StreamingQuery:
     """Keep a probability and a prediction per payment in ``folder``."""
+    if bundle.reads_labels or not set(bundle.settings.extra_cols) <= set(PAYMENT_FIELDS):
+        raise ValueError("a feed has only the payment fields; this model needs labels or other columns")
 
     def score(payments: DataFrame, keep: Sequence[str]) -> DataFrame:
         scored = bundle.ensemble.score(bundle.inputs(payments, zones, [*keep, USER]))

@@ -1,5 +1,7 @@
 """Score uploaded files as they arrive."""
 
+from uuid import uuid4
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -10,8 +12,10 @@ from tillwatch.jobs.scoring import score_uploads
 from tillwatch.models.ensemble import PROBABILITY
 from tillwatch.operators.scoring import PREDICTION, Zones
 from tillwatch.sources.bundles import Bundle
+from tillwatch.sources.files import matching_paths, publish
 from tillwatch.sources.keyed_table import KeyedTable
 from tillwatch.sources.scratch import scratch_scope
+from tillwatch.sources.tables import read_table, write_table
 from tillwatch.sources.uploads import check_headers
 from tillwatch.streaming.launch import launch
 
@@ -24,19 +28,21 @@ def start_upload_scoring(
     zones: Zones = COUNTRY_ZONES,
     interval: str | None = None,
 ) -> StreamingQuery:
-    """Write each batch's result files and reports to ``deliveries/batch=<n>``, then its summary.
+    """Publish each batch's result files and reports as ``deliveries/batch=<n>``, and keep a summary table.
 
-    A batch that is repeated after a stop replaces its own folder, so no file is delivered twice.
+    A batch is written as a hidden draft and published once, so a stop neither loses nor repeats a file.
     """
 
     def deliver(batch: DataFrame, number: int) -> None:
-        summaries = _summaries(batch.sparkSession, folder)
-        if number in summaries.batches():
-            return
-        with scratch_scope(batch.sparkSession):
-            delivery = f"{folder}/deliveries/batch={number}"
-            scored = score_uploads(batch, bundle, delivery, threshold, zones)
-            summaries.upsert(summarise_uploads(batch, scored), number)
+        spark, delivery = batch.sparkSession, f"{folder}/deliveries/batch={number}"
+        if not matching_paths(spark, delivery):
+            draft = f"{folder}/deliveries/_draft-{uuid4().hex}"
+            with scratch_scope(spark):
+                scored = score_uploads(batch, bundle, draft, threshold, zones)
+                write_table(summarise_uploads(batch, scored), draft, "summary")
+            publish(spark, draft, delivery)
+        summaries = _summaries(spark, folder)
+        summaries.upsert(read_table(spark, delivery, "summary"), number)
         summaries.compact()
 
     return launch(uploads.writeStream.foreachBatch(deliver), folder, interval)
