@@ -112,14 +112,14 @@ def test_models_fitted_together_equal_models_fitted_alone(data, monkeypatch):
 def test_losing_all_cached_blocks_changes_nothing(spark, data, monkeypatch):
     monkeypatch.setattr(boosting, "MAX_PASSES_PER_UPDATE", 4)
     monkeypatch.setattr(boosting, "UPDATES_PER_CHECKPOINT", 2)
-    settings, advance = Boosting(14, 2, row_sample=0.7), growth.Growth.advance
+    settings, advance = Boosting(18, 2, row_sample=0.7), growth.Growth.advance
     undisturbed = settings.fit(data)
 
-    def advance_and_lose_the_cache(model, sums):
-        if len(model.finished) in (5, 12):
+    def advance_and_lose_the_cache(model, *found):
+        if len(model.finished) in (5, 16):
             for cached in spark.sparkContext._jsc.getPersistentRDDs().values():
                 cached.unpersist(True)
-        return advance(model, sums)
+        advance(model, *found)
 
     monkeypatch.setattr(growth.Growth, "advance", advance_and_lose_the_cache)
     assert settings.fit(data) == undisturbed

@@ -20,7 +20,7 @@ from itertools import count
 import numpy as np
 import pyarrow as pa
 from pyspark import RDD, StorageLevel
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwatch.batches import to_arrays, to_matrix
@@ -28,11 +28,11 @@ from tillwatch.functions.draws import DEFAULT_SEED, draw
 from tillwatch.models.bins import Bins
 from tillwatch.models.data import ModelData
 from tillwatch.models.ensemble import INPUTS, Ensemble, Node
-from tillwatch.models.gradients import Block, Request, Router, apply_trees, sum_gradients
-from tillwatch.models.growth import Growth, SplitSearch
+from tillwatch.models.gradients import Block, Request, Router, Sums, apply_trees, sum_gradients
+from tillwatch.models.growth import Growth, SplitSearch, grow
 from tillwatch.runtime import available_cores, in_parallel, share, ship_package
 from tillwatch.schema import ID, LABEL
-from tillwatch.sources.scratch import shared_folder
+from tillwatch.sources.scratch import release, shared_folder
 
 MIN_PARTITION_ROWS = 8_192
 MODELS_PER_JOB = 16
@@ -161,9 +161,9 @@ def _fit_on_bins(data: ModelData, bins: Bins, candidates: Sequence[Boosting]) ->
         jobs = min(spare, math.ceil(len(models) / MODELS_PER_JOB))
         by_size = sorted(models, key=lambda model: model.settings.trees)
         groups = [by_size[job::jobs] for job in range(jobs)]
-        in_parallel(spark, lambda group: _boost(blocks, group, bins.offsets), groups, jobs)
+        in_parallel(spark, lambda group: _boost(spark, blocks, group, bins.offsets), groups, jobs)
     finally:
-        blocks.unpersist()
+        release(spark, blocks)
     return [Booster(bins, model.base_margin, model.finished) for model in models]
 
 
@@ -183,39 +183,36 @@ def _binned_blocks(data: ModelData, bins: Bins) -> RDD:
     return rows.mapInArrow(pack, "block binary").rdd.map(lambda row: pickle.loads(row.block))
 
 
-def _boost(blocks: RDD, models: Sequence[Growth], offsets: np.ndarray) -> None:
+def _boost(spark: SparkSession, blocks: RDD, models: Sequence[Growth], offsets: np.ndarray) -> None:
     """Make passes over the blocks until every model is complete."""
     interval = max(MIN_PASSES_PER_UPDATE, int(MAX_PASSES_PER_UPDATE / math.sqrt(len(models))))
-    stored: list[RDD] = []
+    lineage: list[RDD] = []
     try:
         for step in count(1):
             if not (models := [model for model in models if not model.is_complete]):
                 return
-            requests = [model.request() for model in models]
-            if step % interval == 0:
-                updates = [request._replace(growing=()) for request in requests]
-                blocks = blocks.map(partial(apply_trees, requests=updates))
-                stored.append(blocks.persist(StorageLevel.MEMORY_AND_DISK))
-                if step % (interval * UPDATES_PER_CHECKPOINT) == 0:
+            if is_updating := step % interval == 0:
+                updates = {model.number: model.hand_over_trees() for model in models}
+                blocks = blocks.map(partial(apply_trees, updates=updates))
+                lineage.append(blocks.persist(StorageLevel.MEMORY_AND_DISK))
+                if len(lineage) > UPDATES_PER_CHECKPOINT:
                     blocks.checkpoint()
-                requests = [request._replace(unapplied=()) for request in requests]
-                for model in models:
-                    model.unapplied.clear()
-            sums = _sum_over(blocks, requests, offsets)
-            for model in models:
-                sums = model.advance(sums)
-            if len(stored) > 1:
-                stored.pop(0).unpersist()
+            grow(models, _sum_over(blocks, [model.request() for model in models], offsets))
+            if len(lineage) > UPDATES_PER_CHECKPOINT:
+                while len(lineage) > 1:
+                    release(spark, lineage.pop(0))
+            elif is_updating and len(lineage) > 1:
+                lineage[-2].unpersist()
     finally:
-        for margins in stored:
-            margins.unpersist()
+        for margins in lineage:
+            release(spark, margins)
 
 
-def _sum_over(blocks: RDD, requests: Sequence[Request], offsets: np.ndarray) -> np.ndarray:
+def _sum_over(blocks: RDD, requests: Sequence[Request], offsets: np.ndarray) -> Sums:
     """One pass: every task sums its own rows, and the sums are added in as many stages as they need."""
     histograms = sum(len(open_leaves) for request in requests for _, open_leaves in request.growing)
     size = max(histograms, 1) * offsets[-1] * np.dtype(np.complex64).itemsize
     fan_in = min(max(MAX_MERGED_BYTES // size, 2), MAX_MERGED_SUMS)
     stages = max(1, math.ceil(math.log(blocks.getNumPartitions(), fan_in)))
     parts = blocks.mapPartitions(partial(sum_gradients, requests=requests, offsets=offsets))
-    return parts.treeReduce(np.add, stages)
+    return parts.treeReduce(Sums.plus, stages)

@@ -5,7 +5,7 @@ single scatter adds both.
 """
 
 import gc
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from functools import cache
 from typing import NamedTuple
 
@@ -35,7 +35,6 @@ class Request(NamedTuple):
     """
 
     model: int
-    base_margin: float
     fraud_weight: float
     salt: int
     sample_limit: int
@@ -43,6 +42,17 @@ class Request(NamedTuple):
     growing: Sequence[tuple[Sequence[Split], Sequence[int]]]
 
 
+class Sums(NamedTuple):
+    """The answer to a list of requests: a histogram per open leaf, and a sum per leaf of each oldest tree."""
+
+    histograms: np.ndarray
+    leaves: np.ndarray
+
+    def plus(self, other: "Sums") -> "Sums":
+        """The sums over the rows of both."""
+        return Sums(self.histograms + other.histograms, self.leaves + other.leaves)
+
+
 class Router:
     """Sends the rows of a block down trees."""
 
@@ -72,28 +82,26 @@ class Router:
         return margins
 
 
-def apply_trees(block: Block, requests: Sequence[Request]) -> Block:
-    """Bring the stored margins up to date, forgetting the models that are complete."""
+def apply_trees(block: Block, updates: Mapping[int, Sequence[ValuedTree]]) -> Block:
+    """Add trees to the stored margins of the given models, and forget all other models."""
     router = Router(block.codes)
-    margins = {r.model: _margins(block, router, r).astype(np.float32) for r in requests}
+    margins = {
+        model: router.margins(block.margins.get(model, 0.0), trees).astype(np.float32)
+        for model, trees in updates.items()
+    }
     return block._replace(margins=margins)
 
 
-def sum_gradients(
-    blocks: Iterable[Block], requests: Sequence[Request], offsets: np.ndarray
-) -> Iterator[np.ndarray]:
-    """Answer all requests for one partition, in a flat array that adds up across partitions.
-
-    For each request it holds a histogram per open leaf, then a sum per leaf of the oldest tree.
-    """
+def sum_gradients(blocks: Iterable[Block], requests: Sequence[Request], offsets: np.ndarray) -> list[Sums]:
+    """Answer all requests for one partition. Sums are taken in double precision and sent in single."""
     _freeze_imports()
     total = None
     for block in blocks:
         router, cells = Router(block.codes), block.codes + offsets[:-1, None]
-        parts = [p for r in requests for p in _block_sums(block, router, cells, offsets[-1], r)]
-        total = np.concatenate(parts) if total is None else total + np.concatenate(parts)
-    if total is not None:
-        yield total.astype(np.complex64)
+        parts = [_block_sums(block, router, cells, offsets[-1], request) for request in requests]
+        sums = Sums(*map(np.concatenate, zip(*parts)))
+        total = total.plus(sums) if total else sums
+    return [Sums(*map(np.complex64, total))] if total else []
 
 
 @cache
@@ -103,48 +111,48 @@ def _freeze_imports() -> None:
     gc.freeze()
 
 
-def _margins(block: Block, router: Router, request: Request) -> np.ndarray:
-    return router.margins(block.margins.get(request.model, request.base_margin), request.unapplied)
-
-
-def _block_sums(
-    block: Block, router: Router, cells: np.ndarray, width: int, request: Request
-) -> list[np.ndarray]:
-    """One model's histograms and leaf sums; ``cells`` holds the codes as places in a histogram."""
+def _block_sums(block: Block, router: Router, cells: np.ndarray, width: int, request: Request) -> Sums:
+    """One model's sums over a block; ``cells`` holds the codes as places in a histogram."""
     sampled = block.tickets * np.uint32(request.salt) <= request.sample_limit
     weights = sampled * (1 + block.is_fraud * np.float32(request.fraud_weight - 1))
-    gradients = _gradients(_margins(block, router, request), block.is_fraud, weights)
-    overall = np.zeros(width, complex)
+    margins = router.margins(block.margins.get(request.model, 0.0), request.unapplied)
+    gradients = _gradients(margins, block.is_fraud, weights)
+    (oldest, oldest_open), *younger = request.growing
+    routed = [(router.leaves(oldest), oldest_open)]
+    routed += [(router.leaves(splits), open_leaves) for splits, open_leaves in younger if open_leaves]
+    leaf_sums = np.zeros(len(oldest) + 1, complex)
+    np.add.at(leaf_sums, routed[0][0], gradients)
+    return Sums(_histograms(routed, cells, width, gradients, sampled), leaf_sums)
+
+
+def _histograms(
+    routed: Sequence[tuple], cells: np.ndarray, width: int, gradients: np.ndarray, sampled: np.ndarray
+) -> np.ndarray:
+    """A histogram per open leaf, from each tree's leaf per row and its open leaves.
+
+    A tree gets a slot per open leaf and one for all its closed leaves. The slot with the most rows is not
+    summed: it is what the others leave of the overall histogram.
+    """
+    rows, slots, spans, used = [], [], [], 0
+    for leaves, open_leaves in routed:
+        closed = used + len(open_leaves)
+        slot_of_leaf = np.full(max([int(leaves.max()), *open_leaves]) + 1, closed)
+        slot_of_leaf[open_leaves] = range(used, closed)
+        slot = slot_of_leaf.take(leaves)
+        fullest = np.bincount(slot[::16]).argmax()
+        rows.append(np.flatnonzero(sampled & (slot != fullest)))
+        slots.append(slot.take(rows[-1]))
+        spans.append((used, closed, fullest))
+        used = closed + 1
+    rows, starts = np.concatenate(rows), np.concatenate(slots) * width
+    values, overall, flat = gradients.take(rows), np.zeros(width, complex), np.zeros(used * width, complex)
     for column in cells:
         np.add.at(overall, column, gradients)
-    # Each tree gets a histogram per open leaf and one for all its closed leaves. The one with the
-    # most rows is not summed: it is what the others leave of the overall histogram.
-    rows, slots, trees, used = [], [], [], 0
-    oldest = router.leaves(request.growing[0][0])
-    for age, (splits, open_leaves) in enumerate(request.growing):
-        if not open_leaves:
-            continue
-        closed, fullest = used + len(open_leaves), used
-        if splits:
-            slot_of_leaf = np.full(len(splits) + 1, closed)
-            slot_of_leaf[open_leaves] = range(used, closed)
-            slot = slot_of_leaf.take(router.leaves(splits) if age else oldest)
-            fullest = np.bincount(slot[::16]).argmax()
-            rows.append(np.flatnonzero(sampled & (slot != fullest)))
-            slots.append(slot.take(rows[-1]))
-        trees.append((used, closed, fullest))
-        used = closed + 1
-    histograms = np.zeros((used, width), complex)
-    if rows:
-        rows, starts = np.concatenate(rows), np.concatenate(slots) * width
-        values, flat = gradients.take(rows), histograms.ravel()
-        for column in cells:
-            np.add.at(flat, column.take(rows) + starts, values)
-    for first, closed, fullest in trees:
+        np.add.at(flat, column.take(rows) + starts, values)
+    histograms = flat.reshape(used, width)
+    for first, closed, fullest in spans:
         histograms[fullest] = overall - histograms[first : closed + 1].sum(axis=0)
-    leaf_sums = np.zeros(len(request.growing[0][0]) + 1, complex)
-    np.add.at(leaf_sums, oldest, gradients)
-    return [*(histograms[first:closed].ravel() for first, closed, _ in trees), leaf_sums]
+    return np.concatenate([histograms[first:closed] for first, closed, _ in spans])
 
 
 def _gradients(margins: np.ndarray, is_fraud: np.ndarray, weights: np.ndarray) -> np.ndarray:

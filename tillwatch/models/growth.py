@@ -2,68 +2,89 @@
 
 import math
 from collections import deque
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, field
+from itertools import islice
 from typing import TYPE_CHECKING
 
 import numpy as np
 
 from tillwatch.models.bins import Bins
-from tillwatch.models.gradients import Request, Split, ValuedTree
+from tillwatch.models.gradients import Request, Split, Sums, ValuedTree
 from tillwatch.operators.splits import ClassCounts
 
 if TYPE_CHECKING:
     from tillwatch.models.boosting import Boosting
 
 NEGLIGIBLE = 1e-6
+TREES_PER_SEARCH = 32
 # A finished tree has a record per leaf: the split that made the leaf, and its value and cover.
 LEAF_RECORD = np.dtype(
     [("parent", "i4"), ("candidate", "i4"), ("gain", "f8"), ("value", "f8"), ("cover", "f8")]
 )
 
+# The best split of a leaf: its candidate, its gain, and the gradient sum of the rows that it moves away.
+Choice = tuple[int, float, complex]
+
+
+@dataclass
+class Sapling:
+    """A tree that is still growing. ``usable`` marks the candidates on its sample of the inputs."""
+
+    settings: "Boosting"
+    usable: np.ndarray
+    depth: int = 0
+    open_leaves: list[int] = field(default_factory=lambda: [0])
+    splits: list[Split] = field(default_factory=list)
+    records: list[tuple] = field(default_factory=lambda: [(0, 0, 0.0, 0.0, 0.0)])
+
 
 class SplitSearch:
-    """Scores every candidate split of many leaves from their histograms."""
+    """Finds the best split of many leaves from their histograms."""
 
     def __init__(self, bins: Bins):
-        self.candidates, self.width = bins.candidates, int(bins.offsets[-1])
-        self.inputs = len(bins.layout.names)
+        self.candidates, self.offsets, self.inputs = bins.candidates, bins.offsets, len(bins.layout.names)
         column, low, high, self.places, _ = map(np.array, zip(*bins.candidates))
         start = bins.offsets[column]
         self.bounds = start + low, start + high + 1, start, bins.offsets[column + 1]
         self.sorts_gaps_lowest = (low == 0) | (column >= len(bins.edges))
 
-    def gains(self, histograms: np.ndarray, settings: "Boosting") -> tuple[np.ndarray, np.ndarray]:
-        """Per leaf and candidate, the loss reduction (0 if not allowed) and the sums moved away."""
-        running = np.zeros((len(histograms), self.width + 1), complex)
-        np.cumsum(histograms, axis=1, dtype=complex, out=running[:, 1:])
-        before, through, first, last = (running.take(bound, axis=1) for bound in self.bounds)
-        moved, whole = through - before, last - first
-        kept = whole - moved
-
-        def fit(sums: np.ndarray) -> np.ndarray:
-            return sums.real**2 / (sums.imag + (settings.l2_penalty + NEGLIGIBLE))
+    def choose(self, trees: Sequence[Sapling], histograms: np.ndarray) -> list[Choice]:
+        """A choice for each open leaf of the trees, in order."""
+        trees, choices = [tree for tree in trees if tree.open_leaves], []
+        for start in range(0, len(trees), TREES_PER_SEARCH):
+            choices += self._choose(trees[start : start + TREES_PER_SEARCH], histograms[len(choices) :])
+        return choices
 
-        is_heavy = np.minimum(moved.imag, kept.imag) >= max(settings.min_child_weight, NEGLIGIBLE)
-        return (fit(moved) + fit(kept) - fit(whole[:, :1])) * is_heavy, moved
+    def _choose(self, trees: Sequence[Sapling], histograms: np.ndarray) -> Iterator[Choice]:
+        counts = [len(tree.open_leaves) for tree in trees]
+        leaves = np.arange(sum(counts))
 
+        def setting(name: str) -> np.ndarray:
+            return np.repeat([getattr(tree.settings, name) for tree in trees], counts)[:, None]
 
-@dataclass
-class _Sapling:
-    """A tree that is still growing. ``usable`` marks the candidates on its sample of the inputs."""
-
-    usable: np.ndarray
-    depth: int = 0
-    open_leaves: list[int] = field(default_factory=lambda: [0])
-    splits: list[Split] = field(default_factory=list)
-    records: list[tuple] = field(default_factory=lambda: [(0, 0, 0.0, 0.0, 0.0)])
+        running = np.zeros((len(leaves), self.offsets[-1] + 1), complex)
+        np.cumsum(histograms[: len(leaves)], axis=1, dtype=complex, out=running[:, 1:])
+        before, through, first, last = (running.take(bound, axis=1) for bound in self.bounds)
+        moved, whole = through - before, last - first
+        kept, penalty = whole - moved, setting("l2_penalty") + NEGLIGIBLE
+        gains = _loss_reduction(moved, penalty) + _loss_reduction(kept, penalty)
+        gains -= _loss_reduction(whole[:, :1], penalty)
+        is_heavy = np.minimum(moved.imag, kept.imag) >= np.maximum(setting("min_child_weight"), NEGLIGIBLE)
+        gains *= is_heavy & np.repeat([tree.usable for tree in trees], counts, axis=0)
+        best = gains.argmax(axis=1)
+        for tree, end, count in zip(trees, np.cumsum(counts), counts):
+            if tree.settings.symmetric:
+                best[end - count : end] = gains[end - count : end].sum(axis=0).argmax()
+        return zip(best.tolist(), gains[leaves, best].tolist(), moved[leaves, best].tolist())
 
 
 class Growth:
     """The progress of one model.
 
-    Every pass starts a tree, adds a level to each unfinished one and completes the oldest. Upper
-    splits are therefore chosen a few trees ahead of time, but leaf values always come from gradients
-    that include all earlier trees.
+    Every pass starts a tree, adds a level to each unfinished one and completes the oldest. Upper splits are
+    therefore chosen a few trees ahead of time, but leaf values always come from gradients that include all
+    earlier trees.
     """
 
     def __init__(self, number: int, settings: "Boosting", counts: ClassCounts, search: SplitSearch):
@@ -75,71 +96,74 @@ class Growth:
         # Separate streams make a shorter model the exact beginning of a longer one.
         self.row_draws, self.column_draws = np.random.default_rng(settings.seed).spawn(2)
         self.finished: list[np.ndarray] = []
-        self.unapplied: list[ValuedTree] = []
-        self.growing: deque[_Sapling] = deque()
+        self.unapplied: list[ValuedTree] = [([], [self.base_margin])]
+        self.growing: deque[Sapling] = deque()
 
     @property
     def is_complete(self) -> bool:
         """Whether the model has all its trees."""
         return len(self.finished) >= self.settings.trees
 
+    def hand_over_trees(self) -> list[ValuedTree]:
+        """The trees that the stored margins lack, for the caller to add to them now."""
+        trees, self.unapplied = self.unapplied, []
+        return trees
+
     def request(self) -> Request:
         """Start another tree if one is due, and describe the sums that the next pass must bring."""
         if len(self.finished) + len(self.growing) < self.settings.trees:
-            self.growing.append(_Sapling(self._sample_candidates()))
+            self.growing.append(Sapling(self.settings, self._sample_candidates()))
         return Request(
             self.number,
-            self.base_margin,
             self.fraud_weight,
             salt=int(self.row_draws.integers(1 << 32)) | 1,
             sample_limit=int(self.settings.row_sample * ((1 << 32) - 1)),
-            unapplied=list(self.unapplied),
+            unapplied=self.unapplied,
             growing=[(tree.splits, tree.open_leaves) for tree in self.growing],
         )
 
-    def advance(self, sums: np.ndarray) -> np.ndarray:
-        """Grow from the front of a pass's sums, and return the rest of them for the next model."""
-        owners = [tree for tree in self.growing for _ in tree.open_leaves]
-        oldest, cells = self.growing[0], len(owners) * self.search.width
-        end = cells + len(oldest.records)
-        leaf_sums = sums[cells:end].tolist()
-        if owners:
-            gains, moved = self.search.gains(sums[:cells].reshape(len(owners), -1), self.settings)
-            for tree in self.growing:
-                if count := len(tree.open_leaves):
-                    for row, leaf, choice in self._deepen(tree, gains[:count] * tree.usable):
-                        if tree is oldest:
-                            leaf_sums[leaf] -= moved[row, choice]
-                            leaf_sums.append(moved[row, choice])
-                    gains, moved = gains[count:], moved[count:]
+    def advance(self, choices: Iterator[Choice], leaf_sums: Iterator[complex]) -> None:
+        """Grow by one pass, taking this model's share from the front of what the pass found."""
+        oldest = self.growing[0]
+        sums = list(islice(leaf_sums, len(oldest.records)))
+        for tree in self.growing:
+            children = []
+            for leaf, (candidate, gain, moved) in zip(tree.open_leaves, choices):
+                if gain <= self.settings.min_split_gain + NEGLIGIBLE:
+                    continue
+                children += [leaf, len(tree.records)]
+                tree.splits.append((leaf, *self.search.candidates[candidate][:3]))
+                tree.records.append((leaf, candidate, gain, 0.0, 0.0))
+                if tree is oldest:
+                    sums[leaf] -= moved
+                    sums.append(moved)
+            tree.depth += 1
+            tree.open_leaves = children if tree.depth < self.settings.max_depth else []
         if not oldest.open_leaves:
-            self._finish(self.growing.popleft(), np.array(leaf_sums))
-        return sums[end:]
+            self._finish(self.growing.popleft(), np.array(sums))
 
     def _sample_candidates(self) -> np.ndarray:
         wanted = max(1, int(self.settings.column_sample * self.search.inputs))
         usable = (self.column_draws.permutation(self.search.inputs) < wanted)[self.search.places]
         return usable & self.search.sorts_gaps_lowest if self.settings.symmetric else usable
 
-    def _deepen(self, tree: _Sapling, gains: np.ndarray) -> list[tuple[int, int, int]]:
-        """Split the open leaves that gain enough; list each one's row, number and candidate."""
-        scores = np.broadcast_to(gains.sum(0), gains.shape) if self.settings.symmetric else gains
-        made, children = [], []
-        for row, (leaf, choice) in enumerate(zip(tree.open_leaves, scores.argmax(1).tolist())):
-            if (gain := gains.item(row, choice)) > self.settings.min_split_gain + NEGLIGIBLE:
-                made.append((row, leaf, choice))
-                children += [leaf, len(tree.records)]
-                tree.splits.append((leaf, *self.search.candidates[choice][:3]))
-                tree.records.append((leaf, choice, gain, 0.0, 0.0))
-        tree.depth += 1
-        tree.open_leaves = children if tree.depth < self.settings.max_depth else []
-        return made
-
-    def _finish(self, tree: _Sapling, sums: np.ndarray) -> None:
+    def _finish(self, tree: Sapling, sums: np.ndarray) -> None:
         """Give each leaf a damped Newton step."""
         leaves = np.array(tree.records, LEAF_RECORD)
         leaves["cover"] = cover = np.maximum(sums.imag, NEGLIGIBLE)
-        step = -sums.real / (cover + self.settings.l2_penalty)
-        leaves["value"] = self.settings.learning_rate * step
+        leaves["value"] = -self.settings.learning_rate * sums.real / (cover + self.settings.l2_penalty)
         self.finished.append(leaves)
         self.unapplied.append((tree.splits, leaves["value"].tolist()))
+
+
+def grow(models: Sequence[Growth], sums: Sums) -> None:
+    """Advance all models, which share their bins, by the sums of one pass."""
+    trees = [tree for model in models for tree in model.growing]
+    choices, leaf_sums = iter(models[0].search.choose(trees, sums.histograms)), iter(sums.leaves.tolist())
+    for model in models:
+        model.advance(choices, leaf_sums)
+
+
+def _loss_reduction(sums: np.ndarray, penalty: np.ndarray) -> np.ndarray:
+    """Twice what a Newton step on these rows takes off the loss."""
+    return sums.real**2 / (sums.imag + penalty)

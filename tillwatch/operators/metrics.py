@@ -42,7 +42,7 @@ def measurable(scored: DataFrame) -> DataFrame:
 
 
 def with_verdicts(scored: DataFrame, threshold: float = RECALL_THRESHOLD) -> DataFrame:
-    """Turn each score into a decision and judge it against the label. No row is left out."""
+    """Turn each score into a decision and compare it with the label. No row is left out."""
     return (
         scored.withColumn("score", finite(F.col("score")))
         .withColumn("fraud_pred", decide(F.col("score"), threshold))

@@ -86,16 +86,12 @@ class NeighbourSearch:
         queries = visits.join(demand, "cell")
         targets = self.targets.join(demand, "cell")
         every_shard = F.explode(F.sequence(F.lit(0), F.col("shards") - 1))
-        make_search = partial(
-            CellSearch, k=self.k, mismatch_cost=self.mismatch_cost, reach=self.reach
-        )
+        make_search = partial(CellSearch, k=self.k, mismatch_cost=self.mismatch_cost, reach=self.reach)
         return (
             queries.withColumn("shard", draw_index(F.col("id"), "shard", 0, F.col("shards")))
             .unionByName(targets.withColumn("shard", every_shard), allowMissingColumns=True)
             .groupBy("cell", "shard")
-            .applyInArrow(
-                lambda group: pa.concat_tables(_answer(group, make_search, onward)), _ANSWER_SCHEMA
-            )
+            .applyInArrow(lambda group: pa.concat_tables(_answer(group, make_search, onward)), _ANSWER_SCHEMA)
         )
 
 
@@ -106,7 +102,8 @@ def _as_points(rows: DataFrame) -> DataFrame:
 
 def _first_copies(points: DataFrame, needed: int) -> DataFrame:
     """Keep the ``needed`` smallest ids among the copies of each point, recognised by a 128-bit digest."""
-    digested = points.withColumns({half: F.xxhash64(F.lit(half), "vector", "tags") for half in ("a", "b")})
+    tags = F.to_json("tags")
+    digested = points.withColumns({half: F.xxhash64(F.lit(half), "vector", tags) for half in ("a", "b")})
     # Spark applies a rank limit before the shuffle too, so a flood of copies never meets in one task.
     copy_no = F.row_number().over(Window.partitionBy("a", "b").orderBy("id"))
     numbered = digested.select("a", "b", F.col("id").alias("last_id"), copy_no.alias("copy_no"))
@@ -122,9 +119,11 @@ def _cell(tree: Broadcast) -> Column:
     def leaf(ids: pa.Array, vectors: pa.Array) -> pa.Array:
         return pa.array(tree.value.leaves(ids.to_numpy(), to_matrix(vectors)))
 
+    if not tree.value.depth:
+        # A literal 0 would turn the joins on the cell into nested loops.
+        return (F.col("id") * 0).alias("cell")
     # Never null, which spares the joins on it a second evaluation in an inferred filter.
-    cell = F.coalesce(leaf("id", "vector"), F.lit(0)) if tree.value.depth else F.col("id") * 0
-    return cell.alias("cell")
+    return F.coalesce(leaf("id", "vector"), F.lit(0)).alias("cell")
 
 
 def _grow_tree(targets: DataFrame, total: int, depth: int) -> Broadcast:

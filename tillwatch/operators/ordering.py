@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
+from tillwatch.functions.numbers import flag
 from tillwatch.runtime import collect_bounded
 
 CHUNK = "_chunk"
@@ -67,14 +68,15 @@ class Cuts:
     def with_chunk(self, rows: DataFrame) -> DataFrame:
         """Add each row's chunk: how many cuts lie at or before it.
 
-        This is a binary search with one projection per step, which Spark compiles into the scan.
+        This is a binary search with one projection per step, which Spark compiles into the scan. A step holds
+        only the cuts that it can probe, so the plan contains each cut once.
         """
-        key_type = rows.select(*self.group, *self.order).schema
-        keys, found = F.from_json(F.lit(f"[{','.join(self.keys)}]"), ArrayType(key_type)), F.col(CHUNK)
+        key_list, found = ArrayType(rows.select(*self.group, *self.order).schema), F.col(CHUNK)
         rows = rows.withColumns({"_key": F.struct(*self.group, *self.order), CHUNK: F.lit(0)})
         for bit in reversed(range(max(len(self.keys).bit_length(), 1))):
-            is_passed = F.get(keys, found + ((1 << bit) - 1)) <= F.col("_key")
-            rows = rows.withColumn(CHUNK, found + F.when(is_passed, 1 << bit).otherwise(0))
+            probed = self.keys[(1 << bit) - 1 :: 2 << bit]
+            cut = F.get(F.from_json(F.lit(f"[{','.join(probed)}]"), key_list), found)
+            rows = rows.withColumn(CHUNK, 2 * found + flag(cut <= F.col("_key")))
         return rows.drop("_key")
 
     def look_back(

@@ -12,6 +12,7 @@ from contextlib import contextmanager
 from contextvars import ContextVar
 from uuid import uuid4
 
+from pyspark import RDD
 from pyspark.sql import DataFrame, SparkSession
 
 from tillwatch.sources.files import locate
@@ -79,6 +80,14 @@ def materialize(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def release(spark: SparkSession, rows: RDD) -> None:
+    """Free the cache of an RDD that this run made, and the checkpoint that this run wrote for it."""
+    rows.unpersist()
+    if checkpoint := rows.getCheckpointFile():
+        file_system, location = locate(spark, checkpoint)
+        file_system.delete(location, True)
+
+
 def output_folder(spark: SparkSession, chosen: str | None, name: str) -> str:
     """Return the chosen folder for deliverables, or else a new lasting one in the shared folder."""
     folder = chosen or f"{shared_folder(spark)}/tillwatch-output/{name}-{uuid4().hex}"
