@@ -1,5 +1,8 @@
 """CSV files, uploads and form requests. The damaged files and bodies are made up for these tests."""
 
+import csv
+import io
+import random
 import re
 from datetime import UTC, datetime
 
@@ -33,10 +36,23 @@ ODD_FILES = [
 ]
 
 
+def random_file(seed: int) -> str:
+    """A well-formed file whose fields are scraps of numbers, quotes, separators and line breaks."""
+    draw, text = random.Random(seed), io.StringIO()
+    scraps = ["1", "0", "25", ".", "e", "-", " ", '"', ",", "\n", "\r\n", "\\", "é", "nan", "\u2028"]
+    quoting = draw.choice([csv.QUOTE_MINIMAL, csv.QUOTE_ALL])
+    writer = csv.writer(text, lineterminator=draw.choice(["\n", "\r\n"]), quoting=quoting)
+    writer.writerow(draw.choices(["amount", "user_id", "country", "is_fraud", 'a,"b"\n', ""], k=4))
+    for _ in range(draw.randrange(6)):
+        writer.writerow("".join(draw.choices(scraps, k=draw.randrange(4))) for _ in range(draw.randrange(6)))
+    return text.getvalue()
+
+
 @pytest.fixture(params=["odd files", "stored files"])
 def files(request, spark, medium_tables):
     if request.param == "odd files":
-        return small_table(spark, enumerate(ODD_FILES), "upload_id bigint, content string")
+        contents = ODD_FILES + [random_file(seed) for seed in range(1_000)]
+        return small_table(spark, enumerate(contents), "upload_id bigint, content string")
     return read_table(spark, medium_tables, "upload_files").select("upload_id", "content")
 
 

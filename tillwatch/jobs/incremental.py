@@ -52,7 +52,9 @@ class DerivedTable:
 
     def _changes(self, arrivals: DataFrame) -> DataFrame:
         """The arrivals that differ from what is stored, with the place of the row each replaces."""
-        stored = self.payments.read().join(arrivals.select(ID), ID, "left_semi")
+        # Ids mostly rise with arrival, so their range lets the scan skip the older files.
+        nearby = F.col(ID).between(*arrivals.agg(F.min(ID), F.max(ID)).first())
+        stored = self.payments.read().where(nearby).join(arrivals.select(ID), ID, "left_semi")
         content = F.struct(*PAYMENT_FIELDS, "moment", "origin")
         former = F.col("former")
         return (

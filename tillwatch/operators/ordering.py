@@ -19,7 +19,8 @@ from tillwatch.runtime import collect_bounded
 
 CHUNK = "_chunk"
 CHUNK_ROWS_SETTING = "spark.tillwatch.chunkRows"
-MIN_CHUNK_ROWS = 50_000
+# A table without groups has no other parallelism, so it is cut sooner than one group among many.
+MIN_GROUP_CHUNK_ROWS, MIN_TABLE_CHUNK_ROWS = 50_000, 5_000
 LARGE_CHUNK_ROWS = 2_000_000
 MAX_CUTS = 50_000
 SAMPLES_PER_CHUNK = 32
@@ -44,7 +45,7 @@ class Cuts:
     def find(cls, rows: DataFrame, group: Sequence[str], order: Sequence[str]) -> "Cuts":
         """Cut the oversized groups. Equal keys share a chunk, so ``order`` should end in a tie-break."""
         total = rows.count()
-        chunk_rows = _chunk_rows(rows, total)
+        chunk_rows = _chunk_rows(rows, total, MIN_GROUP_CHUNK_ROWS if group else MIN_TABLE_CHUNK_ROWS)
         if total <= chunk_rows:
             return cls(group, order)
         stride = min(SAMPLES_PER_CHUNK, chunk_rows)
@@ -84,7 +85,7 @@ class Cuts:
     ) -> DataFrame:
         """Add sums over each row's predecessors, values of the previous row and whole-group totals."""
         previous, totals = previous or {}, totals or {}
-        if self.group and not self.keys:
+        if not self.keys:
             return rows.withColumns(_over(self.group, self.order, sums, previous, totals))
         rows, place = self.with_chunk(rows), [*self.group, CHUNK]
         counted = {**sums, "_place_in_chunk": F.lit(1)}
@@ -153,11 +154,11 @@ def _over(partition: Sequence[str], order: Sequence[str], sums: Columns, previou
     )
 
 
-def _chunk_rows(rows: DataFrame, total: int) -> int:
+def _chunk_rows(rows: DataFrame, total: int, least: int) -> int:
     """Aim at four chunks per core, of a size that sorts in memory unless cuts would be too many."""
     spark = rows.sparkSession
     fair_share = total // (4 * spark.sparkContext.defaultParallelism)
-    preferred = min(max(fair_share, MIN_CHUNK_ROWS), LARGE_CHUNK_ROWS)
+    preferred = min(max(fair_share, least), LARGE_CHUNK_ROWS)
     return max(int(spark.conf.get(CHUNK_ROWS_SETTING, str(preferred))), math.ceil(total / MAX_CUTS))
 
 
