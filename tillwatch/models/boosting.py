@@ -12,7 +12,8 @@ one pass here finishes a tree for each of many models.
 
 import math
 import pickle
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass, replace
 from functools import partial
 from itertools import count
@@ -127,7 +128,8 @@ def fit_boosters(data: ModelData, candidates: Sequence[Boosting]) -> list[Booste
     fitted: dict[Boosting, Booster] = {}
     for max_bins in {settings.max_bins for settings in candidates}:
         alike = [settings for settings in longest.values() if settings.max_bins == max_bins]
-        fitted |= zip(alike, _fit_on_bins(data, Bins.fit(data, max_bins), alike))
+        with binned(data, max_bins) as fit:
+            fitted |= zip(alike, fit(alike))
     full = [fitted[longest[replace(settings, trees=1)]] for settings in candidates]
     return [replace(b, trees=b.trees[: settings.trees]) for b, settings in zip(full, candidates)]
 
@@ -148,23 +150,28 @@ def score_boosters(rows: DataFrame, boosters: Sequence[Booster]) -> DataFrame:
     return listed.select("candidate", LABEL, (1 / (1 + F.exp(-F.col("margin")))).alias("score"))
 
 
-def _fit_on_bins(data: ModelData, bins: Bins, candidates: Sequence[Boosting]) -> list[Booster]:
-    spark, search = data.rows.sparkSession, SplitSearch(bins)
-    models = [Growth(n, settings, data.counts, search) for n, settings in enumerate(candidates)]
-    shared_folder(spark)
-    blocks = _binned_blocks(data, bins).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        blocks.checkpoint()
-        blocks.count()
+@contextmanager
+def binned(data: ModelData, max_bins: int) -> Iterator[Callable[[Sequence[Boosting]], list[Booster]]]:
+    """Bin and cache the training rows, and give a function that fits a list of models on them."""
+    spark, bins = data.rows.sparkSession, Bins.fit(data, max_bins)
+    search, blocks = SplitSearch(bins), _binned_blocks(data, bins).persist(StorageLevel.MEMORY_AND_DISK)
+
+    def fit(candidates: Sequence[Boosting]) -> list[Booster]:
+        models = [Growth(n, settings, data.counts, search) for n, settings in enumerate(candidates)]
         # When the partitions alone leave cores idle, the models are divided among concurrent jobs.
         spare = math.ceil(available_cores(spark) / blocks.getNumPartitions())
         jobs = min(spare, math.ceil(len(models) / MODELS_PER_JOB))
         by_size = sorted(models, key=lambda model: model.settings.trees)
-        groups = [by_size[job::jobs] for job in range(jobs)]
-        in_parallel(spark, lambda group: _boost(spark, blocks, group, bins.offsets), groups, jobs)
+        in_parallel(spark, lambda job: _boost(spark, blocks, by_size[job::jobs], bins.offsets), range(jobs))
+        return [Booster(bins, model.base_margin, model.finished) for model in models]
+
+    try:
+        shared_folder(spark)
+        blocks.checkpoint()
+        blocks.count()
+        yield fit
     finally:
         release(spark, blocks)
-    return [Booster(bins, model.base_margin, model.finished) for model in models]
 
 
 def _binned_blocks(data: ModelData, bins: Bins) -> RDD:

@@ -60,7 +60,7 @@ class Logistic:
             regParam=1 / (self.c * total_weight),
             standardization=False,
             maxIter=self.max_iterations,
-            tol=1e-8,
+            tol=1e-7,
             weightCol="weight",
         )
         return _fit(learner, data, self.weighting, LOGISTIC_PARTITION_ROWS)

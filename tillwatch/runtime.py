@@ -6,8 +6,9 @@ import json
 import math
 import threading
 import zipfile
-from collections.abc import Callable, Iterable, Sequence
-from concurrent.futures import ThreadPoolExecutor
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from concurrent.futures import Future, ThreadPoolExecutor
+from contextlib import contextmanager
 from pathlib import Path
 from typing import Any, TypeVar
 
@@ -72,30 +73,39 @@ def share(spark: SparkSession, value: Any) -> Broadcast:
     return spark.sparkContext.broadcast(value)
 
 
+@contextmanager
+def job_pool(spark: SparkSession, threads: int) -> Iterator[Callable[..., Future]]:
+    """Give a function ``submit(work, item)`` that starts Spark work beside the caller's.
+
+    The work inherits the caller's job group and scratch scope. What has not begun on leaving is cancelled.
+    """
+    rivals = _concurrent_work.get() * threads
+
+    def run(work: Callable[[Item], Result], item: Item) -> Result:
+        _concurrent_work.set(rivals)
+        return work(item)
+
+    def submit(work: Callable[[Item], Result], item: Item) -> Future:
+        return pool.submit(contextvars.copy_context().run, inheritable_thread_target(spark)(run), work, item)
+
+    pool = ThreadPoolExecutor(threads)
+    try:
+        yield submit
+    finally:
+        pool.shutdown(cancel_futures=True)
+
+
 def in_parallel(
     spark: SparkSession, work: Callable[[Item], Result], items: Iterable[Item], threads: int = 8
 ) -> list[Result]:
     """Submit independent Spark work from several threads and return the results in order."""
     items = list(items)
-    rivals = _concurrent_work.get() * min(threads, len(items))
-
-    def run(item: Item) -> Result:
-        _concurrent_work.set(rivals)
-        return work(item)
-
-    with ThreadPoolExecutor(threads) as pool:
-        futures = [
-            pool.submit(contextvars.copy_context().run, inheritable_thread_target(spark)(run), item)
-            for item in items
-        ]
-        try:
-            return [future.result() for future in futures]
-        finally:
-            pool.shutdown(cancel_futures=True)
+    with job_pool(spark, max(min(threads, len(items)), 1)) as submit:
+        return [future.result() for future in [submit(work, item) for item in items]]
 
 
 def available_cores(spark: SparkSession) -> int:
-    """The caller's share of the cores, given the work that ``in_parallel`` runs beside it."""
+    """The caller's share of the cores, given the work that a ``job_pool`` runs beside it."""
     return math.ceil(spark.sparkContext.defaultParallelism / _concurrent_work.get())
 
 
