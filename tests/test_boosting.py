@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 
 from tests.compare import rows_of
+from tests.conftest import setting
 from tillwatch.jobs.reports import as_scores
 from tillwatch.jobs.research import research_data
 from tillwatch.models import boosting, growth
@@ -109,6 +110,15 @@ def test_models_fitted_together_equal_models_fitted_alone(data, monkeypatch):
         np.testing.assert_allclose(together[together[:, 0] == number, 2], alone, atol=1e-6)
 
 
+def test_many_blocks_and_merge_stages_give_the_same_model(spark, data, monkeypatch):
+    settings = Boosting(6, max_depth=2, row_sample=0.8)
+    expected = settings.fit(data).margins(INPUTS)
+    monkeypatch.setattr("tillwatch.models.data.MAX_PARTITION_ROWS", 100)
+    monkeypatch.setattr(boosting, "MAX_MERGED_SUMS", 3)
+    with setting(spark, "spark.sql.execution.arrow.maxRecordsPerBatch", 33):
+        np.testing.assert_allclose(settings.fit(data).margins(INPUTS), expected, atol=1e-5)
+
+
 def test_losing_all_cached_blocks_changes_nothing(spark, data, monkeypatch):
     monkeypatch.setattr(boosting, "MAX_PASSES_PER_UPDATE", 4)
     monkeypatch.setattr(boosting, "UPDATES_PER_CHECKPOINT", 2)

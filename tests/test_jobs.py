@@ -18,6 +18,7 @@ from tillwatch.models.pruned_forest import PrunedForest
 from tillwatch.models.search import Grid, Range
 from tillwatch.operators.features import FeatureSettings
 from tillwatch.operators.scoring import score_payments
+from tillwatch.operators.selection import labelled
 from tillwatch.plans import explanations, intake
 from tillwatch.plans import profiling as profiling_plans
 from tillwatch.plans import scoring as scoring_plans
@@ -191,6 +192,13 @@ def test_the_baseline_study_measures_all_models_on_the_same_rows(spark, history_
     assert_same_rows(searched, [(True, tuned.pr_auc)] + [(False, None)] * 3)
 
 
+def test_the_final_model_scores_every_labelled_payment(spark, history, history_csv, tmp_path):
+    predictions = research.final_model(spark, history_csv, str(tmp_path), learner=SMALL)
+    assert_same_rows(predictions.select("transaction_id"), labelled(history).select("transaction_id"))
+    assert predictions.where("fraud_pred <> int(fraud_proba >= 0.3)").count() == 0
+    assert read_table(spark, str(tmp_path), "rebalancing").where("fraud_share = 0.5").first().stage == "after"
+
+
 def test_the_research_study_ends_in_a_usable_final_model(spark, history, tmp_path):
     summary = research.research_study(
         history,

@@ -14,7 +14,7 @@ from tillwatch.plans import (
     streams,
 )
 
-ORDER_FREE = [
+QUERIES = [
     (features.local_calendar, features.LOCAL_CALENDAR_SQL),
     (features.refresh_feature_table, features.REFRESHED_FEATURES_SQL),
     (intake.complete_requests, intake.COMPLETED_REQUESTS_SQL),
@@ -53,7 +53,8 @@ ORDER_FREE = [
     (streams.stream_rolling_counts, streams.FEED_COUNTS_SQL),
     (streams.stream_model_metrics, evaluation.MODEL_METRICS_SQL),
 ]
-ORDERED = [
+# These rank or accumulate within groups, so they are also run with the groups cut into chunks.
+RANKING_QUERIES = [
     (features.serving_features, features.SERVING_FEATURES_SQL),
     (features.research_features, features.RESEARCH_FEATURES_SQL),
     (features.rolling_counts, features.ROLLING_COUNTS_SQL),
@@ -71,11 +72,11 @@ def each_of(pairs):
     return pytest.mark.parametrize("query, statement", pairs, ids=[query.__name__ for query, _ in pairs])
 
 
-@each_of(ORDER_FREE)
+@each_of(QUERIES)
 def test_query_matches_sql(spark, small_tables, query, statement):
     assert_matches_sql(query(spark, small_tables), statement, small_tables)
 
 
-@each_of(ORDERED)
+@each_of(RANKING_QUERIES)
 def test_query_matches_sql_however_groups_are_cut(spark, small_tables, any_chunks, query, statement):
     assert_matches_sql(query(spark, small_tables), statement, small_tables)
