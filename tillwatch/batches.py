@@ -1,4 +1,6 @@
-"""Conversions between Arrow columns of equally long arrays and numpy matrices, inside tasks."""
+"""Work inside tasks: Arrow columns of equally long arrays as numpy matrices, and batches of even size."""
+
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -15,3 +17,9 @@ def to_arrays(matrix: np.ndarray) -> pa.Array:
     """An array column with one element per row of the matrix."""
     height, width = matrix.shape
     return pa.ListArray.from_arrays(np.arange(height + 1, dtype=np.int32) * width, matrix.ravel())
+
+
+def even_ranges(sizes: np.ndarray, budget: int) -> Iterator[slice]:
+    """Cut a sequence into runs whose sizes add up to about ``budget``; no item is divided."""
+    starts = np.flatnonzero(np.diff((np.cumsum(sizes) - sizes) // budget, prepend=-1)).tolist()
+    return map(slice, starts, [*starts[1:], len(sizes)])

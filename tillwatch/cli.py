@@ -4,6 +4,7 @@ import argparse
 import importlib
 import logging
 from collections.abc import Sequence
+from dataclasses import fields
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -11,9 +12,12 @@ from tillwatch.functions.decisions import DEFAULT_THRESHOLD, RECALL_THRESHOLD
 from tillwatch.functions.draws import DEFAULT_SEED
 from tillwatch.jobs import baselines, profiling, research, scoring, training
 from tillwatch.jobs.reports import held_out
+from tillwatch.operators.features import FeatureSettings
 from tillwatch.operators.splits import DEFAULT_TEST_SHARE
 from tillwatch.runtime import build_session
 from tillwatch.schema import LABEL
+from tillwatch.sources.bundles import latest_version
+from tillwatch.sources.scratch import scratch_scope
 from tillwatch.sources.tables import read_table, write_table
 
 ROWS_SHOWN = 50
@@ -24,15 +28,19 @@ def main(arguments: Sequence[str] | None = None) -> None:
     options = vars(_parser().parse_args(arguments))
     logging.basicConfig(format="%(message)s")
     logging.getLogger("tillwatch").setLevel(logging.INFO)
-    command = options.pop("command")
-    command(SparkSession.getActiveSession() or build_session(), **options).show(ROWS_SHOWN, 60)
+    command, spark = options.pop("command"), SparkSession.getActiveSession() or build_session()
+    with scratch_scope(spark):
+        command(spark, **options).show(ROWS_SHOWN, 60)
 
 
 def _train(spark: SparkSession, model_path: str, **options) -> DataFrame:
-    """Train the production model on a labelled CSV and save its bundle."""
-    training.train(spark, model_path=model_path, **options)
-    held_out(read_table(spark, f"{model_path}/reports", "class_report")).show()
-    return held_out(read_table(spark, f"{model_path}/reports", "metrics"))
+    """Train the production model on a labelled CSV and save it as the model path's next version."""
+    settings = FeatureSettings(**{setting.name: options.pop(setting.name) for setting in fields(FeatureSettings)})
+    training.train(spark, model_path=model_path, settings=settings, **options)
+    reports = f"{latest_version(spark, model_path)}/reports"
+    read_table(spark, reports, "extra_columns").show(ROWS_SHOWN)
+    held_out(read_table(spark, reports, "class_report")).show()
+    return held_out(read_table(spark, reports, "metrics"))
 
 
 def _score(spark: SparkSession, **options) -> DataFrame:
@@ -62,6 +70,10 @@ def _query(spark: SparkSession, query, data_dir: str, output_dir: str | None) ->
     return write_table(result, output_dir, query.__name__) if output_dir else result
 
 
+def _names(listed: str) -> tuple[str, ...]:
+    return tuple(filter(None, listed.split(",")))
+
+
 def _find_query(name: str):
     module, _, function = name.partition(".")
     try:
@@ -86,10 +98,15 @@ def _parser() -> argparse.ArgumentParser:
     train.add_argument("--test-size", type=float, default=DEFAULT_TEST_SHARE)
     train.add_argument("--seed", type=int, default=DEFAULT_SEED)
     train.add_argument("--threshold", type=float, default=DEFAULT_THRESHOLD, help="stored default")
+    for setting in fields(FeatureSettings):
+        kind, shown = (int, "N") if isinstance(setting.default, int) else (_names, "A,B")
+        option = f"--{setting.name.replace('_', '-')}"
+        train.add_argument(option, type=kind, default=setting.default, metavar=shown, help="default: %(default)s")
 
     score = add("score", _score, "--model-path", "--input-path", "--output-path")
     score.add_argument("--threshold", type=float, help="overrides the bundle's threshold")
     score.add_argument("--model", help="which bundle, if the folder holds several")
+    score.add_argument("--history-path", help="a labelled CSV that the input's payments continue")
 
     add("profile", _profile, "--data-path", "--output-dir")
     add("baselines", _baselines, "--data-path", "--output-dir")

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 INTEGER_TEXT = r"\A *+[+-]?\d++ *+\z"
 DECIMAL_TEXT = r"\A *+[+-]?(?=\.?\d)(\d*+)\.?(\d*+)(?:[eE]([+-]?\d++))? *+\z"
 NON_FINITE_TEXT = r"\A *+[+-]?(?i:nan|inf) *+\z"
+TYPES_BY_GENERALITY = ("empty", "integer", "double", "string")
 
 
 def finite(number: Column) -> Column:
@@ -35,6 +36,16 @@ def pearson(left: Column, right: Column) -> Column:
     return F.try_divide(F.regr_sxy(left, right), spread)
 
 
+def generality(text: Column) -> Column:
+    """The place in ``TYPES_BY_GENERALITY`` of the narrowest type that holds the text."""
+    return (
+        F.when(text.isNull() | (text == ""), 0)
+        .when(text.rlike(INTEGER_TEXT), 1)
+        .when(text.rlike(DECIMAL_TEXT) | text.rlike(NON_FINITE_TEXT), 2)
+        .otherwise(3)
+    )
+
+
 def parse_decimal(text: Column) -> Column:
     """Finite decimal text as a double; anything else is null."""
     return finite(F.when(text.rlike(DECIMAL_TEXT), text).try_cast("double"))

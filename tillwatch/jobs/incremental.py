@@ -2,7 +2,7 @@
 
 from collections.abc import Callable, Iterable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwatch.functions.times import COUNTRY_ZONES, window_micros
@@ -13,6 +13,9 @@ from tillwatch.schema import ID, PAYMENT_FIELDS, USER
 from tillwatch.sources.keyed_table import KeyedTable
 from tillwatch.sources.scratch import materialize, scratch_scope
 
+# Payments are stored by a hash bucket of their user and then by id, so both kinds of lookup skip most files.
+USER_BUCKETS = 4_096
+
 # Computes label-free results for payments and passes the named columns through.
 Derivation = Callable[[DataFrame, Sequence[str]], DataFrame]
 
@@ -32,7 +35,7 @@ class DerivedTable:
 
     def __init__(self, spark: SparkSession, folder: str, derive: Derivation, windows: Sequence[str]):
         self.spark, self.derive = spark, derive
-        self.payments = KeyedTable(spark, f"{folder}/payments", [ID])
+        self.payments = KeyedTable(spark, f"{folder}/payments", [ID], clustering=["bucket", ID])
         self.results = stored_results(spark, folder)
         self.reach = max(map(window_micros, windows), default=0)
 
@@ -50,9 +53,14 @@ class DerivedTable:
             self.payments.upsert(arrivals, 0)
         self._catch_up()
 
+    def histories(self, users: DataFrame, through: float = float("inf")) -> DataFrame:
+        """The stored payments of these distinct users, joined to them. Only their buckets are read."""
+        buckets = ", ".join(str(bucket) for (bucket,) in users.select(_bucket()).distinct().collect())
+        return self.payments.read(through).where(f"bucket IN ({buckets or 'NULL'})").join(users, USER)
+
     def _changes(self, arrivals: DataFrame) -> DataFrame:
         """The arrivals that differ from what is stored, with the place of the row each replaces."""
-        # Ids mostly rise with arrival, so their range lets the scan skip the older files.
+        # Ids mostly rise with arrival, so their range lets the scan skip the older part of each bucket.
         nearby = F.col(ID).between(*arrivals.agg(F.min(ID), F.max(ID)).first())
         stored = self.payments.read().where(nearby).join(arrivals.select(ID), ID, "left_semi")
         content = F.struct(*PAYMENT_FIELDS, "moment", "origin")
@@ -82,8 +90,7 @@ class DerivedTable:
         places = changed.select(USER, moment.alias("since"))
         places = places.union(changed.select("former_user", "former_moment"))
         users = places.groupBy(USER).agg(F.min("since").alias("since"))
-        histories = self.payments.read(through=batch).join(users, USER)
-        histories = histories.withColumn("is_affected", moment >= F.col("since"))
+        histories = self.histories(users, batch).withColumn("is_affected", moment >= F.col("since"))
         is_distant = moment < F.col("since") - self.reach
         return materialize(
             histories.where(~is_distant)
@@ -131,10 +138,15 @@ def split_backlog(backlog: DataFrame, deliveries: int) -> list[DataFrame]:
     ]
 
 
+def _bucket() -> Column:
+    return F.pmod(F.hash(USER), F.lit(USER_BUCKETS)).alias("bucket")
+
+
 def _as_stored(payments: DataFrame, origin: str) -> DataFrame:
     nothing = F.lit(None).cast("bigint")
     return payments.select(
         *PAYMENT_FIELDS,
+        _bucket(),
         history_moment(payments).alias("moment"),
         F.lit(origin).alias("origin"),
         nothing.alias("former_user"),

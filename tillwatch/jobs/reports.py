@@ -7,10 +7,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwatch.functions.decisions import DEFAULT_THRESHOLD
-from tillwatch.models.data import ModelData
+from tillwatch.models.data import Classifier, ModelData
 from tillwatch.models.ensemble import PROBABILITY, Ensemble
-from tillwatch.models.learners import Classifier, Learner, fit_and_predict
-from tillwatch.models.mllib import FittedClassifier
+from tillwatch.models.forest import FittedForest
+from tillwatch.models.learners import Learner, fit_and_predict
 from tillwatch.operators.explain import gain_importance
 from tillwatch.operators.metrics import class_report, confusion_matrix, evaluate
 from tillwatch.runtime import small_table
@@ -48,7 +48,7 @@ def feature_importance(spark: SparkSession, name: str, model: Classifier) -> Dat
     """
     if isinstance(model, Ensemble):
         return gain_importance(*Bundle(name, model).tables(spark))
-    shares = model.importances() if isinstance(model, FittedClassifier) else []
+    shares = model.importances() if isinstance(model, FittedForest) else []
     ranked = enumerate(sorted(shares, key=lambda share: -share[1]), start=1)
     rows = [(name, feature, 100 * share, rank) for rank, (feature, share) in ranked]
     return small_table(spark, rows, "model string, feature string, importance_pct double, rank int")

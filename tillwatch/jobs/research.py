@@ -17,10 +17,10 @@ from tillwatch.jobs.reports import (
     report_quality,
 )
 from tillwatch.models.boosting import Boosting
-from tillwatch.models.data import ModelData
+from tillwatch.models.data import CODED, Layout, ModelData
 from tillwatch.models.ensemble import INPUTS, Ensemble
 from tillwatch.models.learners import Learner
-from tillwatch.models.presets import REGULARISED, SEARCH_SPACE, SEARCH_TRIALS, TREE_MODELS, TUNED
+from tillwatch.models.presets import FINE_BINS, REGULARISED, SEARCH_SPACE, SEARCH_TRIALS, TREE_MODELS, TUNED
 from tillwatch.models.search import Range, adaptive_search
 from tillwatch.operators import correlation, explain
 from tillwatch.operators.features import DEFAULT_SETTINGS, research_features
@@ -73,9 +73,9 @@ def rebalance(data: ModelData, output_dir: str, reach: float = 1.0) -> tuple[Mod
 
     Writes the kept points as ``training_points``, the names of their inputs as ``input_names``, and
     the class sizes before and after as ``rebalancing``. A ``reach`` below 1 makes the neighbour
-    searches approximate.
+    searches approximate. Synthetic points lie between levels, so all inputs of the result are numeric.
     """
-    points = data.filled.train.select(F.col(ID).alias("id"), LABEL, F.col(INPUTS).alias("vector"))
+    points = data.filled.aligned.train.select(F.col(ID).alias("id"), LABEL, F.col(INPUTS).alias("vector"))
     fates = materialize(smote_tomek(materialize(points), reach=reach))
     kept = fates.where("kept").select("id", LABEL, "origin", "vector").toDF(ID, LABEL, "origin", INPUTS)
     names = enumerate(data.layout.names)
@@ -85,7 +85,8 @@ def rebalance(data: ModelData, output_dir: str, reach: float = 1.0) -> tuple[Mod
         "rebalancing": rebalancing_report(fates),
     }
     train = write_tables(tables, output_dir)["training_points"].withColumn("split", F.lit("train"))
-    return replace(data.filled, rows=train.drop("origin")), fates.drop("vector")
+    rows = train.drop("origin").withColumnRenamed(INPUTS, CODED)
+    return ModelData(rows, Layout(data.layout.names), data.filled.fills), fates.drop("vector")
 
 
 def fit_final_model(
@@ -94,18 +95,17 @@ def fit_final_model(
     """Fit on the rebalanced training rows, save and report the model; return it and its predictions."""
     spark = data.rows.sparkSession
     balanced, _ = rebalance(data, output_dir)
-    fitted = replace(learner, fraud_weight=1.0, weighting="ratio").fit(balanced)
+    fitted = replace(learner, fraud_weight=1.0, weighting="ratio", max_bins=FINE_BINS).fit(balanced)
     ensemble = fitted.with_fills(balanced.fills)
-    save_bundle(spark, Bundle(RESEARCH, ensemble, threshold), output_dir)
-    predictions = with_prediction(ensemble.score(data.rows), threshold).drop(INPUTS)
-    predictions = write_table(predictions, output_dir, "predictions")
+    save_bundle(spark, Bundle(RESEARCH, ensemble, threshold, reads_labels=True), output_dir)
+    predictions = write_table(with_prediction(data.predict(ensemble), threshold), output_dir, "predictions")
     report_quality(predictions, output_dir, ["split"], threshold)
     tested, gains = as_scores(held_out(predictions)), feature_importance(spark, RESEARCH, ensemble)
     reports = {
         "roc_curve": roc_curve(tested, ["split"]),
         "operating_point": operating_point(tested, ["split"], threshold),
         "feature_importance": gains.where(F.col("rank") <= GAINS_SHOWN),
-        "mean_abs_shapley": explain.mean_abs_shapley(data.test, ensemble),
+        "mean_abs_shapley": explain.mean_abs_shapley(data.aligned.test, ensemble),
     }
     write_tables(reports, output_dir)
     return ensemble, predictions
@@ -157,7 +157,7 @@ def research_study(
         search = adaptive_search(data, space, trials)
         write_table(search.trials, f"{output_dir}/tuning", "search")
         ensemble, _ = fit_final_model(data, f"{output_dir}/final_model", search.best)
-        _report_explanations(data.test, ensemble, f"{output_dir}/explanations")
+        _report_explanations(data.aligned.test, ensemble, f"{output_dir}/explanations")
 
     def figures(stage: str) -> DataFrame:
         metrics = held_out(read_table(spark, f"{output_dir}/{stage}", "metrics"))

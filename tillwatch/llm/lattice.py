@@ -15,7 +15,8 @@ import pandas as pd
 import pyarrow as pa
 from sentencepiece import SentencePieceProcessor
 
-from tillwatch.llm.texts import even_ranges, raw_bytes
+from tillwatch.batches import even_ranges
+from tillwatch.llm.texts import raw_bytes
 
 SPACE = ord(" ")
 BLOCK_BYTES = 1 << 17

@@ -45,6 +45,29 @@ def lattice_likelihood(spark: SparkSession, data_dir: str) -> DataFrame:
     return score_likelihood(docs, model, keep=["doc_id", "held_out"])
 
 
+# DuckDB has no CRC-32, so it is folded over the bits of the id's digits.
+ADD_ONE_SCORES_SQL = r"""
+    WITH digits AS (
+        SELECT doc_id, coalesce(text, '') AS text,
+            flatten([[ord(digit) >> bit & 1 FOR bit IN range(8)] FOR digit IN split(doc_id::TEXT, '')]) AS bits
+        FROM documents),
+    folds AS (
+        SELECT doc_id, translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS text,
+            xor(4294967295, list_reduce(
+                bits::BIGINT[], lambda crc, bit: xor(crc >> 1, (xor(crc, bit) & 1) * 3988292384), 4294967295
+            )) % 7 = 2 AS held_out
+        FROM digits),
+    tokens AS (
+        SELECT doc_id, held_out, unnest(regexp_extract_all(text, '[^\x20\x09-\x0D]+') || [' ']) AS token
+        FROM folds),
+    counts AS (SELECT token, count(*) AS c FROM tokens WHERE NOT held_out GROUP BY token)
+    SELECT doc_id, held_out, count(*) AS n_tokens, count(c) AS n_known,
+        (SELECT sum(c)::BIGINT FROM counts) AS train_tokens,
+        sum(log10((coalesce(c, 0) + 1) / (SELECT sum(c) + count(*) + 1 FROM counts))) AS base_score
+    FROM tokens LEFT JOIN counts USING (token)
+    GROUP BY doc_id, held_out"""
+
+
 def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archive every page, and describe the records that reading the archive gives back."""
     folder = scratch_path(spark)
@@ -58,6 +81,20 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+PAGE_RECORDS_SQL = """
+    WITH payloads AS (SELECT page_id, coalesce(html, '') AS payload FROM pages),
+    digests AS (
+        SELECT page_id, strlen(payload) AS payload_bytes, unhex(sha1(payload))::BIT::TEXT AS bits,
+            nullif(min(page_id) OVER (PARTITION BY payload), page_id) AS refers_to
+        FROM payloads)
+    SELECT page_id, payload_bytes,
+        array_to_string(
+            ['ABCDEFGHIJKLMNOPQRSTUVWXYZ234567'[('0b' || bits[n:n + 4])::INT + 1] FOR n IN range(1, 160, 5)], ''
+        ) AS payload_digest,
+        if(refers_to IS NULL, 'response', 'revisit') AS record_type, refers_to
+    FROM digests"""
+
+
 def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's fingerprint and the smallest id among its near duplicates."""
     groups = near_duplicate_groups(read_table(spark, data_dir, "documents"))

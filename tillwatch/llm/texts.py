@@ -78,9 +78,3 @@ def text_blocks(text: bytes, block_bytes: int) -> Iterator[bytes]:
 def each_as_bytes(texts: pa.Array) -> Iterator[bytes]:
     """The texts in UTF-8, one at a time."""
     return (text.as_py() for text in texts.cast(pa.large_binary()))
-
-
-def even_ranges(sizes: np.ndarray, budget: int) -> Iterator[slice]:
-    """Cut a sequence into runs whose sizes add up to about ``budget``; no item is divided."""
-    starts = np.flatnonzero(np.diff((np.cumsum(sizes) - sizes) // budget, prepend=-1)).tolist()
-    return map(slice, starts, [*starts[1:], len(sizes)])

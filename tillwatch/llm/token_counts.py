@@ -20,8 +20,9 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
+from tillwatch.batches import even_ranges
 from tillwatch.llm.frames import annotate
-from tillwatch.llm.texts import even_ranges, whole_text
+from tillwatch.llm.texts import whole_text
 from tillwatch.runtime import share
 
 MAX_FILE_BYTES = 128 << 20

@@ -1,19 +1,27 @@
 """Model inputs as small integer codes, so that a split can be judged from sums per code."""
 
+import pickle
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import cached_property
 from typing import NamedTuple
 
 import numpy as np
+import pyarrow as pa
+from pyspark import RDD, StorageLevel
 from pyspark.sql import functions as F
 
-from tillwatch.functions.draws import draw_fraction
-from tillwatch.models.data import Layout, ModelData
-from tillwatch.models.ensemble import INPUTS
+from tillwatch.batches import to_matrix
+from tillwatch.functions.draws import draw
+from tillwatch.models.data import CODED, Layout, ModelData
+from tillwatch.operators.ordering import look_back
+from tillwatch.operators.quantiles import value_counts
+from tillwatch.runtime import ship_package
 from tillwatch.schema import ID, LABEL
+from tillwatch.sources.scratch import release, shared_folder
 
-SAMPLED_ROWS_PER_CLASS = 25_000
-# Synthetic rows have indicators between 0 and 1; the nearer level counts.
+MIN_PARTITION_ROWS = 8_192
 INDICATOR_CUT = 0.5
 
 
@@ -30,6 +38,14 @@ class Candidate(NamedTuple):
     split_value: float
 
 
+class Block(NamedTuple):
+    """A partition of binned training rows. A row's ticket is a hash of its id, from which draws follow."""
+
+    codes: np.ndarray
+    is_fraud: np.ndarray
+    tickets: np.ndarray
+
+
 @dataclass(frozen=True)
 class Bins:
     """One column of codes per numeric input and one per category. Code 0 means no value."""
@@ -40,25 +56,20 @@ class Bins:
 
     @classmethod
     def fit(cls, data: ModelData, max_bins: int) -> "Bins":
-        """Place the edges at quantiles of each class, so that the rare one is resolved finely too.
-
-        As in MLlib, a sample of bounded size places the edges, and all rows are then binned by them.
-        """
-        width = len(data.layout.numeric)
-        class_size = F.when(F.col(LABEL) == 1, data.counts.fraud).otherwise(data.counts.legit)
-        sampled = draw_fraction(F.col(ID), "bins", 0) * class_size < SAMPLED_ROWS_PER_CLASS
-        shares = np.linspace(0, 1, (max_bins - 2) // 2).tolist()
-        quantiles = (
-            data.train.where(sampled)
-            .select(LABEL, F.posexplode(F.slice(INPUTS, 1, width)))
-            .groupBy("pos", LABEL)
-            .agg(F.percentile("col", shares), F.bool_or(F.col("col").isNull()))
-        )
-        edges, has_gaps = [np.empty(0)] * width, [False] * width
-        for place, _, values, gaps in quantiles.collect():
-            edges[place] = np.union1d(edges[place], values or [])
-            has_gaps[place] |= gaps
-        return cls(data.layout, edges, has_gaps)
+        """Place the edges at exact quantiles of each class, so that the rare one is resolved finely too."""
+        width, steps = len(data.layout.numeric), (max_bins - 2) // 2 - 1
+        values = data.train.select(LABEL, F.posexplode(F.slice(CODED, 1, width)).alias("place", "value"))
+        value, below = F.col("value"), F.col("below")
+        size = F.when(value.isNotNull(), F.col("count"))
+        counts = value_counts(values, ["place", LABEL])
+        ranked = look_back(counts, ["place", LABEL], ["value"], sums={"below": size}, totals={"total": size})
+        first_step, last_step = (F.floor(rank * steps / F.col("total")) for rank in (below, below + size))
+        edges, has_gaps = [set() for _ in range(width)], [False] * width
+        # At most steps + 2 rows for each input and class.
+        for place, edge in ranked.where((below == 0) | (first_step < last_step)).select("place", value).collect():
+            has_gaps[place] |= edge is None
+            edges[place] |= {edge} - {None}
+        return cls(data.layout, [np.array(sorted(found)) for found in edges], has_gaps)
 
     @cached_property
     def offsets(self) -> np.ndarray:
@@ -68,29 +79,54 @@ class Bins:
 
     @cached_property
     def candidates(self) -> list[Candidate]:
-        """Every split: below an edge, with gaps on either side, or having one level."""
+        """Every split, input after input: below an edge, with gaps on either side, or having one level."""
         found = [
             Candidate(column, low, high, column, edge)
             for column, edges in enumerate(self.edges)
             for low in range(1 + self.has_gaps[column])
             for high, edge in enumerate(edges.tolist(), start=1)
         ]
-        places = {name: place for place, name in enumerate(self.layout.names)}
+        levels = (
+            (column, code)
+            for column, names in enumerate(self.layout.indicators, start=len(self.edges))
+            for code in range(1, len(names) + 1)
+        )
         return found + [
-            Candidate(column, code, code, places[name], INDICATOR_CUT)
-            for column, levels in enumerate(self.layout.indicators, start=len(self.edges))
-            for code, name in enumerate(levels, start=1)
+            Candidate(column, code, code, place, INDICATOR_CUT)
+            for place, (column, code) in enumerate(levels, start=len(self.edges))
         ]
 
-    def encode(self, inputs: np.ndarray) -> np.ndarray:
-        """The codes of a batch, with one row per column of codes."""
+    def encode(self, coded: np.ndarray) -> np.ndarray:
+        """The codes of a batch of coded rows, with one row per column of codes."""
         codes = [
             np.where(np.isnan(values), 0, 1 + np.searchsorted(edges, values, side="right"))
-            for edges, values in zip(self.edges, inputs.T)
+            for edges, values in zip(self.edges, coded.T)
+        ]
+        return np.array([*codes, *coded.T[len(codes) :]], np.min_scalar_type(np.diff(self.offsets).max() - 1))
+
+
+@contextmanager
+def binned_blocks(data: ModelData, bins: Bins) -> Iterator[RDD]:
+    """The training rows as cached and checkpointed blocks. They form an RDD because growing trees makes
+    hundreds of small jobs over them, each of which would cost more to plan as a query than to run."""
+    spark = data.rows.sparkSession
+    ship_package(spark)
+    shared_folder(spark)
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        parts = [
+            (bins.encode(to_matrix(batch[CODED])), batch[LABEL].to_numpy() == 1, np.uint32(batch["ticket"]))
+            for batch in batches
         ]
-        start = len(self.edges)
-        for levels in self.layout.indicators:
-            is_set = inputs[:, start : start + len(levels)] >= INDICATOR_CUT
-            codes.append(is_set.any(axis=1) + is_set.argmax(axis=1))
-            start += len(levels)
-        return np.array(codes, np.min_scalar_type(np.diff(self.offsets).max() - 1))
+        if parts:
+            yield pa.record_batch({"block": [pickle.dumps(Block(*map(np.hstack, zip(*parts))))]})
+
+    rows = data.training_partitions(MIN_PARTITION_ROWS)
+    rows = rows.select(CODED, LABEL, draw(F.col(ID), "boosting", 0).alias("ticket"))
+    blocks = rows.mapInArrow(pack, "block binary").rdd.map(lambda row: pickle.loads(row.block))
+    try:
+        blocks.persist(StorageLevel.MEMORY_AND_DISK).checkpoint()
+        blocks.count()
+        yield blocks
+    finally:
+        release(spark, blocks)

@@ -11,7 +11,6 @@ one pass here finishes a tree for each of many models.
 """
 
 import math
-import pickle
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, replace
@@ -25,24 +24,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwatch.batches import to_arrays, to_matrix
-from tillwatch.functions.draws import DEFAULT_SEED, draw
-from tillwatch.models.bins import Bins
-from tillwatch.models.data import ModelData
-from tillwatch.models.ensemble import INPUTS, Ensemble, Node
+from tillwatch.functions.draws import DEFAULT_SEED
+from tillwatch.models.bins import Bins, binned_blocks
+from tillwatch.models.data import CODED, ModelData
+from tillwatch.models.ensemble import Ensemble, Node
 from tillwatch.models.gradients import Block, Request, Router, Sums, apply_trees, sum_gradients
 from tillwatch.models.growth import Growth, SplitSearch, grow
-from tillwatch.runtime import available_cores, in_parallel, share, ship_package
-from tillwatch.schema import ID, LABEL
-from tillwatch.sources.scratch import release, shared_folder
+from tillwatch.runtime import available_cores, in_parallel, share, summed
+from tillwatch.schema import LABEL
+from tillwatch.sources.scratch import materialize, release
 
-MIN_PARTITION_ROWS = 8_192
 MODELS_PER_JOB = 16
-# How many partial sums, and how many bytes of them, may meet in one place.
-MAX_MERGED_SUMS, MAX_MERGED_BYTES = 32, 256 << 20
 # Margins are stored again after a few passes, and every few times they are checkpointed.
 MIN_PASSES_PER_UPDATE, MAX_PASSES_PER_UPDATE = 4, 24
 UPDATES_PER_CHECKPOINT = 8
-MAX_SCORED_LEAVES = 50_000_000
+MAX_SCORED_LEAVES = 10_000_000
 
 
 @dataclass(frozen=True)
@@ -94,7 +90,7 @@ class Booster:
         """The log-odds of a batch of binned rows."""
         tests = [candidate[:3] for candidate in self.bins.candidates]
         valued = (
-            ([(leaf, *tests[choice]) for leaf, choice, *_ in tree[1:].tolist()], tree["value"])
+            ([(leaf[0], tests[leaf[1]]) for leaf in tree[1:].tolist()], tree["value"])
             for tree in self.trees
         )
         return router.margins(self.base_margin, valued)
@@ -146,15 +142,17 @@ def score_boosters(rows: DataFrame, boosters: Sequence[Booster]) -> DataFrame:
         routers = {key: Router(bins.encode(to_matrix(batch))) for key, bins in binnings.items()}
         return to_arrays(np.array([b.margins(routers[id(b.bins)]) for b in shared.value]).T)
 
-    listed = rows.select(LABEL, F.posexplode_outer(margins(INPUTS)).alias("candidate", "margin"))
-    return listed.select("candidate", LABEL, (1 / (1 + F.exp(-F.col("margin")))).alias("score"))
+    listed = rows.select(LABEL, F.posexplode_outer(margins(CODED)).alias("candidate", "margin"))
+    scored = materialize(listed.select("candidate", LABEL, (1 / (1 + F.exp(-F.col("margin")))).alias("score")))
+    shared.destroy()
+    return scored
 
 
 @contextmanager
 def binned(data: ModelData, max_bins: int) -> Iterator[Callable[[Sequence[Boosting]], list[Booster]]]:
     """Bin and cache the training rows, and give a function that fits a list of models on them."""
     spark, bins = data.rows.sparkSession, Bins.fit(data, max_bins)
-    search, blocks = SplitSearch(bins), _binned_blocks(data, bins).persist(StorageLevel.MEMORY_AND_DISK)
+    search = SplitSearch(bins)
 
     def fit(candidates: Sequence[Boosting]) -> list[Booster]:
         models = [Growth(n, settings, data.counts, search) for n, settings in enumerate(candidates)]
@@ -165,35 +163,14 @@ def binned(data: ModelData, max_bins: int) -> Iterator[Callable[[Sequence[Boosti
         in_parallel(spark, lambda job: _boost(spark, blocks, by_size[job::jobs], bins.offsets), range(jobs))
         return [Booster(bins, model.base_margin, model.finished) for model in models]
 
-    try:
-        shared_folder(spark)
-        blocks.checkpoint()
-        blocks.count()
+    with binned_blocks(data, bins) as blocks:
         yield fit
-    finally:
-        release(spark, blocks)
-
-
-def _binned_blocks(data: ModelData, bins: Bins) -> RDD:
-    """The training rows as blocks of codes. They form an RDD because the loop makes hundreds of
-    small jobs over them, each of which would cost more to plan as a query than to run."""
-    ship_package(data.rows.sparkSession)
-
-    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            is_fraud, tickets = batch[LABEL].to_numpy() == 1, batch["ticket"].to_numpy()
-            block = Block(bins.encode(to_matrix(batch[INPUTS])), is_fraud, np.uint32(tickets), {})
-            yield pa.record_batch({"block": [pickle.dumps(block)]})
-
-    rows = data.training_partitions(MIN_PARTITION_ROWS)
-    rows = rows.select(INPUTS, LABEL, draw(F.col(ID), "boosting", 0).alias("ticket"))
-    return rows.mapInArrow(pack, "block binary").rdd.map(lambda row: pickle.loads(row.block))
 
 
 def _boost(spark: SparkSession, blocks: RDD, models: Sequence[Growth], offsets: np.ndarray) -> None:
     """Make passes over the blocks until every model is complete."""
     interval = max(MIN_PASSES_PER_UPDATE, int(MAX_PASSES_PER_UPDATE / math.sqrt(len(models))))
-    lineage: list[RDD] = []
+    blocks, lineage = blocks.map(lambda block: (block, {})), []
     try:
         for step in count(1):
             if not (models := [model for model in models if not model.is_complete]):
@@ -218,8 +195,5 @@ def _boost(spark: SparkSession, blocks: RDD, models: Sequence[Growth], offsets:
 def _sum_over(blocks: RDD, requests: Sequence[Request], offsets: np.ndarray) -> Sums:
     """One pass: every task sums its own rows, and the sums are added in as many stages as they need."""
     histograms = sum(len(open_leaves) for request in requests for _, open_leaves in request.growing)
-    size = max(histograms, 1) * offsets[-1] * np.dtype(np.complex64).itemsize
-    fan_in = min(max(MAX_MERGED_BYTES // size, 2), MAX_MERGED_SUMS)
-    stages = max(1, math.ceil(math.log(blocks.getNumPartitions(), fan_in)))
-    parts = blocks.mapPartitions(partial(sum_gradients, requests=requests, offsets=offsets))
-    return parts.treeReduce(Sums.plus, stages)
+    size = histograms * offsets[-1] * np.dtype(np.complex64).itemsize
+    return summed(blocks, partial(sum_gradients, requests=requests, offsets=offsets), size)

@@ -1,78 +1,125 @@
 """Labelled, split payments in the form that every learner takes."""
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, field, replace
+from dataclasses import dataclass, replace
 from functools import cached_property
 from itertools import chain
-from threading import Lock
+from typing import Protocol
 
-from pyspark.ml import Pipeline
-from pyspark.sql import DataFrame
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillwatch.models.ensemble import INPUTS
-from tillwatch.operators.encoding import BASELINE_CATEGORICAL, BASELINE_NUMERIC, baseline_encoder
-from tillwatch.operators.features import INDICATORS, align_features, indicators_of
+from tillwatch.batches import to_arrays
+from tillwatch.models.ensemble import INPUTS, MAX_NODES, PROBABILITY, Ensemble
+from tillwatch.operators.encoding import BASELINE_CATEGORICAL, BASELINE_NUMERIC, baseline_filler
+from tillwatch.operators.features import INDICATORS, indicators_of
 from tillwatch.operators.quantiles import medians
 from tillwatch.operators.splits import ClassCounts, class_counts
-from tillwatch.runtime import collect_bounded, partition_count
+from tillwatch.runtime import collect_bounded, constant, partition_count, share
 from tillwatch.schema import ID, LABEL
-from tillwatch.sources.scratch import materialize, shared_folder
+from tillwatch.sources.scratch import materialize
 
-MAX_INDICATORS = 4_096
+CODED = "coded"
 MAX_PARTITION_ROWS = 2_000_000
 
 
+class Classifier(Protocol):
+    """A fitted model."""
+
+    def score(self, rows: DataFrame) -> DataFrame:
+        """Add ``fraud_proba`` to the rows."""
+
+
 @dataclass(frozen=True)
 class Layout:
-    """The inputs of a model: numeric features, then the indicators of one category after another."""
+    """The inputs of a model: numeric features, then the indicators of one category after another.
+
+    Rows are held ``coded``: the numeric features, then one number per category, which is the level's place
+    from 1, or 0 for none. A row's size thus does not depend on the number of levels.
+    """
 
     numeric: tuple[str, ...]
     indicators: tuple[tuple[str, ...], ...] = ()
 
-    @property
+    @cached_property
     def names(self) -> tuple[str, ...]:
         """All input names, in order."""
         return (*self.numeric, *chain(*self.indicators))
 
+    @property
+    def places(self) -> dict[str, tuple[int, int]]:
+        """For each input its position in a coded row and, for an indicator, the code that sets it."""
+        return {name: (position, 0) for position, name in enumerate(self.numeric)} | {
+            name: (position, code)
+            for position, levels in enumerate(self.indicators, start=len(self.numeric))
+            for code, name in enumerate(levels, start=1)
+        }
+
+    def coded(self, spark: SparkSession) -> Column:
+        """A row of a feature table in coded form. Levels that the layout lacks count as none."""
+        numbers, categories = F.array(*self.numeric).cast("array<double>"), len(self.indicators)
+        if not categories:
+            return numbers
+        sizes = list(map(len, self.indicators))
+        starts, levels = np.cumsum(sizes) - sizes, share(spark, pa.array(chain(*self.indicators)))
+
+        @F.arrow_udf("array<double>")
+        def level_codes(held: pa.Array) -> pa.Array:
+            found = pc.index_in(held.flatten(), levels.value)
+            rows, place = pc.list_parent_indices(held).filter(found.is_valid()), found.drop_null().to_numpy()
+            category, codes = np.searchsorted(starts, place, "right") - 1, np.zeros((len(held), categories))
+            codes[rows.to_numpy(), category] = 1 + place - starts[category]
+            return to_arrays(codes)
+
+        return F.concat(numbers, level_codes(INDICATORS))
+
+    def inputs(self, names: Sequence[str] | None = None) -> Column:
+        """A coded row spread over the named inputs, by default all of them."""
+        places, names = self.places, names or self.names
+        wanted = constant([places[name] for name in names], "array<array<int>>")
+
+        def value(row: Column, place: Column) -> Column:
+            return F.when(place[1] == 0, row[place[0]]).otherwise((row[place[0]] == place[1]).cast("double"))
+
+        # The row is bound by a lambda, or Catalyst would compute it anew for every input.
+        return F.transform(F.array(CODED), lambda row: F.transform(wanted, lambda place: value(row, place)))[0]
+
 
 @dataclass(frozen=True)
 class ModelData:
-    """Rows of id, label, ``split`` and ``inputs``. Everything fitted comes from the training rows.
+    """Rows of id, label, ``split`` and ``coded``. Everything fitted comes from the training rows.
 
-    ``fills`` holds the values that replaced gaps, or None while the inputs may still have gaps.
+    ``fills`` holds the values that replaced gaps, or None while the rows may still have gaps.
     """
 
     rows: DataFrame
     layout: Layout
     fills: Mapping[str, float] | None = None
-    _checkpoints: dict[int, DataFrame] = field(default_factory=dict, init=False, repr=False)
-    _lock: Lock = field(default_factory=Lock, init=False, repr=False)
 
     @classmethod
     def from_features(
         cls, features: DataFrame, numeric: Sequence[str], categories: Sequence[str]
     ) -> "ModelData":
-        """Align a split feature table to its numeric columns and the levels of its training rows."""
+        """Code a split feature table by its numeric columns and all levels of its training rows."""
         train = features.where(F.col("split") == "train")
         seen = train.select(F.explode(INDICATORS)).distinct()
         groups: dict[str, list[str]] = {category: [] for category in categories}
-        for (name,) in sorted(collect_bounded(seen, MAX_INDICATORS, "levels to fit a model on")):
+        for (name,) in sorted(collect_bounded(seen, MAX_NODES, "inputs, which no stored model can list")):
             groups[max((c for c in categories if name.startswith(f"{c}_")), key=len)].append(name)
         layout = Layout(tuple(numeric), tuple(tuple(names) for names in groups.values() if names))
-        inputs = align_features(layout.names, numeric).alias(INPUTS)
-        return cls(features.select(ID, LABEL, "split", inputs), layout)
+        coded = layout.coded(features.sparkSession).alias(CODED)
+        return cls(materialize(features.select(ID, LABEL, "split", coded)), layout)
 
     @classmethod
     def baseline(cls, payments: DataFrame) -> "ModelData":
         """Encode split payments without their history, learning the encoding on the training rows."""
-        # The layout takes the place of the encoder's last stage, which learns the same levels.
-        fill_and_scale = Pipeline(stages=baseline_encoder().getStages()[:-1])
-        filled = fill_and_scale.fit(payments.where(F.col("split") == "train")).transform(payments)
+        filled = baseline_filler(payments.where(F.col("split") == "train")).transform(payments)
         levels = indicators_of(BASELINE_CATEGORICAL).alias(INDICATORS)
         encoded = filled.select(ID, LABEL, "split", *BASELINE_NUMERIC, levels)
-        data = cls.from_features(materialize(encoded), BASELINE_NUMERIC, BASELINE_CATEGORICAL)
-        return replace(data, fills={})
+        return replace(cls.from_features(encoded, BASELINE_NUMERIC, BASELINE_CATEGORICAL), fills={})
 
     @property
     def train(self) -> DataFrame:
@@ -84,6 +131,11 @@ class ModelData:
         """The held-out rows."""
         return self.rows.where(F.col("split") == "test")
 
+    @property
+    def aligned(self) -> "ModelData":
+        """The same data with every input spelled out in ``inputs``, as explanations and distances need."""
+        return replace(self, rows=self.rows.withColumn(INPUTS, self.layout.inputs()))
+
     @cached_property
     def counts(self) -> ClassCounts:
         """The class sizes among the training rows."""
@@ -97,14 +149,14 @@ class ModelData:
         """The same data with every gap filled by the exact training median."""
         if self.fills is not None:
             return self
-        numeric, inputs = self.layout.numeric, F.col(INPUTS)
-        values = {name: inputs[place] for place, name in enumerate(numeric)}
+        numeric, coded = self.layout.numeric, F.col(CODED)
+        values = {name: coded[place] for place, name in enumerate(numeric)}
         fills = medians(self.train.select(*(values[name].alias(name) for name in numeric)), numeric)
         filled = F.concat(
             F.array(*(F.coalesce(values[name], F.lit(fills[name])) for name in numeric)),
-            F.slice(inputs, len(numeric) + 1, len(self.layout.names) - len(numeric)),
+            F.slice(coded, len(numeric) + 1, len(self.layout.indicators)),
         )
-        return ModelData(self.rows.withColumn(INPUTS, filled), self.layout, fills)
+        return ModelData(self.rows.withColumn(CODED, filled), self.layout, fills)
 
     def training_partitions(self, least_rows: int) -> DataFrame:
         """The training rows, spread evenly by id and sorted, so that a fit does not depend on how
@@ -113,10 +165,10 @@ class ModelData:
         partitions = partition_count(spark, self.counts.total, least_rows, MAX_PARTITION_ROWS)
         return self.train.repartition(max(partitions, 2), ID).sortWithinPartitions(ID)
 
-    def training_checkpoint(self, least_rows: int) -> DataFrame:
-        """``training_partitions`` without lineage, written once for all the fits that iterate over it."""
-        with self._lock:
-            if least_rows not in self._checkpoints:
-                shared_folder(self.rows.sparkSession)
-                self._checkpoints[least_rows] = self.training_partitions(least_rows).checkpoint()
-            return self._checkpoints[least_rows]
+    def predict(self, model: Classifier) -> DataFrame:
+        """The id, label, split and ``fraud_proba`` of every row."""
+        rows = self.rows
+        if isinstance(model, Ensemble):
+            model = model.trimmed()
+            rows = rows.withColumn(INPUTS, self.layout.inputs(model.feature_columns))
+        return model.score(rows).select(ID, LABEL, "split", PROBABILITY)

@@ -73,6 +73,11 @@ class Ensemble:
             raise ValueError(f"an ensemble may have at most {MAX_NODES} nodes")
         return share(spark, self)
 
+    def trimmed(self) -> "Ensemble":
+        """The same model with only the first input and those that a tree tests, which is cheaper to feed."""
+        used = {self.feature_columns[0], *(node.feature for tree in self.trees for node in tree)}
+        return replace(self, feature_columns=tuple(name for name in self.feature_columns if name in used))
+
     def with_fills(self, fills: Mapping[str, float]) -> "Ensemble":
         """The ensemble that treats a missing value as this one treats the value it is filled with."""
 

@@ -4,27 +4,24 @@ A row's gradient and curvature are held as the real and imaginary part of one nu
 single scatter adds both.
 """
 
-import gc
 from collections.abc import Iterable, Mapping, Sequence
+from dataclasses import dataclass
 from functools import cache
 from typing import NamedTuple
 
 import numpy as np
 
+from tillwatch.models.bins import Block
+
 # Split number n, counted from 1, moves rows from ``leaf`` to the new leaf n if their code in
-# ``column`` is ``low`` to ``high``: (leaf, column, low, high).
-Split = tuple[int, int, int, int]
+# ``column`` is ``low`` to ``high``: (leaf, (column, low, high)).
+Split = tuple[int, tuple[int, int, int]]
 # A tree that is finished: its splits and the value of each leaf.
 ValuedTree = tuple[Sequence[Split], Sequence[float]]
+# A block with the margins that each model has given its rows so far.
+ScoredBlock = tuple[Block, Mapping[int, np.ndarray]]
 
-
-class Block(NamedTuple):
-    """A batch of binned training rows, with the margins that each model has given them so far."""
-
-    codes: np.ndarray
-    is_fraud: np.ndarray
-    tickets: np.ndarray
-    margins: dict[int, np.ndarray]
+MAX_JOINT_CELLS = 1 << 16
 
 
 class Request(NamedTuple):
@@ -42,123 +39,145 @@ class Request(NamedTuple):
     growing: Sequence[tuple[Sequence[Split], Sequence[int]]]
 
 
-class Sums(NamedTuple):
+@dataclass(frozen=True)
+class Sums:
     """The answer to a list of requests: a histogram per open leaf, and a sum per leaf of each oldest tree."""
 
     histograms: np.ndarray
     leaves: np.ndarray
 
-    def plus(self, other: "Sums") -> "Sums":
-        """The sums over the rows of both."""
+    def __add__(self, other: "Sums") -> "Sums":
         return Sums(self.histograms + other.histograms, self.leaves + other.leaves)
 
 
 class Router:
-    """Sends the rows of a block down trees."""
+    """Sends the rows of a block down trees. A set of rows is an integer with one bit per row."""
 
     def __init__(self, codes: np.ndarray):
-        self.codes, self.tests = codes, {}
-        self.everyone = np.ones(codes.shape[1], np.uint8)
+        self.height = codes.shape[1]
+
+        @cache
+        def passing(column: int, low: int, high: int) -> int:
+            inside = (codes[column] >= low) & (codes[column] <= high)
+            return int.from_bytes(np.packbits(inside, bitorder="little"), "little")
+
+        self.passing = passing
 
     def leaves(self, splits: Sequence[Split]) -> np.ndarray:
         """The leaf that each row reaches."""
-        steps = np.arange(len(splits) + 1, dtype=np.min_scalar_type(len(splits)))
-        leaves, members = np.zeros(len(self.everyone), steps.dtype), [self.everyone]
-        for leaf, column, low, high in splits:
-            if (passes := self.tests.get((column, low, high))) is None:
-                inside = (self.codes[column] >= low) & (self.codes[column] <= high)
-                passes = self.tests[column, low, high] = inside.view(np.uint8)
-            moved = members[leaf] & passes
-            leaves += moved * steps[len(members) - leaf]
-            members[leaf] = members[leaf] ^ moved
-            members.append(moved)
+        members = [(1 << self.height) - 1]
+        for leaf, test in splits:
+            members.append(members[leaf] & self.passing(*test))
+            members[leaf] ^= members[-1]
+        leaves = np.zeros(self.height, np.min_scalar_type(len(splits)))
+        # The upper half of the leaves has the next digit of the number; then it is folded onto the lower.
+        for digit in reversed(range(len(splits).bit_length())):
+            upper = 0
+            while len(members) > 1 << digit:
+                upper |= (rows := members.pop())
+                members[len(members) - (1 << digit)] |= rows
+            packed = np.frombuffer(upper.to_bytes((self.height + 7) // 8, "little"), np.uint8)
+            leaves += leaves + np.unpackbits(packed, count=self.height, bitorder="little")
         return leaves
 
     def margins(self, start: float | np.ndarray, trees: Iterable[ValuedTree]) -> np.ndarray:
         """The margins after adding ``trees`` to those at the start."""
-        margins = np.full(self.codes.shape[1], start, float)
+        margins, shift = np.full(self.height, start, float), 0.0
         for splits, values in trees:
-            margins += np.take(values, self.leaves(splits)) if splits else values[0]
-        return margins
+            if splits:
+                margins += np.array(values).take(self.leaves(splits))
+            else:
+                shift += values[0]
+        return margins + shift
 
 
-def apply_trees(block: Block, updates: Mapping[int, Sequence[ValuedTree]]) -> Block:
+def apply_trees(scored: ScoredBlock, updates: Mapping[int, Sequence[ValuedTree]]) -> ScoredBlock:
     """Add trees to the stored margins of the given models, and forget all other models."""
+    block, margins = scored
     router = Router(block.codes)
-    margins = {
-        model: router.margins(block.margins.get(model, 0.0), trees).astype(np.float32)
-        for model, trees in updates.items()
-    }
-    return block._replace(margins=margins)
-
-
-def sum_gradients(blocks: Iterable[Block], requests: Sequence[Request], offsets: np.ndarray) -> list[Sums]:
-    """Answer all requests for one partition. Sums are taken in double precision and sent in single."""
-    _freeze_imports()
-    total = None
-    for block in blocks:
-        router, cells = Router(block.codes), block.codes + offsets[:-1, None]
-        parts = [_block_sums(block, router, cells, offsets[-1], request) for request in requests]
-        sums = Sums(*map(np.concatenate, zip(*parts)))
-        total = total.plus(sums) if total else sums
-    return [Sums(*map(np.complex64, total))] if total else []
-
-
-@cache
-def _freeze_imports() -> None:
-    """A Python worker collects garbage after every task. Leaving the imported modules out of that
-    saves more time than a short task takes."""
-    gc.freeze()
-
-
-def _block_sums(block: Block, router: Router, cells: np.ndarray, width: int, request: Request) -> Sums:
-    """One model's sums over a block; ``cells`` holds the codes as places in a histogram."""
-    sampled = block.tickets * np.uint32(request.salt) <= request.sample_limit
-    weights = sampled * (1 + block.is_fraud * np.float32(request.fraud_weight - 1))
-    margins = router.margins(block.margins.get(request.model, 0.0), request.unapplied)
-    gradients = _gradients(margins, block.is_fraud, weights)
-    (oldest, oldest_open), *younger = request.growing
-    routed = [(router.leaves(oldest), oldest_open)]
-    routed += [(router.leaves(splits), open_leaves) for splits, open_leaves in younger if open_leaves]
-    leaf_sums = np.zeros(len(oldest) + 1, complex)
-    np.add.at(leaf_sums, routed[0][0], gradients)
-    return Sums(_histograms(routed, cells, width, gradients, sampled), leaf_sums)
+    return block, {model: np.float32(router.margins(margins.get(model, 0.0), trees)) for model, trees in updates.items()}
+
+
+def sum_gradients(scored: ScoredBlock, requests: Sequence[Request], offsets: np.ndarray) -> Sums:
+    """Answer all requests for one block. Sums are taken in double precision and sent in single."""
+    (block, margins), histograms, leaf_sums = scored, [], []
+    router, cells, labels = Router(block.codes), block.codes + offsets[:-1, None], np.float32(block.is_fraud)
+    for request in requests:
+        sampled = block.tickets * np.uint32(request.salt) <= request.sample_limit
+        weights = sampled * (1 + labels * np.float32(request.fraud_weight - 1))
+        gradients = _gradients(router.margins(margins.get(request.model, 0.0), request.unapplied), labels, weights)
+        (oldest, oldest_open), *younger = request.growing
+        routed = [_Routed(router.leaves(oldest), len(oldest) + 1, oldest_open)]
+        routed += [_Routed(router.leaves(splits), len(splits) + 1, leaves) for splits, leaves in younger if leaves]
+        leaf_sums.append(np.zeros(routed[0].size, complex))
+        np.add.at(leaf_sums[-1], routed[0].leaves, gradients)
+        histograms += _histograms([tree for tree in routed if tree.open_leaves], cells, offsets[-1], gradients, sampled)
+    stacked = np.concatenate([np.empty((0, offsets[-1])), *histograms], dtype=np.complex64)
+    return Sums(stacked, np.concatenate(leaf_sums, dtype=np.complex64))
+
+
+class _Routed(NamedTuple):
+    """A growing tree: the leaf of each row, the number of leaves, and those that may still be split."""
+
+    leaves: np.ndarray
+    size: int
+    open_leaves: Sequence[int]
 
 
 def _histograms(
-    routed: Sequence[tuple], cells: np.ndarray, width: int, gradients: np.ndarray, sampled: np.ndarray
+    routed: list[_Routed], cells: np.ndarray, width: int, gradients: np.ndarray, sampled: np.ndarray
+) -> list[np.ndarray]:
+    """For each tree, oldest first, a histogram per open leaf.
+
+    The young trees have so few leaves that one scatter by the combination of their leaves serves them all.
+    """
+    if not routed:
+        return []
+    budget, older, young = min(cells.size // 4, MAX_JOINT_CELLS), list(routed), []
+    starts, size = np.zeros(len(gradients), np.intp), width
+    while older and size * older[-1].size <= max(budget, width):
+        young.append(older.pop())
+        if young[-1].size > 1:
+            starts += young[-1].leaves * np.intp(size)
+            size *= young[-1].size
+    joint, found = _scatter(cells, starts, gradients, size), []
+    for tree in reversed(young):
+        joint = joint.reshape(tree.size, -1, width)
+        found.append(joint.sum(axis=1)[tree.open_leaves])
+        joint = joint.sum(axis=0)
+    return [_own_histograms(tree, joint.ravel(), cells, gradients, sampled) for tree in older] + found
+
+
+def _own_histograms(
+    tree: _Routed, overall: np.ndarray, cells: np.ndarray, gradients: np.ndarray, sampled: np.ndarray
 ) -> np.ndarray:
-    """A histogram per open leaf, from each tree's leaf per row and its open leaves.
+    """One tree's histograms. It has a slot per open leaf and one for all closed leaves.
 
-    A tree gets a slot per open leaf and one for all its closed leaves. The slot with the most rows is not
-    summed: it is what the others leave of the overall histogram.
+    The slot with the most rows is not summed: it is what the others leave of the overall histogram.
     """
-    rows, slots, spans, used = [], [], [], 0
-    for leaves, open_leaves in routed:
-        closed = used + len(open_leaves)
-        slot_of_leaf = np.full(max([int(leaves.max()), *open_leaves]) + 1, closed)
-        slot_of_leaf[open_leaves] = range(used, closed)
-        slot = slot_of_leaf.take(leaves)
-        fullest = np.bincount(slot[::16]).argmax()
-        rows.append(np.flatnonzero(sampled & (slot != fullest)))
-        slots.append(slot.take(rows[-1]))
-        spans.append((used, closed, fullest))
-        used = closed + 1
-    rows, starts = np.concatenate(rows), np.concatenate(slots) * width
-    values, overall, flat = gradients.take(rows), np.zeros(width, complex), np.zeros(used * width, complex)
+    closed, width = len(tree.open_leaves), len(overall)
+    slot_of_leaf = np.full(tree.size, closed)
+    slot_of_leaf[tree.open_leaves] = np.arange(closed)
+    slots = slot_of_leaf.take(tree.leaves)
+    fullest = np.bincount(slots[::16]).argmax()
+    rows = np.flatnonzero(sampled & (slots != fullest))
+    columns = (column.take(rows) for column in cells)
+    histograms = _scatter(columns, slots.take(rows) * width, gradients.take(rows), (closed + 1) * width).reshape(-1, width)
+    histograms[fullest] = overall - histograms.sum(axis=0)
+    return histograms[:closed]
+
+
+def _scatter(cells: Iterable[np.ndarray], starts: np.ndarray, gradients: np.ndarray, size: int) -> np.ndarray:
+    sums = np.zeros(size, complex)
     for column in cells:
-        np.add.at(overall, column, gradients)
-        np.add.at(flat, column.take(rows) + starts, values)
-    histograms = flat.reshape(used, width)
-    for first, closed, fullest in spans:
-        histograms[fullest] = overall - histograms[first : closed + 1].sum(axis=0)
-    return np.concatenate([histograms[first:closed] for first, closed, _ in spans])
+        np.add.at(sums, column + starts, gradients)
+    return sums
 
 
-def _gradients(margins: np.ndarray, is_fraud: np.ndarray, weights: np.ndarray) -> np.ndarray:
+def _gradients(margins: np.ndarray, labels: np.ndarray, weights: np.ndarray) -> np.ndarray:
     """The first and second derivative of each row's weighted logistic loss."""
-    probability = 1 / (1 + np.exp(np.minimum(-margins, 30, dtype=np.float32)))
+    probability = 1 / (1 + np.exp(np.minimum(-np.float32(margins), 30)))
     gradients = np.empty(len(margins), complex)
-    gradients.real = weights * (probability - is_fraud)
+    gradients.real = weights * (probability - labels)
     gradients.imag = weights * probability * (1 - probability)
     return gradients

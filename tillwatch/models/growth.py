@@ -23,8 +23,8 @@ LEAF_RECORD = np.dtype(
     [("parent", "i4"), ("candidate", "i4"), ("gain", "f8"), ("value", "f8"), ("cover", "f8")]
 )
 
-# The best split of a leaf: its candidate, its gain, and the gradient sum of the rows that it moves away.
-Choice = tuple[int, float, complex]
+# The best split of a leaf: its candidate, its gain, and the gradient sums of the rows that stay and that move.
+Choice = tuple[int, float, complex, complex]
 
 
 @dataclass
@@ -43,10 +43,10 @@ class SplitSearch:
     """Finds the best split of many leaves from their histograms."""
 
     def __init__(self, bins: Bins):
-        self.candidates, self.offsets, self.inputs = bins.candidates, bins.offsets, len(bins.layout.names)
+        self.tests = [candidate[:3] for candidate in bins.candidates]
+        self.offsets, self.inputs = bins.offsets, len(bins.layout.names)
         column, low, high, self.places, _ = map(np.array, zip(*bins.candidates))
-        start = bins.offsets[column]
-        self.bounds = start + low, start + high + 1, start, bins.offsets[column + 1]
+        self.columns, self.bounds = column, (bins.offsets[column] + low, bins.offsets[column] + high + 1)
         self.sorts_gaps_lowest = (low == 0) | (column >= len(bins.edges))
 
     def choose(self, trees: Sequence[Sapling], histograms: np.ndarray) -> list[Choice]:
@@ -65,9 +65,9 @@ class SplitSearch:
 
         running = np.zeros((len(leaves), self.offsets[-1] + 1), complex)
         np.cumsum(histograms[: len(leaves)], axis=1, dtype=complex, out=running[:, 1:])
-        before, through, first, last = (running.take(bound, axis=1) for bound in self.bounds)
-        moved, whole = through - before, last - first
-        kept, penalty = whole - moved, setting("l2_penalty") + NEGLIGIBLE
+        moved = running.take(self.bounds[1], axis=1) - running.take(self.bounds[0], axis=1)
+        whole = np.diff(running.take(self.offsets, axis=1))
+        kept, penalty = whole.take(self.columns, axis=1) - moved, setting("l2_penalty") + NEGLIGIBLE
         gains = _loss_reduction(moved, penalty) + _loss_reduction(kept, penalty)
         gains -= _loss_reduction(whole[:, :1], penalty)
         is_heavy = np.minimum(moved.imag, kept.imag) >= np.maximum(setting("min_child_weight"), NEGLIGIBLE)
@@ -76,7 +76,7 @@ class SplitSearch:
         for tree, end, count in zip(trees, np.cumsum(counts), counts):
             if tree.settings.symmetric:
                 best[end - count : end] = gains[end - count : end].sum(axis=0).argmax()
-        return zip(best.tolist(), gains[leaves, best].tolist(), moved[leaves, best].tolist())
+        return zip(best.tolist(), *(values[leaves, best].tolist() for values in (gains, kept, moved)))
 
 
 class Growth:
@@ -126,13 +126,17 @@ class Growth:
         """Grow by one pass, taking this model's share from the front of what the pass found."""
         oldest = self.growing[0]
         sums = list(islice(leaf_sums, len(oldest.records)))
+        least_gain, least_cover = self.settings.min_split_gain + NEGLIGIBLE, 2 * self.settings.min_child_weight
         for tree in self.growing:
             children = []
-            for leaf, (candidate, gain, moved) in zip(tree.open_leaves, choices):
-                if gain <= self.settings.min_split_gain + NEGLIGIBLE:
+            for leaf, (candidate, gain, kept, moved) in zip(tree.open_leaves, choices):
+                if gain <= least_gain:
                     continue
-                children += [leaf, len(tree.records)]
-                tree.splits.append((leaf, *self.search.candidates[candidate][:3]))
+                if kept.imag >= least_cover:
+                    children.append(leaf)
+                if moved.imag >= least_cover:
+                    children.append(len(tree.records))
+                tree.splits.append((leaf, self.search.tests[candidate]))
                 tree.records.append((leaf, candidate, gain, 0.0, 0.0))
                 if tree is oldest:
                     sums[leaf] -= moved

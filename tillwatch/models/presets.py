@@ -3,13 +3,22 @@
 from dataclasses import replace
 
 from tillwatch.models.boosting import Boosting
-from tillwatch.models.mllib import Forest, Logistic
-from tillwatch.models.pruned_forest import PrunedForest
+from tillwatch.models.forest import Forest
+from tillwatch.models.logistic import Logistic
 from tillwatch.models.search import Grid, Range
 
+# Models that are saved cut each number into this many bins; studies and searches use the learners' 32.
+FINE_BINS = 255
+
 # The model that the training job ships.
 PRODUCTION = Boosting(
-    trees=450, max_depth=4, learning_rate=0.05, row_sample=0.9, column_sample=0.9, weighting="ratio"
+    trees=450,
+    max_depth=4,
+    learning_rate=0.05,
+    row_sample=0.9,
+    column_sample=0.9,
+    weighting="ratio",
+    max_bins=FINE_BINS,
 )
 
 # Baseline models, on features without history.
@@ -27,7 +36,7 @@ GRIDS = {
         {"c": [0.01, 0.1, 1.0, 10.0], "weighting": ["none", "balanced", "0.3/0.7", "0.2/0.8"]},
     ),
     "forest": Grid(
-        PrunedForest(),
+        Forest(),
         {
             "trees": [200, 400],
             "max_depth": [0, 10, 20],
@@ -74,13 +83,13 @@ TREE_MODELS = {
     "boosted_trees": TUNED,
     "random_forest": Forest(trees=300, max_depth=12, weighting="balanced"),
     "extra_trees": Forest(trees=300, weighting="balanced", bootstrap=False),
-    "hist_boosting": Boosting(trees=100, max_depth=10, learning_rate=0.1, max_bins=255),
+    "hist_boosting": Boosting(trees=100, max_depth=10, learning_rate=0.1, max_bins=FINE_BINS),
     "symmetric_boosting": Boosting(
         trees=400, max_depth=6, learning_rate=0.05, min_child_weight=0, l2_penalty=3, symmetric=True
     ),
 }
 SEARCH_SPACE = {
-    "trees": Range(200, 1500, logarithmic=True),
+    "trees": Range(200, 1500),
     "max_depth": Range(2, 10),
     "learning_rate": Range(0.01, 0.3),
     "min_split_gain": Range(0.0, 10.0),

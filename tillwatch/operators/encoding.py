@@ -4,9 +4,11 @@ MLlib has stages of similar names, but its imputer takes an approximate median a
 scaler divides by the sample deviation, and its indexer collects every level.
 """
 
-from collections.abc import Sequence
+import math
+from collections.abc import Callable, Sequence
+from functools import cached_property
 
-from pyspark.ml import Estimator, Model, Pipeline, Transformer
+from pyspark.ml import Estimator, Model, PipelineModel, Transformer
 from pyspark.ml.param import Param, Params
 from pyspark.ml.param.shared import HasInputCols
 from pyspark.ml.util import (
@@ -20,15 +22,18 @@ from pyspark.sql import functions as F
 
 from tillwatch.functions.numbers import finite, flag
 from tillwatch.functions.times import instant_of, utc_time_parts
-from tillwatch.operators.columns import check_columns, column_roles, long_form, without_nulls
+from tillwatch.operators.columns import check_columns, column_roles, long_form, long_numbers, without_nulls
 from tillwatch.operators.features import INDICATORS, indicator
 from tillwatch.operators.ordering import with_position
-from tillwatch.operators.quantiles import medians
+from tillwatch.operators.quantiles import MEDIAN, exact_quantiles, medians, value_counts
+from tillwatch.runtime import constant, in_parallel
 from tillwatch.schema import CATEGORIES, FLAGS, MEASURES, TIME
 from tillwatch.sources.scratch import materialize
 
 BASELINE_NUMERIC = (*MEASURES, "tx_hour", "tx_dayofweek", "tx_month")
 BASELINE_CATEGORICAL = (*CATEGORIES, *FLAGS)
+# A column with more levels than this is encoded by a join instead of a search in a constant list.
+LISTED_LEVELS = 256
 
 
 def level_counts(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -56,7 +61,10 @@ def level_counts(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 def one_hot_vocabulary(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Every level of every column, with its indicator's name and position. No level is dropped."""
-    counts = materialize(level_counts(rows, columns))
+    return _vocabulary(materialize(level_counts(rows, columns)))
+
+
+def _vocabulary(counts: DataFrame) -> DataFrame:
     return with_position(counts, "position", ["column_no", "magnitude", "level"], start=0).select(
         "column_name",
         "level",
@@ -119,9 +127,12 @@ class ModeImputer(_ColumnStage, Estimator):
     """Learns each column's commonest value, the smallest on ties."""
 
     def _fit(self, dataset: DataFrame) -> ModeImputerModel:
-        commonest = F.min_by("level", F.struct(-F.col("n"), "magnitude", "level"))
-        modes = level_counts(dataset, self.getInputCols()).groupBy("column_name").agg(commonest)
-        return ModeImputerModel(dict(modes.collect()))
+        return _modes(level_counts(dataset, self.getInputCols()))
+
+
+def _modes(counts: DataFrame) -> ModeImputerModel:
+    commonest = F.min_by("level", F.struct(-F.col("n"), "magnitude", "level"))
+    return ModeImputerModel(dict(counts.groupBy("column_name").agg(commonest).collect()))
 
 
 class StandardizerModel(_FittedColumns):
@@ -145,20 +156,32 @@ class OneHotModel(_ColumnStage, Model):
     """Looks up each row's levels in a fitted vocabulary.
 
     It adds their names (``indicators``) and positions (``active``), and counts the values that the
-    vocabulary lacks (``unseen``). The vocabulary stays a written table, so Spark broadcasts it only
-    while it is small and joins it by shuffle beyond that.
+    vocabulary lacks (``unseen``). The vocabulary stays a written table. Each column is looked up in its
+    own levels, so one with few values, such as a flag, never causes a join.
     """
 
     def __init__(self, columns: Sequence[str] = (), vocabulary: DataFrame | None = None):
         super().__init__(columns)
         self.vocabulary = vocabulary
 
+    @cached_property
+    def _listed(self) -> dict[str, dict[str, int]]:
+        """The positions of the levels, for each column that has few."""
+        sizes = dict(self.vocabulary.groupBy("column_name").count().collect())
+        listed = {name: {} for name in self.getInputCols() if sizes.get(name, 0) <= LISTED_LEVELS}
+        for row in self.vocabulary.where(F.col("column_name").isin(list(listed))).collect():
+            listed[row.column_name][row.level] = row.position
+        return listed
+
     def _transform(self, dataset: DataFrame) -> DataFrame:
         positions = {name: f"_position_{name}" for name in self.getInputCols()}
         for name, position in positions.items():
-            lookup = self.vocabulary.select("feature", "position").toDF("_feature", position)
-            dataset = dataset.join(lookup, indicator(name) == F.col("_feature"), "left")
-            dataset = dataset.drop("_feature")
+            level = F.col(name).cast("string")
+            if name in self._listed:
+                dataset = dataset.withColumn(position, constant(self._listed[name], "map<string,int>")[level])
+            else:
+                own = self.vocabulary.where(F.col("column_name") == name).select("level", "position")
+                dataset = dataset.join(own.toDF("_level", position), level == F.col("_level"), "left").drop("_level")
         known = {name: F.col(position).isNotNull() for name, position in positions.items()}
         return dataset.withColumns(
             {
@@ -207,16 +230,40 @@ class UtcTimeParts(Transformer, DefaultParamsReadable, DefaultParamsWritable):
         return dataset.withColumns(utc_time_parts(instant_of(dataset, TIME)))
 
 
-def preprocess(numeric: Sequence[str], categorical: Sequence[str]) -> list[Estimator]:
-    """Stages that fill and scale the numeric columns and fill and encode the categorical ones."""
-    return [
-        MedianImputer(numeric),
-        Standardizer(numeric),
-        ModeImputer(categorical),
-        OneHot(categorical),
-    ]
+def fill_and_scale(rows: DataFrame, columns: Sequence[str]) -> list[Model]:
+    """Fit a ``MedianImputer`` and the ``Standardizer`` after it, both from one table of value counts."""
+    counts, total = value_counts(long_numbers(rows, columns), ["column_name"]), rows.count()
+    found = exact_quantiles(counts, ["column_name"], MEDIAN).select("column_name", "median")
+    middles = dict.fromkeys(columns, 0.0) | dict(found.collect())
+    # Filled gaps lie at the median, so they add nothing to sums that are measured from there.
+    offset = F.col("value") - constant(middles, "map<string,double>")[F.col("column_name")]
+    sums = counts.groupBy("column_name").agg(*(F.sum(F.col("count") * offset**power) for power in (1, 2)))
+    moments = {name: [middle, 0.0] for name, middle in middles.items()}
+    for name, first, second in sums.collect():
+        moments[name] = [middles[name] + first / total, math.sqrt(max(second / total - (first / total) ** 2, 0))]
+    return [MedianImputerModel(middles), StandardizerModel(moments)]
+
+
+def fill_and_encode(rows: DataFrame, columns: Sequence[str]) -> list[Model]:
+    """Fit a ``ModeImputer`` and the ``OneHot`` after it, both from one table of level counts."""
+    counts = materialize(level_counts(rows, columns))
+    return [_modes(counts), OneHotModel(columns, materialize(_vocabulary(counts)))]
 
 
-def baseline_encoder() -> Pipeline:
+class BaselineEncoder(Estimator):
     """The preprocessing of the baseline models, which know nothing of a user's history."""
-    return Pipeline(stages=[UtcTimeParts(), *preprocess(BASELINE_NUMERIC, BASELINE_CATEGORICAL)])
+
+    def _fit(self, dataset: DataFrame) -> PipelineModel:
+        return _fit_baseline(dataset, fill_and_encode)
+
+
+def baseline_filler(rows: DataFrame) -> PipelineModel:
+    """Fit all of ``BaselineEncoder`` but the vocabulary, for models that keep their own."""
+    return _fit_baseline(rows, lambda timed, columns: [ModeImputer(columns).fit(timed)])
+
+
+def _fit_baseline(rows: DataFrame, fit_levels: Callable[[DataFrame, Sequence[str]], list[Model]]) -> PipelineModel:
+    timed = UtcTimeParts().transform(rows)
+    halves = [(fill_and_scale, BASELINE_NUMERIC), (fit_levels, BASELINE_CATEGORICAL)]
+    numbers, levels = in_parallel(rows.sparkSession, lambda half: half[0](timed, half[1]), halves)
+    return PipelineModel([UtcTimeParts(), *numbers, *levels])

@@ -7,6 +7,8 @@ Categories are not spread over one column per level. A row lists its levels in `
 keeps the schema fixed, and ``align_features`` expands them for a particular model.
 """
 
+import re
+import zlib
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from itertools import groupby
@@ -15,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwatch.functions import signals
-from tillwatch.functions.numbers import finite, flag, ratio_or_zero, zero_non_finite
+from tillwatch.functions.numbers import finite, flag, parse_decimal, ratio_or_zero, zero_non_finite
 from tillwatch.functions.times import (
     COUNTRY_ZONES,
     MICROS_PER_SECOND,
@@ -24,10 +26,10 @@ from tillwatch.functions.times import (
     local_time_parts,
     zone_of,
 )
-from tillwatch.operators.columns import check_columns, with_fields, without_nulls
+from tillwatch.operators.columns import check_columns, named, with_fields, without_nulls
 from tillwatch.operators.history import DEFAULT_WINDOWS, count_column, user_history
 from tillwatch.runtime import constant
-from tillwatch.schema import CATEGORIES, ID, LABEL, NUMERIC_INPUTS, PAYMENT_FIELDS, TIME
+from tillwatch.schema import CATEGORIES, EXTRAS, ID, LABEL, NUMERIC_INPUTS, PAYMENT_FIELDS, TIME
 
 INDICATORS = "indicators"
 LABEL_HISTORY = (
@@ -41,6 +43,12 @@ LABEL_HISTORY = (
 History = Callable[[DataFrame, Sequence[str]], DataFrame]
 
 
+def extra_feature(name: str) -> str:
+    """The feature that an extra column becomes. A checksum tells apart names that are not plain lower case."""
+    plain = re.sub(r"[^a-z0-9_]", "_", name.lower())
+    return f"extra_{name}" if plain == name else f"extra_{plain}_{zlib.crc32(name.encode()):08x}"
+
+
 @dataclass(frozen=True)
 class FeatureSettings:
     """The feature choices that are stored with a model, under the names that bundles use.
@@ -87,7 +95,7 @@ class FeatureSettings:
             "channel_changed",
             "time_since_last",
             *map(count_column, self.rolling_windows),
-            *(f"extra_{name}" for name in self.extra_cols),
+            *map(extra_feature, self.extra_cols),
         ]
 
     def _numeric(self, names: Sequence[str]) -> list[str]:
@@ -149,9 +157,9 @@ def local_calendar(payments: DataFrame, zones: Mapping[str, str] = COUNTRY_ZONES
     )
 
 
-def indicator(column: str) -> Column:
+def indicator(column: str, value: Column | None = None) -> Column:
     """The name ``<column>_<value>`` of the one-hot feature that a row sets; null for null."""
-    return F.concat(F.lit(f"{column}_"), F.col(column).cast("string"))
+    return F.concat(F.lit(f"{column}_"), (named(column) if value is None else value).cast("string"))
 
 
 def indicators_of(columns: Sequence[str]) -> Column:
@@ -188,11 +196,14 @@ def _derive(
 ) -> DataFrame:
     """Every feature of both sets, with nulls for gaps. Catalyst prunes those not selected."""
     check_columns(payments, [TIME])
-    optional = dict.fromkeys([*settings.categories, *settings.extra_cols], "string")
-    cleaned = with_fields(payments, optional | PAYMENT_FIELDS).withColumns(
-        {name: finite(F.col(name)) for name in NUMERIC_INPUTS}
-        | {f"extra_{name}": finite(F.col(name).try_cast("double")) for name in settings.extra_cols}
-        | {TIME: instant_of(payments, TIME)}
+    others = {name: f"_{extra_feature(name)}" for name in settings.categories if name not in PAYMENT_FIELDS}
+    levels = [indicator(name, F.col(others.get(name, name))) for name in settings.categories]
+    widened = payments.withColumns(
+        {extra_feature(name): parse_decimal(_field_text(payments, name)) for name in settings.extra_cols}
+        | {column: _field_text(payments, name) for name, column in others.items()}
+    )
+    cleaned = with_fields(widened, PAYMENT_FIELDS).withColumns(
+        {name: finite(F.col(name)) for name in NUMERIC_INPUTS} | {TIME: instant_of(payments, TIME)}
     )
     rows = history(cleaned, settings.rolling_windows).withColumns(
         {
@@ -204,10 +215,18 @@ def _derive(
         local_time_parts(F.col("_clock"))
         | _payment_signals(settings)
         | _history_signals()
-        | {INDICATORS: indicators_of(settings.categories)}
+        | {INDICATORS: without_nulls(F.array(*levels).cast("array<string>"))}
     )
 
 
+def _field_text(payments: DataFrame, name: str) -> Column:
+    """A further field as text, from its own column or from the map of extras; null if it is absent."""
+    if name in payments.columns:
+        is_flag = dict(payments.dtypes)[name] == "boolean"
+        return (named(name).cast("int") if is_flag else named(name)).cast("string")
+    return F.col(EXTRAS)[name] if EXTRAS in payments.columns else F.lit(None).cast("string")
+
+
 def _payment_signals(settings: FeatureSettings) -> dict[str, Column]:
     age, distance = F.col("account_age_days"), F.col("shipping_distance_km")
     checks = F.col("avs_match"), F.col("cvv_result")

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tillwatch.functions.numbers import finite, flag
 from tillwatch.functions.times import instant_of, window_micros
 from tillwatch.operators.columns import check_columns, with_fields
-from tillwatch.operators.ordering import Cuts, look_back, with_position
+from tillwatch.operators.ordering import CHUNK, Cuts, look_back, with_position
 from tillwatch.schema import ID, LABEL, LABELLED_FIELDS, ROW, TIME, USER
 from tillwatch.sources.scratch import materialize
 
@@ -73,8 +73,10 @@ def user_history(
         heavy = rows.where(cuts.divides())
         summarised = cuts.look_back(heavy, sums, previous)
         if widths:
-            counts = _counts_by_marks(heavy, keys, widths)
-            summarised = summarised.join(counts, [*keys, "_moment"], "left").fillna(0, list(widths))
+            # The chunk is part of the key, since any number of rows may share a moment or lack one.
+            counts = _counts_by_marks(cuts.with_chunk(heavy), keys, widths)
+            summarised = cuts.with_chunk(summarised).join(counts, [*keys, "_moment", CHUNK], "left")
+            summarised = summarised.fillna(0, list(widths)).drop(CHUNK)
         result = result.unionByName(summarised)
     return result.drop("_moment", "_no_id", "_amount", *_FOLDED_FIELDS)
 
@@ -149,25 +151,25 @@ def _counts_by_frames(keys: Sequence[str], widths: Mapping[str, int]) -> dict[st
 
 
 def _counts_by_marks(rows: DataFrame, keys: Sequence[str], widths: Mapping[str, int]) -> DataFrame:
-    """Window counts per user and moment, for users whose windows span several chunks.
+    """Window counts per user, moment and chunk, for users whose windows span several chunks.
 
-    Each moment puts a weightless mark at the start of each of its windows. One running count over
-    moments and marks then gives every window as the difference between its two ends.
+    Each moment puts a weightless mark at both ends of each of its windows. One running count over
+    payments and marks then gives every window as the difference between its two ends.
     """
-    moments = rows.groupBy(*keys, "_moment").agg(F.count("_amount").alias("n"))
-    offsets = [F.lit(-width).cast("bigint") for width in sorted({0, *widths.values()})]
+    moments = rows.where(_is_timed()).groupBy(*keys, "_moment", CHUNK).agg(F.count("_amount").alias("n"))
+    # Offset 1 stands for the payments themselves, which sort after all marks at their moment.
+    offsets = [F.lit(-width).cast("bigint") for width in sorted({-1, 0, *widths.values()})]
     offset = F.col("offset")
     marks = (
         materialize(moments)
-        .where(_is_timed())
         .withColumn("offset", F.explode(F.array(*offsets)))
-        .withColumn("at", F.col("_moment") + offset)
+        .withColumn("at", F.col("_moment") + F.least(offset, F.lit(0)))
     )
-    counted = look_back(marks, keys, ["at", "offset"], {"older": F.when(offset == 0, F.col("n"))})
+    counted = look_back(marks, keys, ["at", "offset"], {"older": F.when(offset == 1, F.col("n"))})
 
     def older_than(age: int) -> Column:
         return F.max(F.when(offset == -age, F.col("older")))
 
-    return counted.groupBy(*keys, "_moment").agg(
+    return counted.groupBy(*keys, "_moment", CHUNK).agg(
         *((older_than(0) - older_than(width)).alias(name) for name, width in widths.items())
     )

@@ -107,8 +107,10 @@ def _first_copies(points: DataFrame, needed: int) -> DataFrame:
     # Spark applies a rank limit before the shuffle too, so a flood of copies never meets in one task.
     copy_no = F.row_number().over(Window.partitionBy("a", "b").orderBy("id"))
     numbered = digested.select("a", "b", F.col("id").alias("last_id"), copy_no.alias("copy_no"))
-    return (
-        digested.join(materialize(numbered.where(F.col("copy_no") == needed)), ["a", "b"], "left")
+    if not (limits := materialize(numbered.where(F.col("copy_no") == needed))).count():
+        return points
+    return materialize(
+        digested.join(limits, ["a", "b"], "left")
         .where(F.col("last_id").isNull() | (F.col("id") <= F.col("last_id")))
         .select(*_POINT)
     )

@@ -1,6 +1,7 @@
 """Applying a stored model to raw payments, form requests and uploaded files."""
 
 from collections.abc import Mapping, Sequence
+from dataclasses import replace
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame
@@ -16,7 +17,8 @@ from tillwatch.functions.decisions import (
 from tillwatch.functions.draws import DEFAULT_SEED
 from tillwatch.functions.times import COUNTRY_ZONES
 from tillwatch.models.ensemble import INPUTS, PROBABILITY, Ensemble
-from tillwatch.operators.columns import evaluated_once, named
+from tillwatch.operators.columns import evaluated_once, named, with_fields, with_label
+from tillwatch.operators.corrections import with_known_labels
 from tillwatch.operators.explain import with_reasons
 from tillwatch.operators.features import INDICATORS, inputs_as_json
 from tillwatch.operators.history import no_history, user_history
@@ -42,13 +44,40 @@ def with_prediction(scored: DataFrame, threshold: float) -> DataFrame:
 def score_payments(
     payments: DataFrame, bundle: Bundle, zones: Zones = COUNTRY_ZONES, threshold: float | None = None
 ) -> DataFrame:
-    """Every row unchanged, plus its probability and prediction. History comes from these rows."""
+    """Every row unchanged, plus its probability and prediction. History comes from these rows.
+
+    A model that reads past labels fails on a table without them, instead of taking every user for honest.
+    """
     original = F.struct(*(named(name) for name in payments.drop(ROW, PROBABILITY).columns))
-    inputs = bundle.inputs(payments.withColumn("_original", original), zones, keep=["_original"])
+    rows, bundle = payments.withColumn("_original", original), replace(bundle, ensemble=bundle.ensemble.trimmed())
+    inputs = bundle.inputs(with_label(rows, bundle.target) if bundle.reads_labels else rows, zones, keep=["_original"])
     scored = bundle.ensemble.score(inputs).select("_original.*", PROBABILITY)
     return with_prediction(scored, bundle.threshold(threshold))
 
 
+def score_after_history(
+    incoming: DataFrame,
+    history: DataFrame,
+    bundle: Bundle,
+    zones: Zones = COUNTRY_ZONES,
+    threshold: float | None = None,
+    features: Sequence[str] = (),
+) -> DataFrame:
+    """Each new payment once, without a label, with the named ``features``, its probability and prediction.
+
+    The new payments continue the labelled history. One that has the id of an earlier payment takes its place
+    and keeps its label. Only the histories of the new payments' users are built.
+    """
+    history = with_label(history, bundle.target) if bundle.reads_labels else with_fields(history, {LABEL: "int"})
+    original = F.struct(*map(named, incoming.drop(bundle.target, LABEL).columns))
+    arrivals = materialize(with_known_labels(incoming.withColumn("_original", original), history))
+    earlier = history.join(arrivals.select(USER).distinct(), USER).join(arrivals.select(ID), ID, "left_anti")
+    related = arrivals.unionByName(materialize(earlier), allowMissingColumns=True)
+    built = bundle.features(related, zones, keep=["_original"]).where(F.col("_original").isNotNull())
+    scored = bundle.ensemble.score(built.withColumn(INPUTS, bundle.aligned()))
+    return with_prediction(scored.select("_original.*", *features, PROBABILITY), bundle.threshold(threshold))
+
+
 def score_alone(
     requests: DataFrame,
     bundle: Bundle,

@@ -7,9 +7,9 @@ from tillwatch.operators import scoring
 from tillwatch.operators.features import DEFAULT_SETTINGS
 from tillwatch.operators.metrics import AREAS, FRAUD_RATES, OUTCOMES
 from tillwatch.plans.intake import COMPLETED_REQUESTS_SQL
-from tillwatch.plans.sql_parts import RATES_SQL, areas_sql, outcomes_sql, scores_sql
+from tillwatch.plans.sql_parts import RATES_SQL, areas_sql, features_sql, outcomes_sql, scores_sql
 from tillwatch.runtime import in_parallel
-from tillwatch.schema import ID
+from tillwatch.schema import ID, USER
 from tillwatch.sources.bundles import RESEARCH, SERVING, bundle_names, load_bundle
 from tillwatch.sources.scratch import materialize, output_folder
 from tillwatch.sources.tables import read_table, read_with_copies, read_zones
@@ -33,6 +33,30 @@ SCORED_PAYMENTS_SQL = f"""
     FROM {scores_sql(_UNLABELLED_INCOMING, SERVING, _SERVING_COLUMNS)}"""
 
 
+def score_with_label_history(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Every incoming payment once, scored by the research model so that its user's past frauds count."""
+    scored = jobs.score_with_history(
+        read_table(spark, data_dir, "incoming_payments"),
+        read_table(spark, data_dir, "payments"),
+        load_bundle(spark, data_dir, RESEARCH),
+        f"{output_folder(spark, output_dir, 'history_scores')}/predictions",
+        zones=read_zones(spark, data_dir),
+    )
+    return scored.select(ID, USER, *jobs.HISTORY_SHOWN, "fraud_proba", "fraud_pred")
+
+
+_CONTINUED_HISTORY = """(
+    SELECT * FROM payments ANTI JOIN incoming_payments USING (transaction_id)
+    UNION ALL BY NAME
+    SELECT DISTINCT incoming_payments.*, is_fraud FROM incoming_payments LEFT JOIN payments USING (transaction_id))"""
+SCORES_AFTER_HISTORY_SQL = f"""
+    SELECT transaction_id, scores.user_id, user_tx_count, user_fraud_count, user_fraud_rate, fraud_proba,
+        (fraud_proba >= threshold)::INT AS fraud_pred
+    FROM {scores_sql(_CONTINUED_HISTORY, RESEARCH, DEFAULT_SETTINGS.research_columns, "NULL")} AS scores
+    JOIN {features_sql(_CONTINUED_HISTORY)} USING (transaction_id)
+    WHERE scores.received_at IS NOT NULL"""
+
+
 def score_requests(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """A decision for each valid form request, scored without history."""
     return jobs.score_requests(

@@ -1,6 +1,7 @@
 """Sessions, concurrent jobs and the passing of small values between Python and Spark."""
 
 import contextvars
+import gc
 import io
 import json
 import math
@@ -9,11 +10,13 @@ import zipfile
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
+from functools import cache
+from operator import add
 from pathlib import Path
 from typing import Any, TypeVar
 
 import pyarrow as pa
-from pyspark import Broadcast, inheritable_thread_target
+from pyspark import RDD, Broadcast, inheritable_thread_target
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -36,6 +39,9 @@ SESSION_DEFAULTS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 
+# How many partial sums, and how many bytes of them, may meet in one place.
+MAX_MERGED_SUMS, MAX_MERGED_BYTES = 32, 256 << 20
+
 _concurrent_work = contextvars.ContextVar("concurrent_work", default=1)
 _shipping_lock = threading.Lock()
 _shipped_to: set[str] = set()
@@ -114,6 +120,21 @@ def partition_count(spark: SparkSession, rows: int, least: int, most: int) -> in
     return max(1, min(available_cores(spark), math.ceil(rows / least)), math.ceil(rows / most))
 
 
+def summed(items: RDD, measure: Callable[[Item], Result], result_bytes: int) -> Result:
+    """Add up a measure of all items, in as many stages as results of this size need."""
+    fan_in = min(max(MAX_MERGED_BYTES // max(result_bytes, 1), 2), MAX_MERGED_SUMS)
+    stages = math.ceil(math.log(items.getNumPartitions(), fan_in))
+    measured = items.map(lambda item: _freeze_imports() or measure(item))
+    return measured.treeReduce(add, stages) if stages > 1 else measured.reduce(add)
+
+
+@cache
+def _freeze_imports() -> None:
+    """A Python worker collects garbage after every task. Leaving the imported modules out of that
+    saves more time than a short task takes."""
+    gc.freeze()
+
+
 def collect_bounded(rows: DataFrame, limit: int, what: str) -> list[Row]:
     """Collect a table that has to be small; fail rather than cut it if it is not."""
     collected = rows.limit(limit + 1).collect()

@@ -6,6 +6,8 @@ TIME = "transaction_time"
 LABEL = "is_fraud"
 # An optional column that tells rows with the same id apart.
 ROW = "_row"
+# An optional map from name to text, for further fields that need not have a column each.
+EXTRAS = "_extras"
 
 MEASURES = (
     "account_age_days",
@@ -59,7 +61,7 @@ TABLE_SCHEMAS = {
         fe_config struct<new_account_days: int, rolling_windows: array<string>,
                          categorical_cols: array<string>, drop_cols: array<string>,
                          extra_cols: array<string>>,
-        dataset_columns array<string>""",
+        dataset_columns array<string>, reads_labels boolean""",
     "model_trees": """
         tree_id bigint, model string,
         nodes array<struct<feature: string, split_value: double, yes_child: int, no_child: int,

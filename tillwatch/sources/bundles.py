@@ -2,9 +2,11 @@
 
 A folder holds any number of bundles in two Parquet tables, ``model_bundles`` with a row per model
 and ``model_trees`` with a row per tree. They can be queried like any table and run no code on load.
+A path that is trained into repeatedly holds one such folder per version, and loading takes the latest.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from dataclasses import asdict, dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -25,15 +27,18 @@ from tillwatch.operators.features import (
 from tillwatch.operators.history import user_history
 from tillwatch.runtime import collect_bounded, small_table
 from tillwatch.schema import ID, LABEL, TABLE_SCHEMAS
+from tillwatch.sources.files import literal_pattern, matching_paths, write_file
 from tillwatch.sources.tables import read_declared, write_tables
 
 SERVING, RESEARCH = "serving", "research"
 MAX_BUNDLES = 1_000
 
+_STARTED, _COMPLETE = "_STARTED", "_COMPLETE"
+
 
 @dataclass(frozen=True)
 class Bundle:
-    """A named model. The one called ``research`` takes research features, all others serving ones."""
+    """A named model. One that ``reads_labels`` takes research features, and any other serving features."""
 
     name: str
     ensemble: Ensemble
@@ -41,16 +46,12 @@ class Bundle:
     target: str = LABEL
     settings: FeatureSettings = DEFAULT_SETTINGS
     dataset_columns: tuple[str, ...] = ()
+    reads_labels: bool = False
 
     def threshold(self, chosen: float | None = None) -> float:
         """The threshold to decide by: the chosen one, even 0, else the stored one, else 0.5."""
         return next(t for t in (chosen, self.default_threshold, DEFAULT_THRESHOLD) if t is not None)
 
-    @property
-    def reads_labels(self) -> bool:
-        """Whether the model takes research features, which include the user's earlier labels."""
-        return self.name == RESEARCH
-
     def features(
         self,
         payments: DataFrame,
@@ -89,6 +90,7 @@ class Bundle:
             self.target,
             asdict(self.settings),
             self.dataset_columns,
+            self.reads_labels,
         )
         trees = [(number, self.name, tree) for number, tree in enumerate(self.ensemble.trees, 1)]
         return (
@@ -103,6 +105,26 @@ def save_bundle(spark: SparkSession, bundle: Bundle, folder: str) -> None:
     write_tables({"model_bundles": header, "model_trees": trees.coalesce(1)}, folder)
 
 
+@contextmanager
+def new_version(spark: SparkSession, model_path: str) -> Iterator[str]:
+    """Give the folder of the next version under a model path. Readers see it once the block has succeeded."""
+    folder = f"{model_path}/versions/{max(_versions(spark, model_path, _STARTED), default=0) + 1}"
+    write_file(spark, f"{folder}/{_STARTED}")
+    yield folder
+    write_file(spark, f"{folder}/{_COMPLETE}")
+
+
+def latest_version(spark: SparkSession, model_path: str) -> str:
+    """The folder of the latest complete version under a model path, or the path itself if it has none."""
+    complete = _versions(spark, model_path, _COMPLETE)
+    return f"{model_path}/versions/{max(complete)}" if complete else model_path
+
+
+def _versions(spark: SparkSession, model_path: str, marker: str) -> list[int]:
+    markers = matching_paths(spark, f"{literal_pattern(model_path)}/versions/*/{marker}")
+    return [int(path.split("/")[-2]) for path in markers]
+
+
 def bundle_names(spark: SparkSession, folder: str) -> list[str]:
     """List the models stored in a folder."""
     names = read_declared(spark, folder, "model_bundles").select("model")
@@ -110,7 +132,8 @@ def bundle_names(spark: SparkSession, folder: str) -> list[str]:
 
 
 def load_bundle(spark: SparkSession, folder: str, name: str | None = None) -> Bundle:
-    """Load the named bundle, or the only one in the folder. Its size is checked first."""
+    """Load the named bundle, or the only one, from the folder's latest version. Its size is checked first."""
+    folder = latest_version(spark, folder)
     headers = read_declared(spark, folder, "model_bundles")
     found = (headers if name is None else headers.where(F.col("model") == name)).take(2)
     if len(found) != 1:
@@ -135,4 +158,6 @@ def load_bundle(spark: SparkSession, folder: str, name: str | None = None) -> Bu
         header.target,
         FeatureSettings(**settings),
         tuple(header.dataset_columns),
+        # Older bundles tell their feature set only by their name.
+        header.model == RESEARCH if header.reads_labels is None else header.reads_labels,
     )

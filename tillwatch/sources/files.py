@@ -19,6 +19,11 @@ def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
     return [status.getPath().toString() for status in file_system.globStatus(location) or ()]
 
 
+def literal_pattern(path: str) -> str:
+    """The glob pattern that matches exactly this path."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
+
+
 def write_file(spark: SparkSession, path: str, content: bytes = b"") -> None:
     """Write one small file, creating its folders."""
     file_system, location = locate(spark, path)

@@ -3,6 +3,7 @@
 Nothing is ever rewritten or removed. A write that was cut short lacks its marker and is ignored.
 """
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from uuid import uuid4
 
@@ -18,11 +19,16 @@ _MARKER = "_COMPLETE"
 
 @dataclass(frozen=True)
 class KeyedTable:
-    """A lasting table with one row per ``key``, changed by numbered batches from a single writer."""
+    """A lasting table with one row per ``key``, changed by numbered batches from a single writer.
+
+    The first batch and the snapshots are sorted across their files by ``clustering``, so that a filter on
+    those columns skips most of the table.
+    """
 
     spark: SparkSession
     folder: str
     key: list[str]
+    clustering: Sequence[str] = ()
 
     def batches(self) -> list[int]:
         """The numbers of the batches that were written completely, ascending."""
@@ -75,5 +81,7 @@ class KeyedTable:
 
     def _write(self, rows: DataFrame, kind: str, batch: int) -> None:
         folder = f"{self.folder}/{kind}/batch={batch}/attempt={uuid4()}"
+        if self.clustering and (kind == "snapshots" or not self.batches()):
+            rows = rows.orderBy(*self.clustering)
         rows.write.parquet(folder)
         write_file(self.spark, f"{folder}/{_MARKER}")

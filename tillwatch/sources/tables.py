@@ -6,6 +6,7 @@ from tillwatch.runtime import collect_bounded, in_parallel
 from tillwatch.schema import ROW, TABLE_SCHEMAS
 
 MAX_COUNTRIES = 2_000
+FILES_PER_BATCH = 1_000
 
 
 def table_path(folder: str, name: str) -> str:
@@ -29,13 +30,9 @@ def read_declared(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.schema(TABLE_SCHEMAS[name]).parquet(table_path(folder, name))
 
 
-def stream_table(
-    spark: SparkSession, folder: str, name: str, files_per_batch: int | None = None
-) -> DataFrame:
-    """Read one of the known tables as a stream of its files, oldest first."""
-    reader = spark.readStream.schema(TABLE_SCHEMAS[name])
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+def stream_table(spark: SparkSession, folder: str, name: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
+    """Read one of the known tables as a stream of its files, oldest first. A backlog is worked off in batches."""
+    reader = spark.readStream.schema(TABLE_SCHEMAS[name]).option("maxFilesPerTrigger", files_per_batch)
     # A plain path has to be a folder; a pattern also matches a table that is a single file.
     return reader.parquet(table_path(folder, f"{{{name}}}"))
 

@@ -7,17 +7,11 @@ fields by regular expressions instead, in the JVM and without a shuffle, and bou
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillwatch.functions.numbers import (
-    DECIMAL_TEXT,
-    INTEGER_TEXT,
-    NON_FINITE_TEXT,
-    parse_decimal,
-    parse_whole,
-)
+from tillwatch.functions.numbers import TYPES_BY_GENERALITY, generality, parse_decimal, parse_whole
 from tillwatch.functions.times import parse_utc
 from tillwatch.operators.columns import evaluated_once
 from tillwatch.runtime import constant
-from tillwatch.schema import CATEGORIES, FLAGS, LABEL, LABELLED_FIELDS, PAYMENT_FIELDS, TIME
+from tillwatch.schema import CATEGORIES, EXTRAS, FLAGS, LABEL, LABELLED_FIELDS, PAYMENT_FIELDS, TIME
 
 NEEDED_FOR_SCORING = (
     "transaction_time",
@@ -30,7 +24,6 @@ NEEDED_FOR_SCORING = (
     "cvv_result",
     "shipping_distance_km",
 )
-TYPES_BY_GENERALITY = ("empty", "integer", "double", "string")
 
 # Possessive quantifiers keep matching linear in time and flat on the stack, however long a field.
 _QUOTED = r'"(?:[^"]++|"")*+"'
@@ -52,9 +45,9 @@ def check_headers(uploads: DataFrame) -> DataFrame:
     )
 
 
-def scorable(uploads: DataFrame) -> DataFrame:
-    """The uploads whose header has every column that scoring needs."""
-    lacking = F.array_except(_names(NEEDED_FOR_SCORING), "header")
+def scorable(uploads: DataFrame, *also_needed: str) -> DataFrame:
+    """The uploads whose header has every column that scoring needs, and the further ones named."""
+    lacking = F.array_except(_names([*NEEDED_FOR_SCORING, *also_needed]), "header")
     return with_header(uploads).where(F.size(lacking) == 0).select(uploads.columns)
 
 
@@ -69,15 +62,21 @@ def with_header(uploads: DataFrame) -> DataFrame:
 def split_records(uploads: DataFrame) -> DataFrame:
     """One row per record after the header, as written (``line``) and cut into ``fields``.
 
-    ``places`` holds the position of each known column in the file's header, 0 if it is absent.
+    ``places`` holds the position of each known column in the file's header, 0 if it is absent, and
+    ``other_places`` that of every other name.
     """
     header = F.col("header")
     records = F.regexp_extract_all("content", F.lit(_RECORD), 1)
+    others = F.array_except(header, _names(LABELLED_FIELDS))
+    layout = {
+        "places": F.array(*(F.array_position(header, name) for name in LABELLED_FIELDS)),
+        "other_places": F.map_from_arrays(others, F.transform(others, lambda name: F.array_position(header, name))),
+        "column_count": F.size(header),
+    }
     return (
         with_header(uploads)
-        .withColumn("places", F.array(*(F.array_position(header, n) for n in LABELLED_FIELDS)))
-        .select("upload_id", "content", "places", F.size(header).alias("column_count"))
-        .select("upload_id", "places", "column_count", F.posexplode(records).alias("row_no", "line"))
+        .withColumns(layout)
+        .select("upload_id", *layout, F.posexplode(records).alias("row_no", "line"))
         .where(F.col("row_no") > 0)
         .withColumn("row_no", F.col("row_no").cast("bigint"))
         .withColumn("fields", evaluated_once(_fields(F.col("line"))))
@@ -90,7 +89,11 @@ def overlong_records(records: DataFrame) -> DataFrame:
 
 
 def bind_records(records: DataFrame) -> DataFrame:
-    """Type the records that fit their header. ``line`` is padded to the header's width."""
+    """Type the records that fit their header. ``line`` is padded to the header's width.
+
+    Fields under other names stay text, in the map ``_extras``.
+    """
+    extras = F.transform_values("other_places", lambda _, place: F.nullif(F.get("fields", place.cast("int") - 1), F.lit("")))
     padding = F.repeat(F.lit(","), F.col("column_count") - F.size("fields"))
     texts = [
         F.get("fields", F.col("places")[index].cast("int") - 1).alias(name)
@@ -98,24 +101,19 @@ def bind_records(records: DataFrame) -> DataFrame:
     ]
     return (
         records.where(_fits_header())
-        .select("upload_id", "row_no", *texts, F.concat("line", padding).alias("line"))
+        .select("upload_id", "row_no", *texts, extras.alias(EXTRAS), F.concat("line", padding).alias("line"))
         .withColumns({name: _typed(name) for name in LABELLED_FIELDS})
     )
 
 
 def read_uploads(uploads: DataFrame) -> DataFrame:
     """All uploads as one typed payment table, keyed by ``upload_id`` and ``row_no``."""
-    return bind_records(split_records(uploads)).drop("line")
+    return bind_records(split_records(uploads)).drop(EXTRAS, "line")
 
 
 def infer_column_roles(uploads: DataFrame) -> DataFrame:
     """The narrowest type that holds each column of each upload, and its role in a model."""
     field = F.col("field")
-    generality = (
-        F.when(field.rlike(INTEGER_TEXT), 1)
-        .when(field.rlike(DECIMAL_TEXT) | field.rlike(NON_FINITE_TEXT), 2)
-        .otherwise(3)
-    )
     names = with_header(uploads).select("upload_id", F.posexplode("header").alias("position", "name"))
     cells = (
         split_records(uploads)
@@ -123,7 +121,7 @@ def infer_column_roles(uploads: DataFrame) -> DataFrame:
         .select("upload_id", F.posexplode("fields").alias("position", "field"))
         .where(field != "")
         .groupBy("upload_id", "position")
-        .agg(F.count("*").alias("filled"), F.max(generality).alias("generality"))
+        .agg(F.count("*").alias("filled"), F.max(generality(field)).alias("generality"))
     )
     inferred = F.get(_names(TYPES_BY_GENERALITY), F.coalesce("generality", F.lit(0)))
     is_categorical = (inferred == "string") | F.col("name").isin(*CATEGORIES, *FLAGS)
