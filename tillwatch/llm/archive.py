@@ -56,10 +56,10 @@ def archive_pages(
         "Content-Type": F.lit("application/http; msgtype=response"),
         "Content-Length": len(warc.HTTP_HEADER) + F.when(revisit, 0).otherwise(F.col("size")),
     }
-    head = F.concat(warc.header({name: value.cast("string") for name, value in fields.items()}), F.lit(warc.HTTP_HEADER))
+    head = F.concat(warc.header(fields), F.lit(warc.HTTP_HEADER)).cast("binary")
     headers = look_up(listed, repeated, "address", spread=page_id)
     _write_payloads(rows, repeated, folder, spread=page_id)
-    write_table(headers.select(head.cast("binary").alias("head"), "address", (~revisit).alias("embedded")), folder, "headers")
+    write_table(headers.select(head.alias("head"), "address", (~revisit).alias("embedded")), folder, "headers")
 
 
 def archive_records(records: DataFrame, folder: str) -> None:

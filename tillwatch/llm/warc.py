@@ -38,7 +38,7 @@ def base32_sha1(payload: Column) -> Column:
 
 def header(fields: Mapping[str, Column]) -> Column:
     """A WARC header with the fields that are not null."""
-    lines = (F.concat(F.lit(f"{name}: "), value) for name, value in fields.items())
+    lines = (F.concat(F.lit(f"{name}: "), value.cast("string")) for name, value in fields.items())
     return F.concat_ws("\r\n", F.lit("WARC/1.1"), *lines, F.lit("\r\n"))
 
 
@@ -72,13 +72,12 @@ def split_records(records: DataFrame) -> DataFrame:
     body_end = F.octet_length(record) - len(BLANK_LINE)
     has_http = field(warc_header, "Content-Type").startswith("application/http")
     headers = F.when(has_http, F.substring_index(record.cast("string"), BLANK_LINE.decode(), 2)).otherwise(warc_header)
-    closed = F.endswith(record, F.lit(BLANK_LINE))
-    size = F.when(closed, F.least(F.octet_length(headers) + len(BLANK_LINE), body_end))
-    sized = records.where(record.isNotNull()).select(
-        record, F.coalesce(size, F.raise_error("a WARC record does not end in a blank line")).alias("size")
+    unclosed = F.when(~F.endswith(record, F.lit(BLANK_LINE)), F.raise_error("a WARC record lacks its blank line"))
+    head_size = unclosed.otherwise(F.least(F.octet_length(headers) + len(BLANK_LINE), body_end))
+    sized, size = records.where(record.isNotNull()).select(record, head_size.alias("size")), F.col("size")
+    return sized.select(
+        F.substring(record, 1, size).alias("head"), F.substring(record, size + 1, body_end - size).alias("payload")
     )
-    head, payload = F.substring(record, 1, F.col("size")), F.substring(record, F.col("size") + 1, body_end - F.col("size"))
-    return sized.select(head.alias("head"), payload.alias("payload"))
 
 
 def write_warc_files(records: DataFrame, folder: str, records_per_file: int = 20_000) -> None:
