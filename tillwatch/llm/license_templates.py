@@ -72,7 +72,11 @@ _GNU_LICENSES = [
 ]
 
 TEMPLATES = (
-    *(Template(spdx, f"{opening} {article} {name}", ("under", name)) for spdx, article, name in _NAMES for opening in _OPENINGS),
+    *(
+        Template(spdx, f"{opening} {article} {name}", ("under", name))
+        for spdx, article, name in _NAMES
+        for opening in _OPENINGS
+    ),
     *(
         Template(spdx, _GNU.format(name, version), (name, f"version {version} of the License"))
         for spdx, name, version in _GNU_LICENSES

@@ -30,6 +30,8 @@ MIN_REDUCTION = 0.4
 # Templates that save this share of the leader's bytes are told apart by wording alone.
 CLOSE_BEHIND = 0.7
 NEGATIONS = frozenset({"no", "non", "not", "never"})
+# Negative levels store unmatched bytes as they are. Entropy coding would blur the saving on a short block.
+COMPRESSION_LEVEL = -1
 
 _WORD = re.compile(r"[^\W_]+")
 _FINDINGS = pa.list_(
@@ -99,7 +101,7 @@ def _spelled(words: Sequence[str]) -> bytes:
 
 def _compressor(dictionary: bytes | None = None) -> zstandard.ZstdCompressor:
     content = dictionary and zstandard.ZstdCompressionDict(dictionary, zstandard.DICT_TYPE_RAWCONTENT)
-    return zstandard.ZstdCompressor(level=6, dict_data=content, write_content_size=False, write_dict_id=False)
+    return zstandard.ZstdCompressor(COMPRESSION_LEVEL, content, write_content_size=False, write_dict_id=False)
 
 
 class _Wording:
@@ -125,7 +127,8 @@ class _Wording:
         start = cue - _extent(self.words[:anchor][::-1], block[:cue][::-1])
         end = cue + _extent(self.words[anchor:], block[cue:])
         quote, edits, differences = block[start:end], 0, []
-        if not all(phrase in _spelled(quote) for phrase in self.essentials) or (start and block[start - 1] == "not"):
+        lead_in = block[max(min(start, cue - anchor) - 1, 0) : start]
+        if "not" in lead_in or not all(phrase in _spelled(quote) for phrase in self.essentials):
             return None
         for kind, *bounds in SequenceMatcher(None, self.words, quote, autojunk=False).get_opcodes():
             if kind != "equal":
