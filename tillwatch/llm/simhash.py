@@ -1,8 +1,11 @@
 """Near-duplicate detection by SimHash fingerprints and deletion-variant signatures.
 
 Two fingerprints within ``k`` bits, cut into ``k // 2 + 1`` segments, have a segment that differs in at most
-one bit. Each segment is therefore indexed once per bit, with that bit as a wildcard; an equality join on
-these variants finds all such pairs, and the full distance verifies them. Copies are merged before any of it.
+one bit. Each segment is therefore indexed with one bit after another as a wildcard; an equality join on these
+variants finds all such pairs, and the full distance verifies them. Copies are merged before any of it.
+
+A wildcard is written as a cleared bit. The variants at a segment's zero bits then all equal the segment
+itself, which is stored once and is the only row that the other side of the join needs.
 """
 
 from itertools import repeat
@@ -54,7 +57,8 @@ def drop_near_duplicates(
     """
     doc_id, text = named(id_col), whole_text(text_col)
     identity = F.struct(doc_id.isNull().alias("last"), doc_id.alias("id"), F.xxhash64(text).alias("text"))
-    grouped = _with_smallest_linked_id(docs.select(identity.alias("id"), text.alias("text")), shingle_words, max_distance)
+    rows = docs.select(identity.alias("id"), text.alias("text"))
+    grouped = _with_smallest_linked_id(rows, shingle_words, max_distance)
     keepers = grouped.where(F.col("id") == F.col("smallest")).select("id").distinct()
     copy = F.row_number().over(Window.partitionBy("id").orderBy("id"))
     once = packed(docs, id=identity).withColumn("copy", copy).where(F.col("copy") == 1)
@@ -64,34 +68,33 @@ def drop_near_duplicates(
 def fingerprint_links(fingerprints: DataFrame, max_distance: int, crowd: int = CROWD) -> DataFrame:
     """Links ``a``, ``b`` between distinct fingerprints, enough to connect all within ``max_distance`` bits.
 
-    A variant matches two segment values at most. Variants of a value that more than ``crowd`` fingerprints
-    share would be compared quadratically; their holders are linked by ``_crowd_links`` instead, as exactly.
+    The holders of a segment value that more than ``crowd`` fingerprints share would be compared quadratically.
+    They and their neighbours are linked by ``_crowd_links`` instead, as exactly.
     """
     if not 0 <= max_distance <= MAX_DISTANCE:
         raise ValueError(f"max_distance must be between 0 and {MAX_DISTANCE}")
-    parts = segments(max_distance // 2 + 1)
-    values = fingerprints.select(
-        "fingerprint", F.posexplode(constant([mask(part) for part in parts], "array<long>")).alias("segment", "mask")
-    ).withColumn("value", F.col("fingerprint").bitwiseAND(F.col("mask")))
-    crowded_values = values.groupBy("segment", "value").count().where(F.col("count") > crowd)
-    crowded = materialize(_with_variants(crowded_values, parts).select("variant", F.lit(True).alias("crowded")).distinct())
-    variants = look_up(_with_variants(values, parts), crowded, "variant", spread=F.col("fingerprint"))
-
-    index = variants.where(F.isnull("crowded")).select("variant.rest", "variant.wildcard", "fingerprint")
-    pairs = index.toDF("rest", "wildcard", "a").join(index.toDF("rest", "wildcard", "b"), ["rest", "wildcard"])
-    # Equal segments match under every wildcard, and the first of them is enough.
-    differs_here = F.getbit(F.col("a").bitwiseXOR(F.col("b")), F.col("wildcard")) == 1
-    needed = differs_here | F.col("wildcard").isin([part.start for part in parts])
-    verified = pairs.where((F.col("a") < F.col("b")) & needed & (distance("a", "b") <= max_distance))
-    in_crowds = materialize(variants.where("crowded").select("fingerprint").distinct())
-    return verified.select("a", "b").union(_crowd_links(in_crowds, max_distance)).distinct()
-
-
-def _with_variants(values: DataFrame, parts: list[range]) -> DataFrame:
-    """One row for each bit of a segment's value, with that bit left out."""
-    positions = constant([list(part) for part in parts], "array<array<int>>")[F.col("segment")]
-    rest = F.expr("value & ~shiftleft(1L, wildcard)").alias("rest")
-    return values.withColumn("wildcard", F.explode(positions)).withColumn("variant", F.struct(rest, "wildcard"))
+    parts, fingerprint, flip = segments(max_distance // 2 + 1), F.col("fingerprint"), F.col("flip")
+    values = F.array(*(fingerprint.bitwiseAND(mask(part)) for part in parts))
+    cut = fingerprints.select(fingerprint, F.posexplode(values).alias("segment", "value"))
+    crowds = _with_flips(cut.groupBy("segment", "value").count().where(F.col("count") > crowd), parts)
+    near_crowds = materialize(crowds.groupBy("key").agg(F.bool_or(flip == 0).alias("crowded")))
+    marked = look_up(cut.withColumn("key", F.struct("segment", "value")), near_crowds, "key", spread=fingerprint)
+
+    ordinary = marked.where("crowded IS NOT TRUE")
+    variants = _with_flips(ordinary, parts).where(F.col("value").bitwiseAND(flip) == flip)
+    pairs = variants.select("key.*", fingerprint.alias("other")).join(ordinary, ["segment", "value"])
+    verified = pairs.where(distance("fingerprint", "other").between(1, max_distance)).select(
+        F.least(fingerprint, "other").alias("a"), F.greatest(fingerprint, "other").alias("b")
+    )
+    in_crowds = materialize(marked.where("crowded IS NOT NULL").select(fingerprint).distinct())
+    return verified.union(_crowd_links(in_crowds, max_distance)).distinct()
+
+
+def _with_flips(values: DataFrame, parts: list[range]) -> DataFrame:
+    """A row for a segment's value and one for each ``flip`` of a bit in it, with the outcome as ``key``."""
+    single_bits = constant([flips(part, 1) for part in parts], "array<array<long>>")[F.col("segment")]
+    flipped = F.col("value").bitwiseXOR(F.col("flip")).alias("value")
+    return values.withColumn("flip", F.explode(single_bits)).withColumn("key", F.struct("segment", flipped))
 
 
 def _crowd_links(fingerprints: DataFrame, max_distance: int) -> DataFrame:
