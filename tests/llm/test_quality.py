@@ -42,7 +42,16 @@ def test_held_out_junk_goes_and_clean_texts_stay(spark):
     assert_same_rows(keep_quality(docs.where("doc_id >= 200"), model), docs.where("doc_id >= 200 AND doc_id % 4 > 0"))
 
 
-@pytest.mark.parametrize("known, constant", [([], 0.5), ([(1, 1), (2, None), (None, 0), (3, 7)], 1.0), ([(1, 1), (3, 0)], None)])
+def test_a_sample_of_the_labels_gives_another_model_with_the_same_verdicts(spark):
+    docs, known = documents(spark, list(enumerate(TEXTS))), labels(spark, enumerate(LABELS.tolist()))
+    whole, sampled = fit_quality(docs, known), fit_quality(docs, known, sample_rows=200)
+    assert not np.allclose(whole.classes[0].mean, sampled.classes[0].mean)
+    assert_same_rows(keep_quality(docs, sampled), keep_quality(docs, whole))
+
+
+@pytest.mark.parametrize(
+    "known, constant", [([], 0.5), ([(1, 1), (2, None), (None, 0), (3, 7)], 1.0), ([(1, 1), (3, 0)], None)]
+)
 def test_odd_rows_are_scored_whatever_was_learned(spark, odd_docs, known, constant):
     scores = [row.score for row in score_quality(odd_docs, fit_quality(odd_docs, labels(spark, known))).collect()]
     assert len(scores) == len(ODD_ROWS) and all(0 <= score <= 1 for score in scores)

@@ -1,6 +1,6 @@
 """A quality classifier: regularised quadratic discriminant analysis of document statistics.
 
-Each class is a Gaussian over transformed statistics of the whole text. Spark sums the moments of all
+Each class is a Gaussian over transformed statistics of the whole text. Spark sums the moments of the
 labelled rows. Class covariances are shrunk towards the pooled one and its diagonal (Friedman, 1989) and
 factored once; a score is the logistic of the difference between the two log densities.
 """
@@ -15,8 +15,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillwatch.batches import to_arrays, to_matrix
-from tillwatch.llm.frames import annotate, salted_join
+from tillwatch.functions.draws import DEFAULT_SEED, draw_fraction
+from tillwatch.llm.frames import annotate, look_up
 from tillwatch.llm.texts import each_as_bytes, text_blocks, whole_text
 from tillwatch.operators.columns import named
 from tillwatch.runtime import ship_package
@@ -83,11 +83,16 @@ def fit_quality(
     labels: DataFrame,
     pooling: float = 0.5,
     shrinkage: float = 0.02,
+    sample_rows: int = 400_000,
+    seed: int = DEFAULT_SEED,
     id_col: str = "doc_id",
     text_col: str = "text",
     label_col: str = "quality",
 ) -> QualityModel:
-    """Learn from all documents whose id has the label 0 or 1 in ``labels``. Texts are not shuffled.
+    """Learn from the documents whose id has the label 0 or 1 in ``labels``.
+
+    Of more than ``sample_rows`` labels, about that many are drawn by a hash of the id. They are broadcast to
+    the scan, so texts are not shuffled and only labelled ones are measured.
 
     ``pooling`` moves each class's covariance towards the pooled one, and ``shrinkage`` towards its diagonal.
     Null ids and other labels are ignored. A label listed twice counts once, and a repeated document each time.
@@ -95,9 +100,11 @@ def fit_quality(
     ship_package(docs.sparkSession)
     label = named(label_col).try_cast("double")
     known = labels.where(label.isin(0, 1)).select(named(id_col).alias("id"), label.cast("int").alias("label"))
-    points = materialize(docs.select(named(id_col).alias("id"), _statistics(whole_text(text_col)).alias("point")))
+    known = known.distinct()
+    sample = materialize(known.where(draw_fraction(F.col("id"), "quality", seed) * known.count() < sample_rows))
+    texts = docs.select(named(id_col).alias("id"), whole_text(text_col).alias("text"))
     sums = (
-        salted_join(points, known.distinct(), "id", spread=F.col("point"), how="inner")
+        look_up(texts, sample, "id", spread=F.col("text"), how="inner")
         .mapInArrow(_moments, "label int, cell long, total double")
         .groupBy("label", "cell")
         .sum("total")
@@ -150,14 +157,6 @@ def _counts(block: bytes) -> list[int]:
     ]
 
 
-def _statistics(text: Column) -> Column:
-    @F.arrow_udf("array<double>")
-    def document_statistics(texts: pa.Array) -> pa.Array:
-        return to_arrays(text_statistics(texts))
-
-    return document_statistics(text)
-
-
 def _score(docs: DataFrame, model: QualityModel, text_col: str) -> Column:
     ship_package(docs.sparkSession)
 
@@ -172,10 +171,10 @@ def _moments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """For each label the products of (1, point) with itself: the count, the sums and the second moments."""
     for batch in batches:
         labels = batch["label"].to_numpy()
-        points = np.insert(to_matrix(batch["point"]), 0, 1, axis=1)
+        points = np.insert(text_statistics(batch["text"]), 0, 1, axis=1)
         for label in np.unique(labels):
-            totals = (points[labels == label].T @ points[labels == label]).ravel()
-            yield pa.record_batch({"label": np.full(totals.size, label), "cell": np.arange(totals.size), "total": totals})
+            sums = (points[labels == label].T @ points[labels == label]).ravel()
+            yield pa.record_batch({"label": np.full(sums.size, label), "cell": np.arange(sums.size), "total": sums})
 
 
 def _discriminant(moments: dict[int, np.ndarray], pooling: float, shrinkage: float) -> QualityModel:
