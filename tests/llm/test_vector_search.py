@@ -60,7 +60,8 @@ def test_the_queue_gives_each_leaf_once_and_the_own_leaves_first():
 
 def test_odd_vectors_take_no_part(spark):
     usable = [(0, [1.0, 0.0]), (0, [1.0, 0.0]), (1, [2.0, 1.0]), (1, [0.5, 9.0]), (2, [-1.0])]
-    odd = [(None, [1.0, 1.0]), (3, None), (4, []), (5, [0.0, 0.0]), (6, [1.0, None]), (7, [math.nan, 1.0]), (8, [math.inf, 1.0])]
+    odd = [(None, [1.0, 1.0]), (3, None), (4, []), (5, [0.0, 0.0]), (6, [1.0, None])]
+    odd += [(7, [math.nan, 1.0]), (8, [math.inf, 1.0])]
     rows = with_clashing_columns(table(spark, usable + odd))
     found = search(build_index(rows), rows.where("vec_id IS NULL OR vec_id <> 1"))
     assert sorted(rows_of(found)) == [(0, 1, 1, 2.0), (0, 2, 2, -1.0), (2, 1, 1, -0.5), (2, 2, 0, -1.0)]

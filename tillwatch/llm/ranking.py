@@ -1,14 +1,16 @@
 """Exact inner products and each query's best candidates, on blocks of vectors inside tasks."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
+from tillwatch.batches import to_matrix
+
 LISTS_SCHEMA = "query_id long, ids array<long>, scores array<double>"
-BLOCK_CELLS = 1 << 21
+BLOCK_CELLS = 1 << 22
 
 
 class Hits(NamedTuple):
@@ -41,7 +43,7 @@ NO_HITS = Hits(np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0))
 
 def best(found: Iterable[Hits], k: int) -> Hits:
     """Each query's ``k`` best distinct candidates but itself, sorted by query, falling score and id."""
-    pending, size, limit = [NO_HITS], 0, BLOCK_CELLS // 4
+    pending, size, limit = [NO_HITS], 0, BLOCK_CELLS // 8
     for hits in found:
         pending.append(hits)
         size += len(hits.ids)
@@ -52,33 +54,52 @@ def best(found: Iterable[Hits], k: int) -> Hits:
     return _reduce(pending, k)
 
 
-def contenders(query_ids: np.ndarray, queries: np.ndarray, ids: np.ndarray, vectors: np.ndarray, k: int):
-    """Yield ``Hits`` that include every query's ``k`` best among the vectors.
-
-    A matrix product picks them. Its rounding depends on the shape of the block, so their scores are summed
-    again in the order of the coordinates: equal vectors then tie exactly, wherever they are found.
-    """
-    queries, vectors = np.asarray(queries, float), np.asarray(vectors, float)
-    # One more than k, for the query's own row, and one for each row that repeats an id.
-    wanted = min(k + 1 + len(ids) - len(np.unique(ids)), len(ids))
-    ids, vectors = _without_surplus_copies(ids, vectors, wanted)
-    rounding = 1e-15 * vectors.shape[1] * np.abs(vectors).max() * np.abs(queries).sum(axis=1)
-    for block in _blocks(len(queries), len(ids)):
-        products = queries[block] @ vectors.T
-        bar = np.partition(products, -wanted, axis=1)[:, -wanted] - rounding[block]
-        rows, columns = np.nonzero(~(products < bar[:, None]))
-        for pairs in _blocks(len(rows), 8 * vectors.shape[1]):
-            asking, found = block.start + rows[pairs], columns[pairs]
-            yield Hits(query_ids[asking], ids[found], np.cumsum(queries[asking] * vectors[found], axis=1)[:, -1] + 0.0)
-
-
-def _without_surplus_copies(ids: np.ndarray, vectors: np.ndarray, wanted: int) -> tuple[np.ndarray, np.ndarray]:
-    """Of equal vectors only those with the smallest ids can be among anyone's best."""
+class Shelf:
+    """Rows of ``id``, ``vector`` and ``leaf``, sorted by leaf, that a task holds for queries to visit."""
+
+    def __init__(self, rows: pa.RecordBatch, k: int):
+        ids, vectors = rows["id"].to_numpy(), to_matrix(rows["vector"])
+        # One more than k, for the query's own row, and one for each row that repeats an id.
+        self.wanted = k + 1 + len(ids) - len(np.unique(ids))
+        kept = _first_copies(ids, vectors, self.wanted)
+        self.leaves, self.ids, self.vectors = rows["leaf"].to_numpy()[kept], ids[kept], vectors[kept].astype(float)
+        self.rounding = 1e-15 * vectors.shape[1] * np.abs(self.vectors).max()
+
+    def contenders(self, visitors: pa.RecordBatch) -> Iterator[Hits]:
+        """``Hits`` that include each visitor's ``k`` best in its ``leaves``.
+
+        Matrix products pick them. Their rounding depends on the shape of the block, so the scores are summed
+        again in the order of the coordinates: equal vectors then tie exactly, wherever they are found.
+        """
+        for block in _blocks(len(visitors), len(self.ids)):
+            query_ids, queries = visitors["id"][block].to_numpy(), to_matrix(visitors["vector"][block]).astype(float)
+            askers, found = self._shortlist(queries, visitors["leaves"][block])
+            for pairs in _blocks(len(askers), 16 * queries.shape[1]):
+                scores = np.cumsum(queries[askers[pairs]] * self.vectors[found[pairs]], axis=1)[:, -1] + 0.0
+                yield Hits(query_ids[askers[pairs]], self.ids[found[pairs]], scores)
+
+    def _shortlist(self, queries: np.ndarray, leaves: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:
+        """Pairs of a query and a row that reaches its bar. The bar rises from leaf to leaf."""
+        drawn, drawer = leaves.flatten().to_numpy(), pc.list_parent_indices(leaves).to_numpy()
+        top, slack = np.full((len(queries), self.wanted), -np.inf), self.rounding * np.abs(queries).sum(axis=1)
+        passed = [NO_HITS]
+        for leaf in np.intersect1d(drawn, self.leaves):
+            asking, (start, stop) = drawer[drawn == leaf], np.searchsorted(self.leaves, [leaf, leaf + 1])
+            products = queries[asking] @ self.vectors[start:stop].T
+            top[asking] = np.partition(np.hstack([top[asking], products]), -self.wanted, axis=1)[:, -self.wanted :]
+            rows, columns = np.nonzero(~(products < (top[asking, 0] - slack[asking])[:, None]))
+            passed.append(Hits(asking[rows], start + columns, products[rows, columns]))
+        askers, found, products = map(np.concatenate, zip(*passed))
+        stays = ~(products < top[askers, 0] - slack[askers])
+        return askers[stays], found[stays]
+
+
+def _first_copies(ids: np.ndarray, vectors: np.ndarray, wanted: int) -> np.ndarray:
+    """The positions worth ranking: of equal vectors, only those with the smallest ids can be among anyone's best."""
     as_bytes = np.ascontiguousarray(vectors).view(f"V{vectors[0].nbytes}").ravel()
     kinds = np.unique(as_bytes, return_inverse=True)[1]
     order = np.lexsort((ids, kinds))
-    kept = order[_place_in_run(kinds[order]) < wanted]
-    return ids[kept], vectors[kept]
+    return np.sort(order[_place_in_run(kinds[order]) < wanted])
 
 
 def _reduce(parts: list[Hits], k: int) -> Hits:

@@ -15,7 +15,6 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -24,7 +23,7 @@ from tillwatch.batches import to_arrays, to_matrix
 from tillwatch.functions.draws import DEFAULT_SEED, draw_fraction
 from tillwatch.functions.numbers import finite
 from tillwatch.llm.projection_forest import Forest
-from tillwatch.llm.ranking import LISTS_SCHEMA, NO_HITS, Hits, best, contenders
+from tillwatch.llm.ranking import LISTS_SCHEMA, NO_HITS, Hits, Shelf, best
 from tillwatch.operators.columns import named
 from tillwatch.runtime import share, small_table
 from tillwatch.sources.scratch import materialize
@@ -68,8 +67,8 @@ def build_index(
     depth = math.ceil(math.log2(max(leaves, 2)))
     if (trees << depth) * width * 8 > MAX_FOREST_BYTES:
         raise ValueError(f"the forest would exceed {MAX_FOREST_BYTES} bytes; lower trees or sample_rows")
-    _, sample = _sample(usable, count, sample_rows, seed)
-    forest = share(rows.sparkSession, Forest.grow(sample.reshape(-1, width), radius or 1.0, trees, depth, seed))
+    sample = to_matrix(_sample(usable, count, sample_rows, seed)["vector"]).astype(float).reshape(-1, width)
+    forest = share(rows.sparkSession, Forest.grow(sample, radius or 1.0, trees, depth, seed))
 
     @F.arrow_udf("array<long>")
     def leaves_of(vectors: pa.Array) -> pa.Array:
@@ -99,12 +98,12 @@ def search(
     an id count as one, at their best score. Queries that could not be indexed give no rows.
     """
     spark = queries.sparkSession
-    queries = materialize(_padded(_usable(queries, id_col, vector_col), index.width))
+    queries = materialize(_padded(_usable(queries, id_col, vector_col), index.width).distinct())
     count = queries.count()
     if not count or not index.leaf_sizes.any():
         return small_table(spark, [], RESULT_SCHEMA)
-    draws = _draws_for_recall(index, *_sample(queries, count, trial_queries, DEFAULT_SEED), k, recall)
-    cells = share(spark, _Cells.of(index.leaf_sizes, cell_rows))
+    draws = _draws_for_recall(index, _sample(queries, count, trial_queries, DEFAULT_SEED), k, recall)
+    cells = share(spark, _Cells.of(index, cell_rows))
     visits = queries.mapInArrow(
         partial(_plan_visits, index.forest, cells, draws, k),
         f"cell long, id long, vector {dict(queries.dtypes)['vector']}, leaves array<long>",
@@ -132,8 +131,11 @@ class _Cells:
     count: np.ndarray
 
     @classmethod
-    def of(cls, sizes: np.ndarray, cell_rows: int) -> "_Cells":
-        return cls(sizes, (np.cumsum(sizes) - sizes) // cell_rows, -(-sizes // cell_rows))
+    def of(cls, index: VectorIndex, cell_rows: int) -> "_Cells":
+        sizes = index.leaf_sizes
+        # Each tree begins a new cell, so that no cell holds a vector twice.
+        tree = np.arange(len(sizes)) // index.forest.value.leaves_per_tree
+        return cls(sizes, (np.cumsum(sizes) - sizes) // cell_rows + tree, -(-sizes // cell_rows))
 
 
 def _usable(rows: DataFrame, id_col: str, vector_col: str) -> DataFrame:
@@ -147,23 +149,24 @@ def _padded(vectors: DataFrame, width: int) -> DataFrame:
     return vectors.withColumn("vector", F.slice(F.concat("vector", zeros), 1, width))
 
 
-def _sample(vectors: DataFrame, count: int, most: int, seed: int) -> tuple[np.ndarray, np.ndarray]:
-    """The ids and vectors of at most ``most`` of the ``count`` rows."""
-    draw = draw_fraction(F.col("id"), "forest", seed)
-    chosen = vectors.where(draw * count <= most + 20).orderBy(draw, "vector").limit(most).toArrow()
-    return chosen["id"].to_numpy(), to_matrix(chosen["vector"]).astype(float)
+def _sample(vectors: DataFrame, count: int, most: int, seed: int) -> pa.Table:
+    """At most ``most`` of the ``count`` rows."""
+    draw = draw_fraction(F.struct("id", "vector"), "forest", seed)
+    return vectors.where(draw * count <= most + 20).orderBy(draw).limit(most).toArrow()
 
 
-def _draws_for_recall(index: VectorIndex, ids: np.ndarray, queries: np.ndarray, k: int, recall: float) -> int:
+def _draws_for_recall(index: VectorIndex, sample: pa.Table, k: int, recall: float) -> int:
     """Rank all vectors for the trial queries, then draw leaves until enough of their neighbours turn up."""
-    trial = share(index.vectors.sparkSession, (ids, queries))
+    # For the exact ranking, all vectors lie in one leaf that every query draws.
+    [visitors] = sample.append_column("leaves", pa.repeat([0], len(sample))).combine_chunks().to_batches()
+    trial = share(index.vectors.sparkSession, visitors)
 
     def brute_force(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        blocks = (contenders(*trial.value, batch["id"].to_numpy(), to_matrix(batch["vector"]), k) for batch in batches)
-        yield best((hits for block in blocks for hits in block), k).to_lists()
+        yield best((hits for batch in batches for hits in Shelf(batch, k).contenders(trial.value)), k).to_lists()
 
+    lists = index.vectors.select("id", "vector", F.lit(0).alias("leaf")).mapInArrow(brute_force, LISTS_SCHEMA)
     # There are k rows for each trial query at most.
-    truth = F.broadcast(_ranked(index.vectors.drop("leaves").mapInArrow(brute_force, LISTS_SCHEMA), k))
+    truth = F.broadcast(_ranked(lists, k))
     located = index.vectors.join(truth, F.col("id") == F.col("vec_id")).groupBy("query_id", "vec_id")
     neighbours = located.agg(F.min("leaves")).collect()
     trial.destroy()
@@ -171,12 +174,13 @@ def _draws_for_recall(index: VectorIndex, ids: np.ndarray, queries: np.ndarray,
     for number, (query_id, _, leaves) in enumerate(neighbours):
         for leaf in leaves:
             waiting.setdefault((query_id, leaf), []).append(number)
-    walks, found, draws = [index.forest.value.visit(query) for query in queries], set(), 0
+    walks = list(map(index.forest.value.visit, to_matrix(sample["vector"]).astype(float)))
+    ids, found, draws = sample["id"].to_pylist(), set(), 0
     while len(found) < min(recall, 1) * len(neighbours):
         draws += 1
-        for query_id, walk in zip(ids.tolist(), walks):
+        for query_id, walk in zip(ids, walks):
             found.update(waiting.get((query_id, next(walk)), ()))
-    logger.info("%d of %d leaves hold %d of %d true neighbours", draws, len(index.leaf_sizes), len(found), len(neighbours))
+    logger.info("%d leaves a query hold %d of %d true neighbours", draws, len(found), len(neighbours))
     return draws
 
 
@@ -193,7 +197,8 @@ def _plan_visits(
                     for cell in range(first[leaf], first[leaf] + count[leaf]):
                         visits.setdefault((row, cell), []).append(leaf)
             rows, places = np.array(list(visits)).T
-            yield queries.take(rows).add_column(0, "cell", pa.array(places)).append_column("leaves", pa.array(visits.values()))
+            visitors = queries.take(rows).add_column(0, "cell", pa.array(places))
+            yield visitors.append_column("leaves", pa.array(visits.values()))
 
 
 def _draw_leaves(forest: Forest, sizes: np.ndarray, query: np.ndarray, draws: int, k: int) -> Iterator[int]:
@@ -219,16 +224,7 @@ def _rerank(k: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
             filed = size - rows["leaf"].null_count
             held += [rows.slice(0, filed)] if filed else []
             if filed < size and held:
-                yield best(_leaf_contenders(pa.concat_batches(held), rows.slice(filed), k), k).to_lists()
-
-
-def _leaf_contenders(filed: pa.RecordBatch, visitors: pa.RecordBatch, k: int) -> Iterator[Hits]:
-    leaves, ids, vectors = filed["leaf"].to_numpy(), filed["id"].to_numpy(), to_matrix(filed["vector"])
-    query_ids, queries = visitors["id"].to_numpy(), to_matrix(visitors["vector"])
-    drawn, drawer = visitors["leaves"].flatten().to_numpy(), pc.list_parent_indices(visitors["leaves"]).to_numpy()
-    for leaf in np.intersect1d(drawn, leaves):
-        asking, inside = drawer[drawn == leaf], slice(*np.searchsorted(leaves, [leaf, leaf + 1]))
-        yield from contenders(query_ids[asking], queries[asking], ids[inside], vectors[inside], k)
+                yield best(Shelf(pa.concat_batches(held), k).contenders(rows.slice(filed)), k).to_lists()
 
 
 def _ranked(lists: DataFrame, k: int) -> DataFrame:
