@@ -2,8 +2,6 @@
 
 from collections import Counter
 
-import pytest
-
 from tests.compare import assert_same_rows
 from tests.llm.samples import ODD_ROWS, documents, prose, with_clashing_columns
 from tillwatch.llm.decontamination import decontaminate, flag_contamination, index_benchmark
@@ -58,7 +56,8 @@ def test_leaks_are_those_of_all_windows(spark, any_joins):
         found = [(similarity, -item) for item, similarity in enumerate(similarities(text)) if similarity >= 0.8]
         expected.append((doc_id, len(found), *((-max(found)[1], max(found)[0]) if found else (None, None))))
     assert sum(similarity is not None and similarity < 1 for *_, similarity in expected) > 10
-    flagged = flag_contamination(documents(spark, list(enumerate(texts))), index_benchmark(benchmark(spark, enumerate(ITEMS))))
+    index = index_benchmark(benchmark(spark, enumerate(ITEMS)))
+    flagged = flag_contamination(documents(spark, list(enumerate(texts))), index)
     assert_same_rows(flagged.select("doc_id", "n_items", "item_id", "similarity"), expected)
 
 
@@ -71,7 +70,8 @@ def test_the_radius_decides_which_windows_are_verified(spark):
 
 def test_odd_items_and_odd_rows(spark, odd_docs):
     tail = prose(120_000, 5).split()[-20:]
-    items = [(4, prose(60, 1)), (2, prose(60, 1).title()), (None, ", ".join(tail)), (5, None), (6, "?"), (7, "one!"), (8, "th")]
+    items = [(4, prose(60, 1)), (2, prose(60, 1).title()), (None, ", ".join(tail))]
+    items += [(5, None), (6, "?"), (7, "one!"), (8, "th")]
     index = index_benchmark(benchmark(spark, items))
     flagged = flag_contamination(odd_docs, index)
     assert flagged.count() == len(ODD_ROWS)

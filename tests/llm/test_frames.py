@@ -14,7 +14,10 @@ from tillwatch.llm.texts import text_blocks, word_batches
 def test_a_hot_key_is_spread_over_all_tasks(spark):
     rows = spark.range(30_000).withColumn("key", F.when(F.col("id") % 3 > 0, F.col("id")).otherwise(0))
     table = spark.range(0, 30_000, 2).selectExpr("id AS key", "-id AS value")
-    with setting(spark, "spark.sql.autoBroadcastJoinThreshold", -1), setting(spark, "spark.sql.adaptive.enabled", False):
+    with (
+        setting(spark, "spark.sql.autoBroadcastJoinThreshold", -1),
+        setting(spark, "spark.sql.adaptive.enabled", False),
+    ):
         joined = salted_join(rows, table, "key", spread=F.col("id"))
         sizes = [size for _, size in joined.groupBy(F.spark_partition_id()).agg(F.count("value")).collect()]
         assert_same_rows(joined, rows.join(table, "key", "left"))

@@ -27,7 +27,8 @@ def test_filters_that_learned_nothing_keep_everything(spark, small_tables):
 
 
 def test_the_mix_holds_no_junk_copies_or_leaks(spark, medium_tables):
-    docs, labels, items = (read_table(spark, medium_tables, name).collect() for name in ("documents", "labels", "benchmark"))
+    names = ("documents", "labels", "benchmark")
+    docs, labels, items = (read_table(spark, medium_tables, name).collect() for name in names)
     texts, mixed = {row.doc_id: row.text for row in docs}, corpus_pipeline.run(spark, medium_tables).collect()
     taken = {row.doc_id for row in mixed}
     assert taken.isdisjoint(row.doc_id for row in labels if row.quality == 0)

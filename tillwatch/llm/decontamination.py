@@ -108,9 +108,9 @@ def find_leaks(docs: DataFrame, index: BenchmarkIndex, threshold: float = 0.8, t
     matches = materialize(verified.select("stretch", "item", "item_id", "similarity", "span"))
     found = look_up(places.drop("room", "ahead"), matches, "stretch", spread=F.col("digest"), how="inner")
     end = F.least(F.col("position") + F.col("span") + index.shingle_words - 1, "word_count")
-    ranked = F.struct((-F.col("similarity")).alias("loss"), F.col("position").alias("start_word"), end.alias("end_word"))
-    best = found.groupBy("digest", "item", "item_id").agg(F.min(ranked).alias("best"))
-    return best.select("digest", "item_id", (-F.col("best.loss")).alias("similarity"), "best.start_word", "best.end_word")
+    window = F.struct("similarity", F.col("position").alias("start_word"), end.alias("end_word"))
+    best = F.min_by(window, F.struct(-F.col("similarity"), "position", end)).alias("best")
+    return found.groupBy("digest", "item", "item_id").agg(best).select("digest", "item_id", "best.*")
 
 
 def flag_contamination(

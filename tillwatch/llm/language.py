@@ -145,8 +145,8 @@ def keep_languages(
     text_col: str = "text",
 ) -> DataFrame:
     """The rows, unchanged, that score above ``min_score`` in a wanted language, by default any learned one."""
-    found = F.col("found")
-    accepted = found["lang_pred"].isin(list(model.languages if wanted is None else wanted)) & (found["score"] > min_score)
+    found, wanted = F.col("found"), list(model.languages if wanted is None else wanted)
+    accepted = found["lang_pred"].isin(wanted) & (found["score"] > min_score)
     return unpacked(packed(docs, found=_prediction(docs, model, text_col)).where(accepted))
 
 
@@ -162,7 +162,8 @@ def _prediction(docs: DataFrame, model: LanguageModel, text_col: str) -> Column:
 
 def _sample(labelled: DataFrame, sample_bytes: int, seed: int) -> tuple[list[str], DataFrame]:
     """The sorted languages, and sampled texts with their language's position among them."""
-    drawn = labelled.withColumns({"draw": draw_fraction(F.col("text"), "language", seed), "bytes": F.octet_length("text")})
+    text = F.col("text")
+    drawn = labelled.withColumns({"draw": draw_fraction(text, "language", seed), "bytes": F.octet_length(text)})
     # Thinning to about twice the sample comes first, so that no language is sorted whole.
     thinning = F.greatest(F.min("draw"), 2 * sample_bytes / F.sum("bytes"))
     rates = sorted(collect_bounded(drawn.groupBy("lang").agg(thinning), MAX_LANGUAGES, "languages"))

@@ -47,17 +47,20 @@ def allot(
     among the others. Each source gives exactly its rounded target, so one of its rows may be taken in part.
 
     Null is a source like any other. A source without a positive weight gives nothing, and weights listed
-    twice add up. A null or negative size counts as 0. Rows with equal or null ids all stay, and follow each
-    other by size and ``tie_break``. The added columns replace any of the same name; no rows give no rows.
+    twice add up. A null or negative size counts as 0. Rows with equal or null ids all stay, and are told
+    apart by size and ``tie_break``. The added columns replace any of the same name; no rows give no rows.
     """
-    key = draw_fraction(named(id_col), "mix", seed)
+    size, tie = F.greatest(size.cast("long"), F.lit(0)), F.lit(0) if tie_break is None else tie_break
+    # Rows without an id are keyed by their content, or they would all fall into one range.
+    identity = F.struct(named(id_col), F.when(named(id_col).isNull(), F.struct(size, tie)))
+    key = draw_fraction(identity, "mix", seed)
     keyed = packed(
         rows,
         key_range=F.floor(key * (RANGES_PER_TASK * shuffle_partitions(rows))),
         group=F.struct(named(source_col).alias("source")),
         key=key,
-        size=F.greatest(size.cast("long"), F.lit(0)),
-        tie=F.lit(0) if tie_break is None else tie_break,
+        size=size,
+        tie=tie,
     )
     ranges = materialize(keyed.groupBy("key_range", "group").agg(F.sum("size").alias("size")))
     starts = ranges.select("key_range", "group", _sum_before(["group"], ["key_range"]).alias("start"))

@@ -127,9 +127,10 @@ class _TokenizersCounter(_Counter):
         """Plain byte-level tokenizers never join a character to the white space after it."""
         config = json.loads(self.content)
         splitter = config["pre_tokenizer"] or {}
-        plain = splitter.get("type") == "ByteLevel" and splitter.get("use_regex", True) and not splitter["add_prefix_space"]
+        byte_level = splitter.get("type") == "ByteLevel" and splitter.get("use_regex", True)
+        plain = byte_level and not splitter["add_prefix_space"] and not config["normalizer"]
         spanning = any(token["rstrip"] or re.search(r"\s", token["content"]) for token in config["added_tokens"])
-        return re.compile(r"(?=[ \n])(?<=\S)") if plain and not spanning and not config["normalizer"] else None
+        return re.compile(r"(?=[ \n])(?<=\S)") if plain and not spanning else None
 
     def lengths(self, pieces: list[str]) -> list[int]:
         return list(map(len, self.tokenizer.encode_batch_fast(pieces, add_special_tokens=False)))
