@@ -113,3 +113,27 @@ def _typed(name: str, text: str):
 
 def _subsets(items):
     return (subset for size in range(len(items) + 1) for subset in combinations(items, size))
+
+
+def boosted_margins(sides: np.ndarray, labels: np.ndarray, is_train: np.ndarray, settings) -> np.ndarray:
+    """Textbook boosting, which grows each tree level by level from the gradients after all earlier trees."""
+
+    def fit(rows: np.ndarray) -> np.ndarray:
+        cover = rows @ curvature
+        return np.where(cover >= settings.min_child_weight, (rows @ gradient) ** 2 / (cover + 1), -np.inf)
+
+    def leaves(rows: np.ndarray, levels: int) -> list[np.ndarray]:
+        gains = fit(rows & sides) + fit(rows & ~sides) - fit(rows)
+        if not levels or gains.max() <= 0:
+            return [rows]
+        side = sides[gains.argmax()]
+        return leaves(rows & side, levels - 1) + leaves(rows & ~side, levels - 1)
+
+    share = labels[is_train].mean()
+    margins = np.full(len(labels), np.log(share / (1 - share)))
+    for _ in range(settings.trees):
+        chance = 1 / (1 + np.exp(-margins))
+        gradient, curvature = is_train * (chance - labels), is_train * chance * (1 - chance)
+        for rows in leaves(np.ones(len(labels), bool), settings.max_depth):
+            margins[rows] -= settings.learning_rate * gradient[rows].sum() / (curvature[rows].sum() + 1)
+    return margins

@@ -71,8 +71,11 @@ def test_near_copies_are_grouped_through_each_other(spark, any_joins):
     assert_same_rows(near_duplicate_groups(documents(spark, rows)), expected)
 
 
-def test_odd_rows_are_grouped_and_one_of_each_group_stays(odd_docs):
+def test_odd_rows_are_grouped(odd_docs):
     assert_same_rows(near_duplicate_groups(odd_docs), expected_groups(ODD_ROWS))
+
+
+def test_one_row_of_each_group_stays(odd_docs, any_joins):
     kept = drop_near_duplicates(odd_docs)
     assert kept.columns == odd_docs.columns
     assert_same_rows(kept.select("doc_id"), zip([1, 2, None, None, 3, 6, 7, 8, -9, 10]))

@@ -4,8 +4,10 @@ import math
 import random
 from datetime import datetime, timedelta
 
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 
+from tillwatch.models.data import Layout, ModelData
 from tillwatch.models.ensemble import Ensemble, Node
 from tillwatch.runtime import small_table
 from tillwatch.schema import LABELLED_FIELDS, TABLE_SCHEMAS
@@ -65,6 +67,16 @@ def messy_rows(count: int, seed: int = 0) -> list[dict]:
     ]
 
 
+def training_data(spark: SparkSession, layout: Layout, coded: np.ndarray, labels: np.ndarray) -> ModelData:
+    """Coded rows, numbered from 0, that are all for training. NaN marks a gap."""
+    rows = [
+        (number, int(label), "train", [None if math.isnan(value) else value for value in row])
+        for number, (label, row) in enumerate(zip(labels, coded.tolist()))
+    ]
+    schema = "transaction_id bigint, is_fraud int, split string, coded array<double>"
+    return ModelData(small_table(spark, rows, schema), layout)
+
+
 def random_ensemble(names: str, trees: int, depth: int, seed: int = 0) -> Ensemble:
     """Lopsided trees that test the same features repeatedly; the first is a single leaf."""
     draw = random.Random(seed)

@@ -5,16 +5,17 @@ from dataclasses import replace
 import numpy as np
 import pytest
 
+from tests import brute_force
 from tests.compare import rows_of
 from tests.conftest import setting
-from tillwatch.jobs.reports import as_scores
+from tests.samples import training_data
+from tillwatch.jobs.reports import as_scores, held_out
 from tillwatch.jobs.research import research_data
 from tillwatch.models import boosting, growth
 from tillwatch.models.bins import Bins
 from tillwatch.models.boosting import Boosting, fit_boosters, score_boosters
 from tillwatch.models.data import Layout, ModelData
 from tillwatch.operators.metrics import evaluate
-from tillwatch.runtime import small_table
 from tillwatch.sources.tables import read_table
 
 LAYOUT = Layout(("size", "gappy", "noise"), (("kind_a", "kind_b", "kind_c"),))
@@ -27,12 +28,8 @@ LABELS = (DRAW.random(1_500) < 1 / (1 + np.exp(-LOG_ODDS))).astype(int)
 
 @pytest.fixture(scope="module")
 def data(spark) -> ModelData:
-    rows = [
-        (n, int(label), "train", [None if np.isnan(value) else value for value in row])
-        for n, (label, row) in enumerate(zip(LABELS, INPUTS.tolist()))
-    ]
-    schema = "transaction_id bigint, is_fraud int, split string, inputs array<double>"
-    return ModelData(small_table(spark, rows, schema), LAYOUT)
+    coded = np.column_stack([INPUTS[:, :3], INPUTS[:, 3:] @ [1, 2, 3]])
+    return training_data(spark, LAYOUT, coded, LABELS)
 
 
 def derivatives(ensemble, trees: int, fraud_weight: float) -> tuple[np.ndarray, np.ndarray]:
@@ -52,6 +49,16 @@ def members(tree) -> dict[int, tuple[int, np.ndarray]]:
     return reached
 
 
+def split_sides(data: ModelData, max_bins: int) -> list[np.ndarray]:
+    """The rows on one side of every split that the bins allow."""
+    return [INPUTS[:, place] == 1 for place in (3, 4, 5)] + [
+        side
+        for values, edges in zip(INPUTS.T, Bins.fit(data, max_bins).edges)
+        for edge in edges
+        for side in (values < edge, values >= edge)
+    ]
+
+
 def test_every_leaf_is_a_newton_step_on_all_earlier_trees(data):
     settings = Boosting(30, max_depth=4, learning_rate=0.3, min_child_weight=5, l2_penalty=2, fraud_weight=3)
     ensemble = settings.fit(data)
@@ -65,15 +72,10 @@ def test_every_leaf_is_a_newton_step_on_all_earlier_trees(data):
                 assert node.leaf_value == pytest.approx(-0.3 * gradient[rows].sum() / (cover + 2), abs=1e-4)
 
 
-def test_the_first_tree_takes_the_best_split_at_every_node(data):
-    ensemble = Boosting(1, max_depth=3, min_split_gain=4, min_child_weight=2).fit(data)
-    gradient, curvature = derivatives(ensemble, 0, fraud_weight=1)
-    sides = [INPUTS[:, place] == 1 for place in (3, 4, 5)] + [
-        side
-        for values, edges in zip(INPUTS.T, Bins.fit(data, Boosting.max_bins).edges)
-        for edge in edges
-        for side in (values < edge, values >= edge)
-    ]
+@pytest.mark.parametrize("max_bins", [32, 255])
+def test_the_first_tree_takes_the_best_split_at_every_node(data, max_bins):
+    ensemble = Boosting(1, max_depth=3, min_split_gain=4, min_child_weight=2, max_bins=max_bins).fit(data)
+    (gradient, curvature), sides = derivatives(ensemble, 0, fraud_weight=1), split_sides(data, max_bins)
 
     def fit(rows: np.ndarray) -> float:
         cover = curvature[rows].sum()
@@ -85,6 +87,26 @@ def test_the_first_tree_takes_the_best_split_at_every_node(data):
         assert ensemble.trees[0][position].gain == expected
 
 
+@pytest.mark.parametrize("depth", [3, 8])
+def test_early_splits_lose_nothing_against_a_level_by_level_fit(data, depth):
+    is_train, part = np.arange(len(LABELS)) < 900, replace(data, rows=data.rows.where("transaction_id < 900"))
+    settings = Boosting(50, depth, min_child_weight=3)
+    stepwise = brute_force.boosted_margins(np.array(split_sides(part, settings.max_bins)), LABELS, is_train, settings)
+
+    def held_out_loss(margins: np.ndarray) -> float:
+        return np.logaddexp(0, np.where(LABELS, -margins, margins))[~is_train].mean()
+
+    assert held_out_loss(settings.fit(part).margins(INPUTS)) < 1.03 * held_out_loss(stepwise)
+
+
+def test_bins_come_from_all_rows(spark):
+    coded = "array(if(id = 77777, NULL, double(id))) AS coded"
+    rows = spark.range(126_000).selectExpr("id AS transaction_id", "0 AS is_fraud", "'train' AS split", coded)
+    bins = Bins.fit(ModelData(rows, Layout(("number",))), max_bins=255)
+    assert bins.has_gaps == [True]
+    np.testing.assert_allclose(bins.edges[0], np.linspace(0, 125_999, 126), atol=1)
+
+
 def test_symmetric_trees_have_one_test_per_level(data):
     for tree in Boosting(5, max_depth=4, min_child_weight=0, symmetric=True).fit(data).trees:
         tests = {(depth, tree[at].test) for at, (depth, _) in members(tree).items() if tree[at].feature}
@@ -103,7 +125,7 @@ def test_models_fitted_together_equal_models_fitted_alone(data, monkeypatch):
     monkeypatch.setattr(boosting, "MODELS_PER_JOB", 1)
     candidates = [Boosting(6, 3, row_sample=0.8), Boosting(3, 3, row_sample=0.8), Boosting(4, 2, max_bins=8)]
     candidates.append(Boosting(5, 2, weighting="ratio"))
-    together = np.array(rows_of(score_boosters(data.rows, fit_boosters(data, candidates))))
+    together = np.array(rows_of(score_boosters(data.rows.coalesce(1), fit_boosters(data, candidates))))
     shuffled = replace(data, rows=data.rows.repartition(5))
     for number, settings in enumerate(candidates):
         alone = 1 / (1 + np.exp(-settings.fit(shuffled).margins(INPUTS)))
@@ -114,7 +136,7 @@ def test_many_blocks_and_merge_stages_give_the_same_model(spark, data, monkeypat
     settings = Boosting(6, max_depth=2, row_sample=0.8)
     expected = settings.fit(data).margins(INPUTS)
     monkeypatch.setattr("tillwatch.models.data.MAX_PARTITION_ROWS", 100)
-    monkeypatch.setattr(boosting, "MAX_MERGED_SUMS", 3)
+    monkeypatch.setattr("tillwatch.runtime.MAX_MERGED_SUMS", 3)
     with setting(spark, "spark.sql.execution.arrow.maxRecordsPerBatch", 33):
         np.testing.assert_allclose(settings.fit(data).margins(INPUTS), expected, atol=1e-5)
 
@@ -146,5 +168,5 @@ def test_one_class_gives_a_constant_model_and_no_rows_an_error(data):
 def test_held_out_quality_on_the_history(spark, medium_tables):
     history = research_data(read_table(spark, medium_tables, "payments"))
     ensemble = Boosting(60, max_depth=4, learning_rate=0.15, weighting="ratio").fit(history)
-    quality = evaluate(as_scores(ensemble.score(history.test))).first()
+    quality = evaluate(as_scores(held_out(history.predict(ensemble)))).first()
     assert quality.roc_auc > 0.95 and quality.pr_auc > 0.55

@@ -1,9 +1,12 @@
 """Point-in-time features: worked examples, messy histories and the shape of the plan."""
 
+from collections import Counter
+
 import pytest
 from pyspark.sql import functions as F
 
 from tests.compare import assert_matches_sql, assert_same_rows, rows_of
+from tests.conftest import setting
 from tests.samples import messy_rows, payments
 from tillwatch.functions.times import COUNTRY_ZONES
 from tillwatch.operators.features import (
@@ -13,6 +16,7 @@ from tillwatch.operators.features import (
     serving_features,
 )
 from tillwatch.operators.history import no_history, rolling_counts
+from tillwatch.operators.ordering import CHUNK_ROWS_SETTING
 from tillwatch.plans import features as plans
 from tillwatch.runtime import small_table
 from tillwatch.sources.tables import read_with_copies, write_table
@@ -74,6 +78,24 @@ def test_a_flood_of_copies_counts_as_successive_payments(spark, tmp_path, small_
     assert_same_rows(result.select("user_tx_count", "tx_last_24h", "channel_changed"), expected)
 
 
+def test_rows_without_a_user_or_a_time_do_not_meet_in_one_task(spark):
+    table = spark.range(12_000).selectExpr(
+        "id AS transaction_id",
+        "CASE id % 3 WHEN 1 THEN -1 WHEN 2 THEN id % 100 END AS user_id",
+        "if(id % 3 = 1 AND id % 10 > 0, 'soon', string(timestamp_seconds(1.7e9 + id * 600))) AS transaction_time",
+        "1d AS amount",
+    )
+    expected = rows_of(rolling_counts(table))
+    with (
+        setting(spark, CHUNK_ROWS_SETTING, 50),
+        setting(spark, "spark.sql.autoBroadcastJoinThreshold", -1),
+        setting(spark, "spark.sql.adaptive.enabled", False),
+    ):
+        counted = rows_of(rolling_counts(table).withColumn("task", F.spark_partition_id()))
+    assert_same_rows([row[:-1] for row in counted], expected)
+    assert max(Counter(row[-1] for row in counted).values()) < 2_000
+
+
 def test_the_future_and_the_own_label_change_nothing(spark):
     rows = [{"transaction_time": f"2025-01-{day:02}T00:00:00Z", "is_fraud": day % 2} for day in range(1, 9)]
     flipped = [*rows[:3], {**rows[3], "is_fraud": 1}]

@@ -148,3 +148,25 @@ def test_output_never_replaces_other_files(spark, tmp_path):
     with pytest.raises(FileExistsError):
         write_csv(spark.range(1), str(tmp_path))
     assert (tmp_path / "thesis.txt").read_text() == "mine"
+
+
+def test_a_quote_inside_a_field_leaves_the_file_divisible(spark, tmp_path):
+    (tmp_path / "one.csv").write_text('merchant_category,amount\ntv 55" wide,1\n' + "toys,2\n" * 5_000)
+    with setting(spark, "spark.sql.files.maxPartitionBytes", 10_000):
+        table = read_transactions(spark, str(tmp_path))
+        assert table.rdd.getNumPartitions() > 1
+        assert_same_rows(table, [('tv 55" wide', 1.0)] + [("toys", 2.0)] * 5_000)
+
+
+@pytest.mark.parametrize("rest", ["toys,2\n", '"toys",2\n', 'tv 55" wide,2\n'])
+def test_a_quote_that_is_not_closed_fails_the_read(spark, tmp_path, rest):
+    (tmp_path / "one.csv").write_text('merchant_category,amount\n"open,1\n' + rest * 20)
+    with pytest.raises(ValueError, match="not closed properly.*one.csv"):
+        read_transactions(spark, str(tmp_path))
+
+
+def test_each_file_of_a_folder_is_bound_by_its_own_header(spark, tmp_path):
+    (tmp_path / "a.csv").write_text("amount,shipping_distance_km\n500,7\n")
+    (tmp_path / "b [1].csv").write_text('shipping_distance_km,amount,channel\n8,600,"two\nlines"\n')
+    (tmp_path / "c.csv").write_text("")
+    assert_same_rows(read_transactions(spark, str(tmp_path)), [(500.0, 7.0, None), (600.0, 8.0, "two\nlines")])

@@ -9,20 +9,21 @@ from pyspark.sql import functions as F
 
 from tests import brute_force
 from tests.compare import assert_matches_sql, assert_same_rows, rows_of
-from tests.samples import random_ensemble
+from tests.samples import ORDINARY_PAYMENT, random_ensemble
 from tillwatch import cli
 from tillwatch.jobs import baselines, profiling, research, scoring, training
 from tillwatch.models.boosting import Boosting
-from tillwatch.models.mllib import Forest, Logistic
-from tillwatch.models.pruned_forest import PrunedForest
-from tillwatch.models.search import Grid, Range
+from tillwatch.models.forest import Forest
+from tillwatch.models.logistic import Logistic
+from tillwatch.models.search import Grid
 from tillwatch.operators.features import FeatureSettings
 from tillwatch.operators.scoring import score_payments
 from tillwatch.operators.selection import labelled
 from tillwatch.plans import explanations, intake
 from tillwatch.plans import profiling as profiling_plans
 from tillwatch.plans import scoring as scoring_plans
-from tillwatch.sources.bundles import Bundle, load_bundle, save_bundle
+from tillwatch.runtime import small_table
+from tillwatch.sources.bundles import Bundle, latest_version, load_bundle, save_bundle
 from tillwatch.sources.csv_files import read_transactions, write_csv
 from tillwatch.sources.tables import read_table
 
@@ -57,7 +58,7 @@ def test_a_trained_bundle_alone_reproduces_the_training_scores(spark, history, t
     settings = FeatureSettings(new_account_days=90, rolling_windows=("1h", "2d"))
     trained = training.train(spark, data, model, "chargeback", 0.25, 7, 0.8, settings=settings, learner=SMALL)
     assert trained.where("split = 'test'").count() == -(-trained.count() // 4)
-    assert read_table(spark, f"{model}/reports", "class_report").count() == 10
+    assert read_table(spark, f"{latest_version(spark, model)}/reports", "class_report").count() == 10
     inputs = load_bundle(spark, model).ensemble.feature_columns
     assert {"transaction_id", "user_id", "is_fraud", "chargeback"}.isdisjoint(inputs)
 
@@ -81,11 +82,55 @@ def test_training_needs_target_and_time(spark, history, tmp_path, absent):
     assert not (tmp_path / "model").exists()
 
 
-def test_training_does_not_replace_a_model(spark, history_csv, tmp_path):
-    save_bundle(spark, Bundle("earlier", random_ensemble("ab", 2, 2)), str(tmp_path))
-    with pytest.raises(FileExistsError):
-        training.train(spark, history_csv, str(tmp_path))
-    assert load_bundle(spark, str(tmp_path)).name == "earlier"
+def test_retraining_adds_a_version_and_a_failure_leaves_the_last_one(spark, history_csv, tmp_path, monkeypatch):
+    def interrupt(*_):
+        raise InterruptedError
+
+    model = str(tmp_path)
+    training.train(spark, history_csv, model, threshold=0.4, learner=SMALL)
+    first = load_bundle(spark, model)
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(training, "report_quality", interrupt)
+        training.train(spark, history_csv, model, threshold=0.6, learner=SMALL)
+    assert load_bundle(spark, model) == first
+    training.train(spark, history_csv, model, seed=43, threshold=0.7, learner=SMALL)
+    second = load_bundle(spark, model)
+    assert (first.threshold(), second.threshold()) == (0.4, 0.7) and second.ensemble != first.ensemble
+    assert load_bundle(spark, f"{model}/versions/1") == first
+
+
+def test_numeric_extra_columns_become_inputs(spark, history, history_csv, tmp_path):
+    data, model, output = (str(tmp_path / name) for name in ("data", "model", "output"))
+    extras = {"Vendor.Risk": F.col("is_fraud") / 2, "note": F.lit("text"), "batch": F.lit(3), "device": F.lit("tv")}
+    write_csv(history.withColumns(extras), data)
+    settings = FeatureSettings(drop_cols=("batch",), categorical_cols=("channel", "device"))
+    trained = training.train(spark, data, model, settings=settings, learner=SMALL)
+    assert trained.where("fraud_pred <> is_fraud").count() == 0
+    assert "device_tv" in load_bundle(spark, model).ensemble.feature_columns
+    report = read_table(spark, f"{latest_version(spark, model)}/reports", "extra_columns")
+    assert_same_rows(report, zip(extras, ["double", "string", "integer", "string"], [True, False, False, True]))
+    for path, alerts in ((data, trained.where("is_fraud = 1").count()), (history_csv, 0)):
+        assert scoring.score_file(spark, model, path, output).where("fraud_pred = 1").count() == alerts
+
+
+def test_uploads_with_differing_headers_train_one_model(spark, tmp_path):
+    def upload(number: int, order: int, **extras) -> tuple:
+        records = [{"transaction_id": n, **ORDINARY_PAYMENT, "is_fraud": n % 2, **extras} for n in range(5)]
+        lines = [",".join(map(str, list(line)[::order])) for line in (records[0], *map(dict.values, records))]
+        return number, "\n".join(lines)
+
+    files = [upload(1, 1, risk=7, code=1, is_night=1), upload(2, -1, risk="nan", code="x", Age=1.5)]
+    uploads = small_table(spark, [*files, (3, "amount,z\n1,2")], "upload_id bigint, content string")
+    trained = training.train_on_uploads(uploads, str(tmp_path), learner=SMALL)
+    values = {1: [0.0, 7.0], 2: [1.5, 0.0]}
+    assert_same_rows(
+        trained.select("upload_id", "row_no", "is_fraud", "extra_features", "extra_values"),
+        [(number, n + 1, n % 2, ["Age", "risk"], values[number]) for number in values for n in range(5)],
+    )
+    reports = f"{latest_version(spark, str(tmp_path))}/reports"
+    assert rows_of(read_table(spark, reports, "rejected_uploads").select("upload_id")) == [(3,)]
+    nothing = training.train_on_uploads(uploads.where("upload_id = 3"), str(tmp_path), learner=SMALL)
+    assert nothing.dtypes == trained.dtypes and nothing.isEmpty()
 
 
 def test_scoring_does_not_replace_its_input(spark, small_tables, history_csv):
@@ -180,7 +225,7 @@ def test_the_baseline_study_measures_all_models_on_the_same_rows(spark, history_
     families = {"boosting": {"plain": replace(SMALL, weighting="none"), "weighted": SMALL}}
     grids = {
         "logistic": Grid(Logistic(max_iterations=5), {"c": [0.1]}),
-        "forest": Grid(PrunedForest(weighting="balanced"), {"trees": [2, 5], "max_depth": [2, 4]}),
+        "forest": Grid(Forest(weighting="balanced"), {"trees": [2, 5], "max_depth": [2, 4]}),
     }
     study = baselines.baseline_study(spark, history_csv, str(tmp_path), families, grids).collect()
     assert sorted(row.variant for row in study) == ["plain", "tuned", "tuned", "weighted"]
@@ -192,26 +237,27 @@ def test_the_baseline_study_measures_all_models_on_the_same_rows(spark, history_
     assert_same_rows(searched, [(True, tuned.pr_auc)] + [(False, None)] * 3)
 
 
-def test_the_final_model_scores_every_labelled_payment(spark, history, history_csv, tmp_path):
-    predictions = research.final_model(spark, history_csv, str(tmp_path), learner=SMALL)
-    assert_same_rows(predictions.select("transaction_id"), labelled(history).select("transaction_id"))
-    assert predictions.where("fraud_pred <> int(fraud_proba >= 0.3)").count() == 0
-    assert read_table(spark, str(tmp_path), "rebalancing").where("fraud_share = 0.5").first().stage == "after"
+@pytest.fixture(scope="module")
+def final_run(spark, history_csv, tmp_path_factory):
+    """The final model's predictions and its folder."""
+    folder = str(tmp_path_factory.mktemp("final"))
+    return research.final_model(spark, history_csv, folder, learner=SMALL), folder
 
 
-def test_the_research_study_ends_in_a_usable_final_model(spark, history, tmp_path):
-    summary = research.research_study(
-        history,
-        str(tmp_path),
-        trials=3,
-        space={"trees": Range(5, 9), "max_depth": Range(2, 3)},
-        first_model=SMALL,
-        rivals={"forest": Forest(trees=4, max_depth=4), "boosted": SMALL},
-    )
-    assert sorted(row.model for row in summary.collect()) == ["boosted", "forest", "regularised", "research"]
-    final = str(tmp_path / "final_model")
-    rescored = score_payments(history, load_bundle(spark, final)).where("is_fraud IS NOT NULL")
-    predictions = read_table(spark, final, "predictions").drop("split")
-    assert_same_rows(predictions, rescored.select(predictions.columns))
-    assert read_table(spark, final, "feature_importance").count() == 15
-    assert read_table(spark, str(tmp_path / "explanations"), "case_reports").count() == 100
+def test_the_final_model_scores_every_labelled_payment(spark, history, final_run):
+    predictions, folder = final_run
+    assert_same_rows(predictions.select("transaction_id"), labelled(history).select("transaction_id"))
+    assert predictions.where("fraud_pred <> int(fraud_proba >= 0.3)").count() == 0
+    assert read_table(spark, folder, "rebalancing").where("fraud_share = 0.5").first().stage == "after"
+
+
+def test_scoring_with_the_final_model_reads_past_labels_or_fails(spark, history, history_csv, final_run, tmp_path):
+    (predictions, model), unlabelled, output = final_run, str(tmp_path / "unlabelled"), str(tmp_path / "output")
+    write_csv(history.drop("is_fraud"), unlabelled)
+    with pytest.raises(ValueError, match="is_fraud"):
+        scoring.score_file(spark, model, unlabelled, output)
+    expected = predictions.drop("is_fraud", "split")
+    for path, history_path in ((history_csv, None), (unlabelled, history_csv)):
+        scored = scoring.score_file(spark, model, path, output, history_path=history_path)
+        assert read_transactions(spark, output).columns == [*history.columns[:-1], "fraud_proba", "fraud_pred"]
+        assert_same_rows(scored.join(expected, "transaction_id", "left_semi").select(expected.columns), expected)

@@ -55,6 +55,14 @@ def test_the_search_is_exact_within_large_cells_and_close_with_a_shorter_reach(s
     assert min(shortfalls) >= resampling.APPROXIMATE_REACH
 
 
+def test_the_approximate_neighbours_of_frauds_are_mostly_the_true_ones(spark, medium_tables, small_cells):
+    history = resampling.as_points(read_table(spark, medium_tables, "payments"), MEASURES)
+    ids, _, vectors = zip(*rows_of(history.where("is_fraud = 1")))
+    exact = {(own, other) for own, _, other, _ in ranked(brute_force.nearest(ids, vectors, 5))}
+    found = [(own, other) for own, _, other, _ in rows_of(plans.approx_fraud_neighbours(spark, medium_tables))]
+    assert len(found) == len(exact) and len(exact.intersection(found)) >= 0.9 * len(exact)
+
+
 def test_worked_tomek_example(spark):
     table = points(spark, [[0], [1], [5], [5.5], [9], [10]], [0, 0, 0, 1, 1, 1])
     assert rows_of(resampling.tomek_links(table)) == [(3, 2, 0.5)]
@@ -117,7 +125,7 @@ def test_rebalancing_refuses_gaps(spark):
 
 def test_rebalancing_the_training_rows(spark, small_tables, tmp_path):
     data = research_data(read_table(spark, small_tables, "payments")).filled
-    given = {own: (label, split, inputs) for own, label, split, inputs in rows_of(data.rows)}
+    given = {own: (label, split, inputs) for own, label, split, inputs in rows_of(data.aligned.rows.drop("coded"))}
     fates = plans.smote_tomek_rebalance(spark, small_tables, str(tmp_path)).collect()
     origins = {fate.transaction_id: fate.origin for fate in fates if fate.transaction_id}
     assert origins == {own: split for own, (_, split, _) in given.items()}

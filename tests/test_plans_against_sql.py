@@ -46,6 +46,7 @@ QUERIES = [
     (evaluation.weighting_impact, evaluation.WEIGHTING_IMPACT_SQL),
     (evaluation.threshold_sweep, evaluation.THRESHOLD_SWEEP_SQL),
     (scoring.score_requests, scoring.REQUEST_DECISIONS_SQL),
+    (scoring.score_with_label_history, scoring.SCORES_AFTER_HISTORY_SQL),
     (scoring.backtest_stored_models, scoring.BACKTEST_SQL),
     (explanations.gain_importance, explanations.GAIN_IMPORTANCE_SQL),
     (streams.stream_score_requests, scoring.REQUEST_DECISIONS_SQL),

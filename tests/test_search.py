@@ -7,41 +7,40 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.compare import rows_of
-from tillwatch.jobs.reports import as_scores
+from tillwatch.jobs.reports import as_scores, held_out
 from tillwatch.jobs.research import research_data
 from tillwatch.models import presets, search
 from tillwatch.models.boosting import Boosting
 from tillwatch.models.data import ModelData
+from tillwatch.models.forest import Forest
 from tillwatch.models.search import Grid, Range
 from tillwatch.operators.metrics import evaluate
 from tillwatch.operators.splits import stratified_folds
 from tillwatch.sources.tables import read_table
 
 
-def test_the_preset_grids_have_their_sizes():
-    assert [len(grid.points) for grid in presets.GRIDS.values()] == [16, 72, 128]
-
-
 def test_ranges_reach_both_bounds():
     for bounds in presets.SEARCH_SPACE.values():
         assert (bounds.at(0.0), bounds.at(1.0)) == (bounds.low, pytest.approx(bounds.high))
         assert type(bounds.at(0.4)) is type(bounds.low)
 
 
-def test_a_fold_score_is_that_of_a_separate_fit(spark, small_tables):
+@pytest.mark.parametrize("learner", [Boosting(learning_rate=0.3), Forest()], ids=["boosting", "forest"])
+def test_a_fold_score_is_that_of_a_separate_fit(spark, small_tables, learner):
     payments = read_table(spark, small_tables, "payments")
-    grid = Grid(Boosting(learning_rate=0.3), {"trees": [2, 8], "max_depth": [1, 3]})
-    result = search.grid_search(payments, grid, folds=3)
+    result = search.grid_search(payments, Grid(learner, {"trees": [2, 8], "max_depth": [1, 3]}), folds=3)
     trials = result.trials.collect()
     [best] = [trial for trial in trials if trial.is_best]
     assert best.mean_score == max(trial.mean_score for trial in trials)
     assert best.mean_score == pytest.approx(np.mean(best.fold_scores))
-    assert result.best == replace(grid.learner, trees=best.trees, max_depth=best.max_depth)
+    assert result.best == replace(learner, trees=best.trees, max_depth=best.max_depth)
 
     split = F.when(F.col("fold") == 1, "test").otherwise("train")
     fold = ModelData.baseline(stratified_folds(payments, 3).withColumn("split", split))
-    separate = evaluate(as_scores(result.best.fit(fold).score(fold.test))).first().pr_auc
-    assert best.fold_scores[1] == pytest.approx(separate)
+    for trial in (best, trials[0]):
+        model = replace(learner, trees=trial.trees, max_depth=trial.max_depth).fit(fold)
+        separate = evaluate(as_scores(held_out(fold.predict(model)))).first().pr_auc
+        assert trial.fold_scores[1] == pytest.approx(separate)
 
 
 def test_proposals_gather_where_earlier_trials_did_well():

@@ -48,7 +48,8 @@ def salted_join(rows: DataFrame, table: DataFrame, key: str, spread: Column, how
     """Join by shuffle, dealing the rows of each frequent key to many tasks by their ``spread`` value.
 
     The commonest keys are salted, four for each task. Any other key thus holds less than a quarter of
-    one task's share. ``rows`` is read twice, the first time for its keys alone.
+    one task's share. ``rows`` is read twice, the first time for its keys alone. Neither side is left for Spark
+    to broadcast, since it underestimates exploded rows.
     """
     tasks, key_hash = shuffle_partitions(rows), F.xxhash64(key)
     commonest = (
@@ -60,10 +61,10 @@ def salted_join(rows: DataFrame, table: DataFrame, key: str, spread: Column, how
         .collect()
     )
     if not commonest:
-        return rows.join(table, key, how)
+        return rows.join(table.hint("merge"), key, how)
     hot = F.broadcast(small_table(rows.sparkSession, commonest, "_hot long, _salts long"))
     rows, table = (side.join(hot, key_hash == F.col("_hot"), "left") for side in (rows, table))
     salts = F.least(F.coalesce("_salts", F.lit(1)), F.lit(4 * tasks))
     dealt = rows.withColumn("_salt", F.pmod(F.xxhash64(spread), salts)).drop("_hot", "_salts")
     copied = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1))).drop("_hot", "_salts")
-    return dealt.join(copied, [key, "_salt"], how).drop("_salt")
+    return dealt.join(copied.hint("merge"), [key, "_salt"], how).drop("_salt")

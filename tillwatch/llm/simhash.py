@@ -53,16 +53,20 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """Keep one row, with all its columns, of each group that ``near_duplicate_groups`` finds.
 
-    It is the row with the smallest id, null last. Of rows that repeat an id and a text, one stays.
+    It is the row with the smallest id, null last. Of rows that repeat an id and a text, one stays. Texts are
+    shuffled only if there are such rows, or if the ids to drop are too many to broadcast.
     """
     doc_id, text = named(id_col), whole_text(text_col)
     identity = F.struct(doc_id.isNull().alias("last"), doc_id.alias("id"), F.xxhash64(text).alias("text"))
     rows = docs.select(identity.alias("id"), text.alias("text"))
     grouped = _with_smallest_linked_id(rows, shingle_words, max_distance)
-    keepers = grouped.where(F.col("id") == F.col("smallest")).select("id").distinct()
-    copy = F.row_number().over(Window.partitionBy("id").orderBy("id"))
-    once = packed(docs, id=identity).withColumn("copy", copy).where(F.col("copy") == 1)
-    return unpacked(once.join(keepers, "id", "left_semi"))
+    fates = grouped.groupBy("id", (F.col("id") == F.col("smallest")).alias("leads")).count()
+    surplus = materialize(fates.where("NOT leads OR count > 1"))
+    kept = look_up(packed(docs, id=identity), surplus.where("NOT leads"), "id", F.spark_partition_id(), "left_anti")
+    if not surplus.where("leads").isEmpty():
+        copy = F.row_number().over(Window.partitionBy("id").orderBy("id"))
+        kept = kept.withColumn("copy", copy).where(F.col("copy") == 1)
+    return unpacked(kept)
 
 
 def fingerprint_links(fingerprints: DataFrame, max_distance: int, crowd: int = CROWD) -> DataFrame:
@@ -82,7 +86,8 @@ def fingerprint_links(fingerprints: DataFrame, max_distance: int, crowd: int = C
 
     ordinary = marked.where("crowded IS NOT TRUE")
     variants = _with_flips(ordinary, parts).where(F.col("value").bitwiseAND(flip) == flip)
-    pairs = variants.select("key.*", fingerprint.alias("other")).join(ordinary, ["segment", "value"])
+    # Spark takes exploded rows for as few as their source, and would broadcast the variants.
+    pairs = variants.select("key.*", fingerprint.alias("other")).join(ordinary.hint("merge"), ["segment", "value"])
     verified = pairs.where(distance("fingerprint", "other").between(1, max_distance)).select(
         F.least(fingerprint, "other").alias("a"), F.greatest(fingerprint, "other").alias("b")
     )

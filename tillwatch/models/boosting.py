@@ -28,7 +28,7 @@ from tillwatch.functions.draws import DEFAULT_SEED
 from tillwatch.models.bins import Bins, binned_blocks
 from tillwatch.models.data import CODED, ModelData
 from tillwatch.models.ensemble import Ensemble, Node
-from tillwatch.models.gradients import Block, Request, Router, Sums, apply_trees, sum_gradients
+from tillwatch.models.gradients import Request, Router, Sums, apply_trees, sum_gradients
 from tillwatch.models.growth import Growth, SplitSearch, grow
 from tillwatch.runtime import available_cores, in_parallel, share, summed
 from tillwatch.schema import LABEL

@@ -84,8 +84,8 @@ class Layout:
         def value(row: Column, place: Column) -> Column:
             return F.when(place[1] == 0, row[place[0]]).otherwise((row[place[0]] == place[1]).cast("double"))
 
-        # The row is bound by a lambda, or Catalyst would compute it anew for every input.
-        return F.transform(F.array(CODED), lambda row: F.transform(wanted, lambda place: value(row, place)))[0]
+        # The row is an argument, or Catalyst would compute it anew for every input.
+        return F.zip_with(F.array_repeat(CODED, len(names)), wanted, value)
 
 
 @dataclass(frozen=True)

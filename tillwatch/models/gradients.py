@@ -95,7 +95,9 @@ def apply_trees(scored: ScoredBlock, updates: Mapping[int, Sequence[ValuedTree]]
     """Add trees to the stored margins of the given models, and forget all other models."""
     block, margins = scored
     router = Router(block.codes)
-    return block, {model: np.float32(router.margins(margins.get(model, 0.0), trees)) for model, trees in updates.items()}
+    return block, {
+        model: np.float32(router.margins(margins.get(model, 0.0), trees)) for model, trees in updates.items()
+    }
 
 
 def sum_gradients(scored: ScoredBlock, requests: Sequence[Request], offsets: np.ndarray) -> Sums:
@@ -162,7 +164,8 @@ def _own_histograms(
     fullest = np.bincount(slots[::16]).argmax()
     rows = np.flatnonzero(sampled & (slots != fullest))
     columns = (column.take(rows) for column in cells)
-    histograms = _scatter(columns, slots.take(rows) * width, gradients.take(rows), (closed + 1) * width).reshape(-1, width)
+    histograms = _scatter(columns, slots.take(rows) * width, gradients.take(rows), (closed + 1) * width)
+    histograms = histograms.reshape(-1, width)
     histograms[fullest] = overall - histograms.sum(axis=0)
     return histograms[:closed]
 

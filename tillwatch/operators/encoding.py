@@ -6,7 +6,6 @@ scaler divides by the sample deviation, and its indexer collects every level.
 
 import math
 from collections.abc import Callable, Sequence
-from functools import cached_property
 
 from pyspark.ml import Estimator, Model, PipelineModel, Transformer
 from pyspark.ml.param import Param, Params
@@ -164,8 +163,7 @@ class OneHotModel(_ColumnStage, Model):
         super().__init__(columns)
         self.vocabulary = vocabulary
 
-    @cached_property
-    def _listed(self) -> dict[str, dict[str, int]]:
+    def _listed_levels(self) -> dict[str, dict[str, int]]:
         """The positions of the levels, for each column that has few."""
         sizes = dict(self.vocabulary.groupBy("column_name").count().collect())
         listed = {name: {} for name in self.getInputCols() if sizes.get(name, 0) <= LISTED_LEVELS}
@@ -175,10 +173,11 @@ class OneHotModel(_ColumnStage, Model):
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
         positions = {name: f"_position_{name}" for name in self.getInputCols()}
+        listed = self._listed_levels()
         for name, position in positions.items():
             level = F.col(name).cast("string")
-            if name in self._listed:
-                dataset = dataset.withColumn(position, constant(self._listed[name], "map<string,int>")[level])
+            if name in listed:
+                dataset = dataset.withColumn(position, constant(listed[name], "map<string,int>")[level])
             else:
                 own = self.vocabulary.where(F.col("column_name") == name).select("level", "position")
                 dataset = dataset.join(own.toDF("_level", position), level == F.col("_level"), "left").drop("_level")

@@ -21,6 +21,7 @@ END_OF_TIME = 1 << 62
 
 # Set on a row that stands for a user's whole distant past; see ``fold_history``.
 _FOLDED_FIELDS = {"folded_amount_sum": "double", "folded_amounts": "bigint"}
+_PART = "_part"
 
 
 def count_column(window: str) -> str:
@@ -70,14 +71,14 @@ def user_history(
     ordinary = Cuts(keys, order).look_back(rows.where(~cuts.divides()), sums, previous)
     result = ordinary.withColumns(_counts_by_frames(keys, widths))
     if cuts.keys:
-        heavy = rows.where(cuts.divides())
+        # The heavy users' rows are read three times, so they are written once, each with its chunk.
+        heavy = materialize(cuts.with_chunk(rows.where(cuts.divides())).withColumnRenamed(CHUNK, _PART))
         summarised = cuts.look_back(heavy, sums, previous)
         if widths:
             # The chunk is part of the key, since any number of rows may share a moment or lack one.
-            counts = _counts_by_marks(cuts.with_chunk(heavy), keys, widths)
-            summarised = cuts.with_chunk(summarised).join(counts, [*keys, "_moment", CHUNK], "left")
-            summarised = summarised.fillna(0, list(widths)).drop(CHUNK)
-        result = result.unionByName(summarised)
+            counts = _counts_by_marks(heavy, keys, widths)
+            summarised = summarised.join(counts, [*keys, "_moment", _PART], "left").fillna(0, list(widths))
+        result = result.unionByName(summarised.drop(_PART))
     return result.drop("_moment", "_no_id", "_amount", *_FOLDED_FIELDS)
 
 
@@ -156,7 +157,7 @@ def _counts_by_marks(rows: DataFrame, keys: Sequence[str], widths: Mapping[str,
     Each moment puts a weightless mark at both ends of each of its windows. One running count over
     payments and marks then gives every window as the difference between its two ends.
     """
-    moments = rows.where(_is_timed()).groupBy(*keys, "_moment", CHUNK).agg(F.count("_amount").alias("n"))
+    moments = rows.where(_is_timed()).groupBy(*keys, "_moment", _PART).agg(F.count("_amount").alias("n"))
     # Offset 1 stands for the payments themselves, which sort after all marks at their moment.
     offsets = [F.lit(-width).cast("bigint") for width in sorted({-1, 0, *widths.values()})]
     offset = F.col("offset")
@@ -170,6 +171,6 @@ def _counts_by_marks(rows: DataFrame, keys: Sequence[str], widths: Mapping[str,
     def older_than(age: int) -> Column:
         return F.max(F.when(offset == -age, F.col("older")))
 
-    return counted.groupBy(*keys, "_moment", CHUNK).agg(
+    return counted.groupBy(*keys, "_moment", _PART).agg(
         *((older_than(0) - older_than(width)).alias(name) for name, width in widths.items())
     )

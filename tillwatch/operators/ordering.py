@@ -90,16 +90,15 @@ class Cuts:
         rows, place = self.with_chunk(rows), [*self.group, CHUNK]
         counted = {**sums, "_place_in_chunk": F.lit(1)}
         local = rows.withColumns(_over(place, self.order, counted, previous, totals))
-        if self.keys:
-            carried, is_first = F.col("_carried"), F.col("_place_in_chunk") == 0
-            # About two summary rows per cut at most, and the cuts were counted as they were collected.
-            summary = F.broadcast(self._summary(rows, sums, previous, totals))
-            local = local.join(summary, F.struct(*place) == F.col("_place"), "left").withColumns(
-                {name: F.coalesce(carried[name], F.lit(0)) + F.col(name) for name in sums}
-                | {name: F.when(is_first, carried[name]).otherwise(F.col(name)) for name in previous}
-                | {name: F.coalesce(carried[name], F.col(name)) for name in totals}
-            )
-        return local.drop(CHUNK, "_place_in_chunk", "_place", "_carried")
+        carried, is_first = F.col("_carried"), F.col("_place_in_chunk") == 0
+        # About two summary rows per cut at most, and the cuts were counted as they were collected.
+        summary = F.broadcast(self._summary(rows, sums, previous, totals))
+        joined = local.join(summary, F.struct(*place) == F.col("_place"), "left").withColumns(
+            {name: F.coalesce(carried[name], F.lit(0)) + F.col(name) for name in sums}
+            | {name: F.when(is_first, carried[name]).otherwise(F.col(name)) for name in previous}
+            | {name: F.coalesce(carried[name], F.col(name)) for name in totals}
+        )
+        return joined.drop(CHUNK, "_place_in_chunk", "_place", "_carried")
 
     def _summary(self, rows: DataFrame, sums: Columns, previous: Columns, totals: Columns) -> DataFrame:
         """For each chunk of a divided group, what the group's other chunks contribute."""

@@ -93,7 +93,9 @@ def bind_records(records: DataFrame) -> DataFrame:
 
     Fields under other names stay text, in the map ``_extras``.
     """
-    extras = F.transform_values("other_places", lambda _, place: F.nullif(F.get("fields", place.cast("int") - 1), F.lit("")))
+    extras = F.transform_values(
+        "other_places", lambda _, place: F.nullif(F.get("fields", place.cast("int") - 1), F.lit(""))
+    )
     padding = F.repeat(F.lit(","), F.col("column_count") - F.size("fields"))
     texts = [
         F.get("fields", F.col("places")[index].cast("int") - 1).alias(name)
