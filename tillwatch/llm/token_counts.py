@@ -28,6 +28,8 @@ from tillwatch.runtime import share
 MAX_FILE_BYTES = 128 << 20
 PORTION_CHARS = 1 << 19
 REMEMBERED_PIECES, REMEMBERED_CHARS = 600_000, 32
+# How byte-level vocabularies spell a space.
+BYTE_LEVEL_SPACE = "Ġ"
 
 
 def count_tokens(docs: DataFrame, tokenizer_path: str, text_col: str = "text", batch_bytes: int = 1 << 16) -> DataFrame:
@@ -132,8 +134,19 @@ class _TokenizersCounter(_Counter):
         spanning = any(token["rstrip"] or re.search(r"\s", token["content"]) for token in config["added_tokens"])
         return re.compile(r"(?=[ \n])(?<=\S)") if plain and not spanning else None
 
+    @cached_property
+    def bare_word(self) -> re.Pattern:
+        """Pieces that reach the tokenizer's model whole, with only their space respelled."""
+        added = self.tokenizer.get_added_tokens_decoder().values()
+        direct = self.boundary and not any(token.content.isalpha() for token in added)
+        return re.compile(r" [A-Za-z]+" if direct else r"(?!)")
+
     def lengths(self, pieces: list[str]) -> list[int]:
-        return list(map(len, self.tokenizer.encode_batch_fast(pieces, add_special_tokens=False)))
+        tokenize, bare = self.tokenizer.model.tokenize, filter(self.bare_word.fullmatch, pieces)
+        lengths = {word: len(tokenize(BYTE_LEVEL_SPACE + word[1:])) for word in bare}
+        others = [piece for piece in pieces if piece not in lengths]
+        lengths.update(zip(others, map(len, self.tokenizer.encode_batch_fast(others, add_special_tokens=False))))
+        return [lengths[piece] for piece in pieces]
 
 
 class _SentencePieceCounter(_Counter):
