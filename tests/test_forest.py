@@ -100,3 +100,17 @@ def test_held_out_quality_and_importances_on_the_history(spark, medium_tables):
         assert evaluate(as_scores(fitted.score(history.test))).first().roc_auc > 0.85
         shares = [row.importance_pct for row in feature_importance(spark, "forest", fitted).collect()]
         assert shares == sorted(shares, reverse=True) and sum(shares) == pytest.approx(100)
+
+
+def test_wide_levels_are_split_in_tasks_with_the_same_result(data, monkeypatch):
+    settings, best_splits, nodes_seen = Forest(trees=4, max_depth=5), forest._best_splits, []
+    expected = scores(settings.fit(data), data)
+
+    def note_and_split(node, admitted, counts, *limits):
+        nodes_seen.append(len(counts))
+        return best_splits(node, admitted, counts, *limits)
+
+    monkeypatch.setattr(forest, "TALLY_CELLS", 300)
+    monkeypatch.setattr(forest, "_best_splits", note_and_split)
+    np.testing.assert_array_equal(scores(settings.fit(data), data), expected)
+    assert nodes_seen == [4]
