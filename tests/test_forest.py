@@ -114,3 +114,18 @@ def test_wide_levels_are_split_in_tasks_with_the_same_result(data, monkeypatch):
     monkeypatch.setattr(forest, "_best_splits", note_and_split)
     np.testing.assert_array_equal(scores(settings.fit(data), data), expected)
     assert nodes_seen == [4]
+
+
+def test_a_grove_is_broadcast_only_while_it_is_applied(data, monkeypatch):
+    share, broadcasts = forest.share, []
+
+    def share_alone(spark, value):
+        assert not any(earlier._jbroadcast.isValid() for earlier in broadcasts)
+        broadcasts.append(share(spark, value))
+        return broadcasts[-1]
+
+    monkeypatch.setattr(forest, "GROVE_ROWS", len(LABELS))
+    monkeypatch.setattr(forest, "share", share_alone)
+    fitted = Forest(trees=2, max_depth=1).fit(data)
+    assert not broadcasts
+    assert len(scores(fitted, data)) == len(LABELS) and len(broadcasts) == 2
