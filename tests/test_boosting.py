@@ -1,5 +1,6 @@
 """The boosted trees against their definition, and their quality on held-out payments."""
 
+import tracemalloc
 from dataclasses import replace
 
 import numpy as np
@@ -11,8 +12,8 @@ from tests.conftest import setting
 from tests.samples import training_data
 from tillwatch.jobs.reports import as_scores, held_out
 from tillwatch.jobs.research import research_data
-from tillwatch.models import boosting, growth
-from tillwatch.models.bins import Bins
+from tillwatch.models import boosting, gradients, growth
+from tillwatch.models.bins import Bins, Block
 from tillwatch.models.boosting import Boosting, fit_boosters, score_boosters
 from tillwatch.models.data import Layout, ModelData
 from tillwatch.operators.metrics import evaluate
@@ -170,3 +171,25 @@ def test_held_out_quality_on_the_history(spark, medium_tables):
     ensemble = Boosting(60, max_depth=4, learning_rate=0.15, weighting="ratio").fit(history)
     quality = evaluate(as_scores(held_out(history.predict(ensemble)))).first()
     assert quality.roc_auc > 0.95 and quality.pr_auc > 0.55
+
+
+def with_peak_bytes(work):
+    tracemalloc.start()
+    try:
+        return work(), tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+
+
+def test_a_large_block_is_summed_exactly_without_widening_its_codes():
+    random, height, widths = np.random.default_rng(1), 200_000, [255, 32, 8, *[3, 4] * 14]
+    codes, offsets = np.uint8([random.integers(0, width, height) for width in widths]), np.cumsum([0, *widths])
+    block = Block(codes, random.random(height) < 0.1, np.arange(height, dtype=np.uint32))
+    request = gradients.Request(0, 1.0, 1, height, [], [([(0, (1, 3, 9))], [0, 1]), ([], [0])])
+    sums, peak = with_peak_bytes(lambda: gradients.sum_gradients((block, {}), [request], offsets))
+    moved = (codes[1] >= 3) & (codes[1] <= 9)
+    for histogram, rows in zip(sums.histograms, [~moved, moved, slice(None)], strict=True):
+        for found, values in [(histogram.real, 0.5 - block.is_fraud), (histogram.imag, np.full(height, 0.25))]:
+            expected = [np.bincount(column[rows], values[rows], width) for column, width in zip(codes, widths)]
+            np.testing.assert_array_equal(found, np.concatenate(expected))
+    assert peak < 2 * codes.nbytes
