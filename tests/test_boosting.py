@@ -193,3 +193,13 @@ def test_a_large_block_is_summed_exactly_without_widening_its_codes():
             expected = [np.bincount(column[rows], values[rows], width) for column, width in zip(codes, widths)]
             np.testing.assert_array_equal(found, np.concatenate(expected))
     assert peak < 2 * codes.nbytes
+
+
+def test_the_leaves_of_a_deep_tree_are_searched_in_little_memory():
+    names = tuple(f"number_{place}" for place in range(12))
+    search = growth.SplitSearch(Bins(Layout(names), [np.arange(250.0)] * 12, [False] * 12))
+    histograms = np.complex64(np.random.default_rng(1).normal(size=(512, search.offsets[-1])) + 1j)
+    tree = growth.Frontier(Boosting(max_depth=10), np.ones(len(search.tests), bool), 512)
+    choices, peak = with_peak_bytes(lambda: search.choose([tree], histograms))
+    assert choices == [search.choose([tree._replace(leaves=1)], leaf[None])[0] for leaf in histograms]
+    assert peak < histograms.nbytes
