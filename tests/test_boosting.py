@@ -203,3 +203,10 @@ def test_the_leaves_of_a_deep_tree_are_searched_in_little_memory():
     choices, peak = with_peak_bytes(lambda: search.choose([tree], histograms))
     assert choices == [search.choose([tree._replace(leaves=1)], leaf[None])[0] for leaf in histograms]
     assert peak < histograms.nbytes
+
+
+def test_splits_chosen_in_a_task_give_the_same_model(data, monkeypatch):
+    settings = Boosting(4, max_depth=3, column_sample=0.7)
+    expected = settings.fit(data)
+    monkeypatch.setattr("tillwatch.runtime.MAX_COLLECTED_BYTES", 0)
+    assert settings.fit(data) == expected
