@@ -210,3 +210,12 @@ def test_splits_chosen_in_a_task_give_the_same_model(data, monkeypatch):
     expected = settings.fit(data)
     monkeypatch.setattr("tillwatch.runtime.MAX_COLLECTED_BYTES", 0)
     assert settings.fit(data) == expected
+
+
+def test_large_blocks_walk_only_a_few_trees_again_in_each_pass(data, monkeypatch):
+    settings, request, backlogs = Boosting(9, max_depth=1), growth.Growth.request, []
+    expected = settings.fit(data).margins(INPUTS)
+    monkeypatch.setattr(boosting, "LARGE_BLOCK_ROWS", 100)
+    monkeypatch.setattr(growth.Growth, "request", lambda model: backlogs.append(len(model.unapplied)) or request(model))
+    np.testing.assert_allclose(settings.fit(data).margins(INPUTS), expected, atol=1e-5)
+    assert max(backlogs) < boosting.MIN_PASSES_PER_UPDATE
