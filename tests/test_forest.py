@@ -1,6 +1,8 @@
 """Random forests against a recursive tree, against separate fits, and on held-out payments."""
 
 from dataclasses import replace
+from pathlib import Path
+from urllib.parse import urlparse
 
 import numpy as np
 import pytest
@@ -13,6 +15,7 @@ from tillwatch.models.data import Layout, ModelData
 from tillwatch.models.forest import Forest, fit_forests
 from tillwatch.operators.metrics import evaluate
 from tillwatch.operators.splits import stratified_split
+from tillwatch.sources.scratch import scratch_scope
 from tillwatch.sources.tables import read_table
 
 DRAW = np.random.default_rng(0)
@@ -129,3 +132,14 @@ def test_a_grove_is_broadcast_only_while_it_is_applied(data, monkeypatch):
     fitted = Forest(trees=2, max_depth=1).fit(data)
     assert not broadcasts
     assert len(scores(fitted, data)) == len(LABELS) and len(broadcasts) == 2
+
+
+def test_scoring_leaves_one_narrow_table_however_many_groves(spark, data, monkeypatch):
+    monkeypatch.setattr(forest, "GROVE_ROWS", len(LABELS))
+    fitted = Forest(trees=3, max_depth=1).fit(data)
+    with scratch_scope(spark):
+        scored = fitted.score_members(data.rows, keep=["transaction_id"])
+        table = Path(urlparse(scored.inputFiles()[0]).path).parent
+        assert list(table.parent.iterdir()) == [table]
+        assert "coded" not in spark.read.parquet(str(table)).columns
+        np.testing.assert_array_equal([row[-1] for row in sorted(rows_of(scored))], scores(fitted, data))
