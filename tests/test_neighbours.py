@@ -1,6 +1,7 @@
 """The neighbour join and the resampling built on it, against a comparison of all pairs."""
 
 from collections import Counter
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -14,6 +15,7 @@ from tillwatch.operators.neighbours import NeighbourSearch
 from tillwatch.plans import preprocessing as plans
 from tillwatch.runtime import small_table
 from tillwatch.schema import CATEGORIES, MEASURES
+from tillwatch.sources.scratch import scratch_path, scratch_scope
 from tillwatch.sources.tables import read_table
 
 RANDOM = np.random.default_rng(0)
@@ -148,3 +150,11 @@ def test_rebalancing_the_training_rows(spark, small_tables, tmp_path):
     assert links and kept[0] == kept[1]
     assert read_table(spark, str(tmp_path), "training_points").count() == kept.total()
     assert ("after", kept.total(), kept[1], 0.5) in rows_of(read_table(spark, str(tmp_path), "rebalancing"))
+
+
+def test_rebalancing_keeps_a_single_copy_of_the_vectors(spark):
+    table = points(spark, CLOUDS["heavy tails"][:120], [1] * 20 + [0] * 100)
+    with scratch_scope(spark):
+        assert resampling.smote_tomek(table).count() == 200
+        stored = [spark.read.parquet(str(folder)) for folder in Path(scratch_path(spark)).parent.iterdir()]
+        assert sum("vector" in rows.columns for rows in stored) == 1
