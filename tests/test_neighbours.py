@@ -1,5 +1,6 @@
 """The neighbour join and the resampling built on it, against a comparison of all pairs."""
 
+import tracemalloc
 from collections import Counter
 from pathlib import Path
 
@@ -11,6 +12,7 @@ from tests.compare import assert_same_rows, rows_of
 from tests.samples import NAN
 from tillwatch.jobs.research import research_data
 from tillwatch.operators import neighbours, resampling
+from tillwatch.operators.cell_search import CellSearch, Points
 from tillwatch.operators.neighbours import NeighbourSearch
 from tillwatch.plans import preprocessing as plans
 from tillwatch.runtime import small_table
@@ -158,3 +160,19 @@ def test_rebalancing_keeps_a_single_copy_of_the_vectors(spark):
         assert resampling.smote_tomek(table).count() == 200
         stored = [spark.read.parquet(str(folder)) for folder in Path(scratch_path(spark)).parent.iterdir()]
         assert sum("vector" in rows.columns for rows in stored) == 1
+
+
+def test_loose_bounds_do_not_pile_up_matches():
+    random = np.random.default_rng(1)
+    targets = Points(np.arange(6_000), random.normal(size=(6_000, 3)), random.integers(0, 8, (6_000, 2)))
+    queries, search = targets.take(np.arange(1_000)), CellSearch(targets, 5, mismatch_cost=9.0, reach=1.0)
+    tracemalloc.start()
+    try:
+        found, _ = search.nearest(queries, np.full(1_000, 100.0))
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    for own, vector, tags in zip(*queries):
+        squares = ((targets.vectors - vector) ** 2).sum(axis=1) + 9.0 * (targets.tags != tags).sum(axis=1)
+        assert found.ids[found.rows == own].tolist() == np.argsort(squares)[1:6].tolist()
+    assert peak < 80 << 20
