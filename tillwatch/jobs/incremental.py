@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tillwatch.functions.times import COUNTRY_ZONES, window_micros
 from tillwatch.operators.features import DEFAULT_SETTINGS, FeatureSettings, serving_features
 from tillwatch.operators.history import fold_history, history_moment
+from tillwatch.operators.ordering import Cuts
 from tillwatch.operators.scoring import Zones
 from tillwatch.schema import ID, PAYMENT_FIELDS, USER
 from tillwatch.sources.keyed_table import KeyedTable
@@ -54,9 +55,17 @@ class DerivedTable:
         self._catch_up()
 
     def histories(self, users: DataFrame, through: float = float("inf")) -> DataFrame:
-        """The stored payments of these distinct users, joined to them. Only their buckets are read."""
+        """The stored payments of these distinct users, joined to them. Only their buckets are read.
+
+        The few users with an oversized history are joined by broadcast, so that it never meets in one task.
+        """
         buckets = ", ".join(str(bucket) for (bucket,) in users.select(_bucket()).distinct().collect())
-        return self.payments.read(through).where(f"bucket IN ({buckets or 'NULL'})").join(users, USER)
+        stored = self.payments.read(through).where(f"bucket IN ({buckets or 'NULL'})")
+        if not (cuts := Cuts.find(stored, [USER], [ID])).keys:
+            return stored.join(users, USER)
+        is_heavy, users = cuts.divides(), users.withColumn(USER, F.col(USER).cast(stored.schema[USER].dataType))
+        heavy = stored.where(is_heavy).join(F.broadcast(users.where(is_heavy)), USER)
+        return stored.where(~is_heavy).join(users, USER).unionByName(heavy)
 
     def _changes(self, arrivals: DataFrame) -> DataFrame:
         """The arrivals that differ from what is stored, with the place of the row each replaces."""
