@@ -4,6 +4,7 @@ The operators take rows with a model's aligned ``inputs``. Contributions are exa
 log-odds; with the model's base value they add up to each row's margin.
 """
 
+import math
 from collections.abc import Iterator, Sequence
 from itertools import combinations, islice
 
@@ -16,7 +17,7 @@ from tillwatch.batches import to_arrays, to_matrix
 from tillwatch.functions.numbers import pearson, ratio_or_zero
 from tillwatch.models.ensemble import INPUTS, Ensemble
 from tillwatch.models.shapley import Explainer, base_value, features_sharing_a_path
-from tillwatch.operators.quantiles import QUARTILES, exact_quantiles, value_counts
+from tillwatch.operators.quantiles import QUARTILES, vector_quantiles
 from tillwatch.operators.selection import top_k
 from tillwatch.runtime import constant
 from tillwatch.schema import ID
@@ -25,6 +26,7 @@ from tillwatch.sources.scratch import materialize
 CONTRIBUTIONS = "contributions"
 REASONS_SHOWN = 10
 FEATURES_SHOWN = 20
+MAX_STORED_COLUMNS = 96
 # Features whose effect analysts study, each with the feature that is thought to modify it.
 DEPENDENCE_PAIRS = (
     ("security_mismatch_score", "amount_diff_user_avg"),
@@ -115,7 +117,12 @@ def mean_abs_shapley(rows: DataFrame, ensemble: Ensemble, k: int = FEATURES_SHOW
 def shapley_distribution(rows: DataFrame, ensemble: Ensemble, k: int = FEATURES_SHOWN) -> DataFrame:
     """For the k most influential features, the exact spread of their contributions and the
     correlation of these with the feature's value."""
-    explained = materialize(with_contributions(rows, ensemble).select(INPUTS, CONTRIBUTIONS))
+    width = len(ensemble.feature_columns)
+    step = math.ceil(width / MAX_STORED_COLUMNS)
+    # In columns of their own, contributions with few distinct values compress well and can be skipped unread.
+    parts = {f"part_{first // step}": F.slice(CONTRIBUTIONS, first + 1, step) for first in range(0, width, step)}
+    explained = materialize(with_contributions(rows, ensemble).withColumns(parts).select(INPUTS, *parts))
+    explained = explained.withColumn(CONTRIBUTIONS, F.concat(*parts))
     places = F.sequence(F.lit(0), F.size(INPUTS) - 1)
     cells = explained.select(
         F.inline(F.arrays_zip(places, INPUTS, CONTRIBUTIONS)).alias("place", "input", "value")
@@ -125,10 +132,12 @@ def shapley_distribution(rows: DataFrame, ensemble: Ensemble, k: int = FEATURES_
         pearson(F.col("input"), F.col("value")).alias("value_corr"),
     )
     leading = F.broadcast(materialize(top_k(summary, [F.desc("mean"), "place"], k)))
-    counts = value_counts(cells.join(leading, "place", "left_semi"), ["place"])
+    chosen = [row.place for row in leading.orderBy("rank").collect()]
+    studied = F.array(*(F.col(f"part_{place // step}")[place % step] for place in chosen)).cast("array<double>")
     shares = {"min_contribution": 0, **QUARTILES, "max_contribution": 1}
     feature = _names(ensemble.feature_columns)[F.col("place")].alias("feature")
-    spread = exact_quantiles(counts, ["place"], shares).join(leading, "place")
+    spread = vector_quantiles(explained, studied, shares).withColumn("rank", F.col("place") + 1)
+    spread = spread.drop("place").join(leading, "rank")
     return spread.select(feature, *shares, "value_corr")
 
 
