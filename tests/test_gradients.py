@@ -34,3 +34,13 @@ def test_deep_trees_share_a_scatter_if_they_are_alike(monkeypatch, starts, scatt
     monkeypatch.setattr(gradients, "_scatter", lambda *given: calls.append(1) or scatter(*given))
     check_histograms([range(start, start + 5 - age) for age, start in enumerate(starts)])
     assert len(calls) == scatters
+
+
+def test_a_scatter_sweeps_the_gradients_once_for_all_columns(monkeypatch):
+    runs, sweeps = gradients._runs, []
+    monkeypatch.setattr(gradients, "_runs", lambda height: sweeps.append(height) or runs(height))
+    packs = gradients._packed(CODES, np.cumsum([0, *WIDTHS]))
+    found = gradients._scatter(packs, CODES[0], np.ones(HEIGHT, complex), 255)
+    expected = [np.histogram2d(CODES[0], codes, [range(256), range(n + 1)])[0] for codes, n in zip(CODES, WIDTHS)]
+    np.testing.assert_array_equal(found, np.hstack(expected))
+    assert sweeps == [HEIGHT]
