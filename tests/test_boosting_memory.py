@@ -1,13 +1,14 @@
 """What long fits and large searches keep on the driver."""
 
 import gc
+import weakref
 
 import numpy as np
 import pytest
 
 from tests.compare import rows_of
 from tests.samples import training_data
-from tillwatch.models import boosting, growth
+from tillwatch.models import boosting, growth, shelf
 from tillwatch.models.boosting import Boosting, fit_boosters, score_boosters
 from tillwatch.models.data import Layout, ModelData
 
@@ -40,3 +41,21 @@ def test_more_leaves_than_one_broadcast_holds_are_scored_in_batches(data, monkey
     expected = sorted(rows_of(score_boosters(data.rows, boosters)))
     monkeypatch.setattr(boosting, "MAX_SCORED_LEAVES", 6)
     assert sorted(rows_of(score_boosters(data.rows, boosters))) == expected
+
+
+def test_finished_trees_leave_the_memory_and_still_give_the_same_models(data, monkeypatch):
+    candidates = [Boosting(trees, max_depth=2) for trees in (4, 11)]
+    whole = fit_boosters(data, candidates)
+    append, finished, held = shelf.Shelf.append, [], []
+
+    def watched(trees, tree):
+        held.append(sum(len(earlier()) for earlier in finished if earlier() is not None))
+        finished.append(weakref.ref(tree))
+        append(trees, tree)
+
+    monkeypatch.setattr(shelf, "MAX_HELD_LEAVES", 10)
+    monkeypatch.setattr(shelf.Shelf, "append", watched)
+    shelved = fit_boosters(data, candidates)
+    assert len(held) == 11 and max(held) < 10
+    assert [booster.as_ensemble() for booster in shelved] == [booster.as_ensemble() for booster in whole]
+    assert sorted(rows_of(score_boosters(data.rows, shelved))) == sorted(rows_of(score_boosters(data.rows, whole)))
