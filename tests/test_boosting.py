@@ -219,3 +219,18 @@ def test_large_blocks_walk_only_a_few_trees_again_in_each_pass(data, monkeypatch
     monkeypatch.setattr(growth.Growth, "request", lambda model: backlogs.append(len(model.unapplied)) or request(model))
     np.testing.assert_allclose(settings.fit(data).margins(INPUTS), expected, atol=1e-5)
     assert max(backlogs) < boosting.MIN_PASSES_PER_UPDATE
+
+
+def test_many_models_take_turns_even_if_the_blocks_fill_all_cores(data, monkeypatch):
+    candidates, sharing = [Boosting(2, 2, fraud_weight=weight) for weight in (1, 2, 3, 4)], []
+    monkeypatch.setattr("tillwatch.models.bins.MIN_PARTITION_ROWS", 1)
+    expected = [booster.as_ensemble() for booster in fit_boosters(data, candidates)]
+
+    def watched(models, make_pass):
+        sharing.append(len(models))
+        growth.grow(models, make_pass)
+
+    monkeypatch.setattr(boosting, "MODELS_PER_JOB", 2)
+    monkeypatch.setattr(boosting, "grow", watched)
+    assert [booster.as_ensemble() for booster in fit_boosters(data, candidates)] == expected
+    assert max(sharing) == 2
