@@ -143,3 +143,21 @@ def test_scoring_leaves_one_narrow_table_however_many_groves(spark, data, monkey
         assert list(table.parent.iterdir()) == [table]
         assert "coded" not in spark.read.parquet(str(table)).columns
         np.testing.assert_array_equal([row[-1] for row in sorted(rows_of(scored))], scores(fitted, data))
+
+
+def test_forests_with_other_weights_and_leaves_share_their_passes_and_keep_their_trees(data, monkeypatch):
+    plain, split_level, widths = Forest(trees=3, max_depth=5), forest._split_level, []
+    candidates = [plain, replace(plain, min_leaf=30, max_depth=3), replace(plain, weighting="balanced")]
+
+    def note_and_split(seatings, menu, keys, *others):
+        widths.append(len(keys))
+        return split_level(seatings, menu, keys, *others)
+
+    monkeypatch.setattr(forest, "_split_level", note_and_split)
+    monkeypatch.setattr(forest, "TALLY_CELLS", 1_000)
+    together = fit_forests(data, candidates)
+    assert len(widths) == plain.max_depth and widths[0] == plain.trees
+    for fitted, settings in zip(together, candidates, strict=True):
+        alone = settings.fit(data)
+        assert fitted.members == [settings] and fitted.importances() == alone.importances()
+        np.testing.assert_equal(fitted.groves[0].value.levels, alone.groves[0].value.levels)
